@@ -333,11 +333,11 @@ def stock_valuation(products: DataFrame) -> DataFrame:
 def reorder_alert_report(alerts: DataFrame, products: DataFrame, staff: DataFrame) -> DataFrame:
     """Every alert of a known product with product name, SKU, category and the
     acknowledging staff member's name; ``acknowledged`` before ``pending``,
-    then newest first. The staff directory is small and broadcast."""
+    then newest first."""
     p = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"), "sku", "category")
     u = staff.select(F.col("id").alias("_uid"), F.col("username").alias("acknowledged_by_name"))
     j = alerts.join(p, alerts.product_id == p._pid, "inner").join(
-        F.broadcast(u), F.col("acknowledged_by") == F.col("_uid"), "left"
+        u, F.col("acknowledged_by") == F.col("_uid"), "left"
     )
     cols = alerts.columns + ["product_name", "sku", "category", "acknowledged_by_name"]
     return j.select(*cols).orderBy(F.col("status").asc_nulls_last(), F.col("created_at").desc(), F.col("id").asc())
