@@ -95,9 +95,7 @@ def minutes_floor(ts: Column, minutes: int) -> Column:
     )
 
 
-def page_columns(order: list[Column], page_size: int) -> list[Column]:
-    """``position`` (1-based rank in ``order``) and ``page`` columns."""
-    from pyspark.sql import Window
-
-    pos = F.row_number().over(Window.orderBy(*order))
-    return [pos.alias("position"), F.ceil(pos / F.lit(page_size)).cast("bigint").alias("page")]
+def stable_id(kind: str, *cols: Column) -> Column:
+    """A non-negative bigint id derived from a record kind and its source
+    keys, so a rerun of the same batch produces the same ids."""
+    return F.xxhash64(F.lit(kind), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))

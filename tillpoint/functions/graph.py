@@ -1,0 +1,38 @@
+"""Connected groups of requests that share a key value.
+
+Requests that touch a common value (a product id, a SKU, an e-mail address)
+can affect each other's outcome; requests in different groups cannot. Groups
+are found by min-label propagation over a DataFrame of (item, value) edges,
+one join and aggregate per round, so each group can then be replayed on its
+own, in parallel with all others.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillpoint.session import checkpoint_dir
+
+MAX_ROUNDS = 64
+
+
+def connected_groups(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
+    """``item, group``: each item labelled with the smallest item id of its
+    connected group (items are linked through shared values)."""
+    checkpoint_dir(edges.sparkSession)
+    e = edges.select(F.col(item).alias("item"), F.col(value).cast("string").alias("value")).where(
+        F.col("value").isNotNull()
+    ).distinct()
+    labels = e.select("item").distinct().withColumn("group", F.col("item"))
+    for _ in range(MAX_ROUNDS):
+        by_value = e.join(labels, "item").groupBy("value").agg(F.min("group").alias("_g"))
+        proposed = e.join(by_value, "value").groupBy("item").agg(F.min("_g").alias("_g"))
+        nxt = labels.join(proposed, "item", "left").select(
+            "item", F.least(F.col("group"), F.coalesce(F.col("_g"), F.col("group"))).alias("group")
+        ).checkpoint(eager=True)
+        changed = nxt.join(labels.withColumnRenamed("group", "_old"), "item").where(F.col("group") != F.col("_old"))
+        labels = nxt
+        if changed.limit(1).count() == 0:
+            return labels
+    raise RuntimeError("connected groups did not settle; the request graph is deeper than expected")

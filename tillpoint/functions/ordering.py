@@ -80,3 +80,24 @@ def paged(df: DataFrame, key: str, descending: bool, order: list[Column], page_s
     """Add ``position`` and ``page`` = ceil(position / page_size)."""
     ranked = global_position(df, key, descending, order, kind, nulls_first=nulls_first)
     return ranked.withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("bigint"))
+
+
+def keyed_running_sum(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Running total of ``value`` per ``key`` in ``order`` (current row included).
+
+    A two-level scan: rows are cut into global ranges of ``order``, summed
+    inside each (key, range) in parallel, and shifted by the totals of the
+    key's earlier ranges. A key holding a large share of all rows is thus
+    spread over many tasks instead of one.
+    """
+    b = with_order_buckets(df, order, False, "number")
+    upto = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.sum(value).over(upto))
+    seg = b.groupBy(key, BUCKET).agg(F.sum(value).alias("_seg"))
+    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(key, BUCKET, F.coalesce(F.sum("_seg").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(seg, [key, BUCKET], "left")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop(BUCKET, "_local", "_offset")
+    )
