@@ -27,3 +27,17 @@ def stock_moves(products: pd.DataFrame, requests: pd.DataFrame) -> dict[int, tup
         stock[pid] = new
         out[r.seq] = (True, None, bal, new)
     return out
+
+
+def settle_carts(demand: pd.DataFrame) -> dict[int, bool]:
+    """Serial cart acceptance over ``seq, product_id, qty, _stock`` rows."""
+    left: dict[int, int] = {}
+    out = {}
+    demand = demand.rename(columns={"_stock": "stock"})
+    for seq, rows in demand.sort_values(["seq", "product_id"]).groupby("seq", sort=True):
+        fits = all(left.setdefault(int(r.product_id), int(r.stock)) >= int(r.qty) for r in rows.itertuples())
+        if fits:
+            for r in rows.itertuples():
+                left[int(r.product_id)] -= int(r.qty)
+        out[int(seq)] = fits
+    return out

@@ -9,12 +9,18 @@ history costs time in one task but never memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+# Fold steps are shipped to Python workers by value, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 
 def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                  schema: StructType | str) -> DataFrame:
@@ -22,7 +28,9 @@ def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step:
 
     ``make_step`` returns a function that takes one sorted pandas batch and
     returns the output rows for it; it keeps whatever state it needs between
-    calls (the batches of one partition arrive in sort order).
+    calls (the batches of one partition arrive in sort order). A step with a
+    ``finish`` attribute is called once more at the end of the partition to
+    emit rows it held back.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     ordered = df.repartition(parts, key).sortWithinPartitions(key, *order)
@@ -33,5 +41,10 @@ def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step:
             out = step(batch)
             if len(out):
                 yield out
+        finish = getattr(step, "finish", None)
+        if finish is not None:
+            out = finish()
+            if len(out):
+                yield out
 
     return ordered.mapInPandas(run, schema)

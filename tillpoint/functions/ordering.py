@@ -82,22 +82,30 @@ def paged(df: DataFrame, key: str, descending: bool, order: list[Column], page_s
     return ranked.withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("bigint"))
 
 
-def keyed_running_sum(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
-    """Running total of ``value`` per ``key`` in ``order`` (current row included).
+def keyed_running_sum(df: DataFrame, key: str, order: str | list[str], value: str | list[str],
+                      name: str | list[str]) -> DataFrame:
+    """Running totals of ``value`` per ``key`` in ``order`` (current row
+    included), written to ``name``; several values may be summed at once.
 
     A two-level scan: rows are cut into global ranges of ``order``, summed
     inside each (key, range) in parallel, and shifted by the totals of the
     key's earlier ranges. A key holding a large share of all rows is thus
     spread over many tasks instead of one.
     """
-    b = with_order_buckets(df, order, False, "number")
-    upto = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.sum(value).over(upto))
-    seg = b.groupBy(key, BUCKET).agg(F.sum(value).alias("_seg"))
+    order = [order] if isinstance(order, str) else order
+    values = [value] if isinstance(value, str) else value
+    names = [name] if isinstance(name, str) else name
+    b = with_order_buckets(df, order[0], False, "number")
+    upto = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b
+    for v, n in zip(values, names):
+        local = local.withColumn(f"_local_{n}", F.sum(v).over(upto))
+    seg = b.groupBy(key, BUCKET).agg(*[F.sum(v).alias(f"_seg_{n}") for v, n in zip(values, names)])
     before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select(key, BUCKET, F.coalesce(F.sum("_seg").over(before), F.lit(0)).alias("_offset"))
-    return (
-        local.join(seg, [key, BUCKET], "left")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop(BUCKET, "_local", "_offset")
-    )
+    seg = seg.select(key, BUCKET, *[
+        F.coalesce(F.sum(f"_seg_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in names
+    ])
+    out = local.join(seg, [key, BUCKET], "left")
+    for n in names:
+        out = out.withColumn(n, F.col(f"_offset_{n}") + F.col(f"_local_{n}")).drop(f"_offset_{n}", f"_local_{n}")
+    return out.drop(BUCKET)
