@@ -18,21 +18,37 @@ MAX_ROUNDS = 64
 
 
 def connected_groups(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
-    """``item, group``: each item labelled with the smallest item id of its
-    connected group (items are linked through shared values)."""
+    """``item, group``: each item linked to another through a shared value,
+    labelled with the smallest item id of its connected group. Items that
+    share no value are left out (each is a group of its own)."""
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(item).alias("item"), F.col(value).cast("string").alias("value")).where(
         F.col("value").isNotNull()
     ).distinct()
+    # Values held by a single item link nothing; only shared values take part in propagation.
+    shared = e.groupBy("value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("value")
+    e = e.join(shared, "value", "left_semi").checkpoint(eager=True)
     labels = e.select("item").distinct().withColumn("group", F.col("item"))
     for _ in range(MAX_ROUNDS):
         by_value = e.join(labels, "item").groupBy("value").agg(F.min("group").alias("_g"))
         proposed = e.join(by_value, "value").groupBy("item").agg(F.min("_g").alias("_g"))
         nxt = labels.join(proposed, "item", "left").select(
-            "item", F.least(F.col("group"), F.coalesce(F.col("_g"), F.col("group"))).alias("group")
+            "item", F.least(F.col("group"), F.coalesce(F.col("_g"), F.col("group"))).alias("group"),
+            (F.col("_g") < F.col("group")).alias("_moved"),
         ).checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("group", "_old"), "item").where(F.col("group") != F.col("_old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
+        labels = nxt.select("item", "group")
+        if nxt.where(F.col("_moved")).limit(1).count() == 0:
             return labels
     raise RuntimeError("connected groups did not settle; the request graph is deeper than expected")
+
+
+def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema) -> DataFrame:
+    """Replay ``items`` serially within each connected group (items linked by
+    a shared value in their ``keys`` array), every group in parallel."""
+    from tillpoint.functions.fold import ordered_fold
+
+    edges = items.select(F.col(item).alias("item"), F.explode(keys).alias("value"))
+    groups = connected_groups(edges, "item", "value")
+    labelled = items.join(groups.select(F.col("item").alias(item), F.col("group").alias("_group")), item, "left")
+    labelled = labelled.withColumn("_group", F.coalesce(F.col("_group"), F.col(item)))
+    return ordered_fold(labelled, "_group", order, make_step, schema)
