@@ -69,12 +69,12 @@ def as_number(x: Column) -> Column:
 def as_whole(x: Column) -> Column:
     """A JSON number with no fractional part as bigint, NULL otherwise."""
     n = as_number(x)
-    return F.when(n == F.floor(n), n.cast("bigint"))
+    return F.when(n == F.floor(n), n.try_cast("bigint"))
 
 
 def as_money(x: Column) -> Column:
     """A JSON number rounded half up to cents, NULL for any other type."""
-    return as_number(x).cast("decimal(10,2)")
+    return as_number(x).try_cast("decimal(10,2)")
 
 
 def numeric_value(x: Column) -> Column:

@@ -92,9 +92,9 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
     r = r.join(first, F.col("_sku") == F.col("_fs"), "left")
     reason = F.coalesce(F.col("_reason0"), F.when(F.col("seq") != F.col("_first"), F.lit("duplicate_sku")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    stock = F.coalesce(J.whole_value(J.field(v, "current_stock")).cast("int"), F.lit(0))
-    minimum = F.coalesce(J.whole_value(J.field(v, "minimum_stock")).cast("int"), F.lit(10))
-    cost = J.numeric_value(J.field(v, "cost_price")).cast("decimal(10,2)")
+    stock = F.coalesce(J.whole_value(J.field(v, "current_stock")).try_cast("int"), F.lit(0))
+    minimum = F.coalesce(J.whole_value(J.field(v, "minimum_stock")).try_cast("int"), F.lit(10))
+    cost = J.numeric_value(J.field(v, "cost_price")).try_cast("decimal(10,2)")
     cost = F.when(cost != 0, cost)
     r = r.withColumn("_stock", stock).withColumn("_min", minimum).withColumn("_cost", cost)
     result = r.select(
@@ -115,11 +115,11 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         text("name").alias("name"),
         text("description").alias("description"),
         text("category").alias("category"),
-        J.numeric_value(J.field(v, "unit_price")).cast("decimal(10,2)").alias("unit_price"),
+        J.numeric_value(J.field(v, "unit_price")).try_cast("decimal(10,2)").alias("unit_price"),
         F.col("_cost").alias("cost_price"),
         F.col("_stock").alias("current_stock"),
         F.col("_min").alias("minimum_stock"),
-        J.whole_value(J.field(v, "maximum_stock")).cast("int").alias("maximum_stock"),
+        J.whole_value(J.field(v, "maximum_stock")).try_cast("int").alias("maximum_stock"),
         text("location").alias("location"),
         F.lit(True).alias("is_active"),
         F.col("ts").alias("created_at"),
@@ -152,8 +152,8 @@ def _patch_value(v: Column, f: str) -> Column:
     if f in TEXT_FIELDS:
         return J.text_of(x)
     if f in ("unit_price", "cost_price"):
-        return J.numeric_value(x).cast("decimal(10,2)")
-    return J.whole_value(x).cast("int")
+        return J.numeric_value(x).try_cast("decimal(10,2)")
+    return J.whole_value(x).try_cast("int")
 
 
 def _patch_invalid(v: Column) -> Column:

@@ -62,13 +62,13 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
     ok = parsed.where(F.col("_reason").isNull())
     x = ok.select("seq", F.posexplode(J.items(F.col("_v"))).alias("_pos", "_it"))
     it = F.col("_it")
-    qty = J.whole_value(J.field(it, "quantity")).cast("int")
-    price = J.numeric_value(J.field(it, "unitPrice")).cast("decimal(10,2)")
-    total = J.numeric_value(J.field(it, "totalPrice")).cast("decimal(10,2)")
+    qty = J.whole_value(J.field(it, "quantity")).try_cast("int")
+    price = J.numeric_value(J.field(it, "unitPrice")).try_cast("decimal(10,2)")
+    total = J.numeric_value(J.field(it, "totalPrice")).try_cast("decimal(10,2)")
     return x.select(
         "seq",
         (F.col("_pos") + 1).alias("line"),
-        J.whole_value(J.field(it, "productId")).cast("bigint").alias("product_id"),
+        J.whole_value(J.field(it, "productId")).try_cast("bigint").alias("product_id"),
         qty.alias("quantity"),
         price.alias("unit_price"),
         F.coalesce(total, (qty * price).cast("decimal(10,2)")).alias("total_price"),
@@ -234,10 +234,10 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
         _blank_to_null(J.text_of(J.field(v, "customerName"))).alias("customer_name"),
         normal_email(J.text_of(J.field(v, "customerEmail"))).alias("customer_email"),
         _blank_to_null(J.text_of(J.field(v, "customerPhone"))).alias("customer_phone"),
-        J.numeric_value(J.field(v, "subtotal")).cast("decimal(10,2)").alias("subtotal"),
-        F.coalesce(J.numeric_value(J.field(v, "tax")).cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("tax"),
-        F.coalesce(J.numeric_value(J.field(v, "discount")).cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("discount"),
-        J.numeric_value(J.field(v, "totalAmount")).cast("decimal(10,2)").alias("total_amount"),
+        J.numeric_value(J.field(v, "subtotal")).try_cast("decimal(10,2)").alias("subtotal"),
+        F.coalesce(J.numeric_value(J.field(v, "tax")).try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("tax"),
+        F.coalesce(J.numeric_value(J.field(v, "discount")).try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("discount"),
+        J.numeric_value(J.field(v, "totalAmount")).try_cast("decimal(10,2)").alias("total_amount"),
         J.as_string(J.field(v, "paymentMethod")).alias("payment_method"),
         F.lit("completed").alias("payment_status"),
         F.col("actor_id").alias("created_by"),
