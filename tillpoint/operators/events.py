@@ -114,57 +114,75 @@ def login_attempts(requests: DataFrame) -> DataFrame:
     )
 
 
+LOCK_MICROS = LOCK_MINUTES * 60 * 1_000_000
+NAT = np.iinfo("int64").min
+
+
+def lockout_transition(failed: int, locked: int | None, last: int | None, ts: int, kind: str,
+                       active: bool) -> tuple[str, int, int | None, int | None]:
+    """One login attempt at ``ts`` (micros) against the account state
+    (failure counter, lock end and last login in micros or None). Returns the
+    outcome and the new state."""
+    if locked is not None and locked > ts and kind != "unlock":
+        return "refused", failed, locked, last
+    if kind == "success":
+        return "success", 0, None, ts
+    if kind == "bad_password":
+        failed += 1
+        if failed >= LOCK_AFTER_FAILURES:
+            return "locked", failed, ts + LOCK_MICROS, last
+        return "failed", failed, locked, last
+    if kind == "bad_second_factor":
+        return "second_factor_failed", failed, locked, last
+    if kind == "unlock" and active:
+        return "unlocked", 0, None, ts
+    return "refused", failed, locked, last
+
+
+def micros(values) -> np.ndarray:
+    """Timestamps (pandas or numpy) as int64 micros, NaT as ``NAT``."""
+    return pd.to_datetime(pd.Series(values)).to_numpy().astype("datetime64[us]").astype("int64")
+
+
+def from_micros(values: list) -> pd.Series:
+    arr = np.array([NAT if v is None else v for v in values], dtype="int64").astype("datetime64[us]")
+    return pd.Series(arr)
+
+
+def _opt(v: int) -> int | None:
+    return None if v == NAT else int(v)
+
+
 def _lockout_step():
     """Per-user state machine over attempts sorted by (user_id, ts, seq)."""
     state: dict = {"user": None}
-    lock = np.timedelta64(LOCK_MINUTES * 60 * 1_000_000, "us")
 
     def step(b: pd.DataFrame) -> pd.DataFrame:
-        out_outcome, out_failed, out_locked, out_last = [], [], [], []
+        outcomes, failed_out, locked_out, last_out = [], [], [], []
+        ts_all, l0_all, ll0_all = micros(b["ts"]), micros(b["_locked_until"]), micros(b["_last_login"])
         for user, ts, kind, known, f0, l0, ll0, active in zip(
-            b["user_id"].to_numpy(), b["ts"].to_numpy(), b["kind"].to_numpy(), b["_known"].to_numpy(),
-            b["_failed"].to_numpy(), b["_locked_until"].to_numpy(), b["_last_login"].to_numpy(), b["_active"].to_numpy(),
+            b["user_id"].to_numpy(), ts_all, b["kind"].to_numpy(), b["_known"].to_numpy(),
+            b["_failed"].to_numpy(), l0_all, ll0_all, b["_active"].to_numpy(),
         ):
             if state["user"] != user:
-                state.update(user=user, failed=0 if pd.isna(f0) else int(f0), locked=l0, last=ll0)
+                state.update(user=user, failed=0 if pd.isna(f0) else int(f0), locked=_opt(l0), last=_opt(ll0))
             if not known:
-                out_outcome.append("unknown_user")
-                out_failed.append(None)
-                out_locked.append(pd.NaT)
-                out_last.append(pd.NaT)
+                outcomes.append("unknown_user")
+                failed_out.append(None)
+                locked_out.append(None)
+                last_out.append(None)
                 continue
-            locked_now = not pd.isna(state["locked"]) and state["locked"] > ts
-            if locked_now and kind != "unlock":
-                outcome = "refused"
-            elif kind == "success":
-                outcome = "success"
-                state.update(failed=0, locked=pd.NaT, last=ts)
-            elif kind == "bad_password":
-                state["failed"] += 1
-                if state["failed"] >= LOCK_AFTER_FAILURES:
-                    outcome = "locked"
-                    state["locked"] = ts + lock
-                else:
-                    outcome = "failed"
-            elif kind == "bad_second_factor":
-                outcome = "second_factor_failed"
-            elif kind == "unlock":
-                if active is True or active == 1:
-                    outcome = "unlocked"
-                    state.update(failed=0, locked=pd.NaT, last=ts)
-                else:
-                    outcome = "refused"
-            else:
-                outcome = "refused"
-            out_outcome.append(outcome)
-            out_failed.append(state["failed"])
-            out_locked.append(state["locked"])
-            out_last.append(state["last"])
+            outcome, state["failed"], state["locked"], state["last"] = lockout_transition(
+                state["failed"], state["locked"], state["last"], int(ts), kind, bool(active)
+            )
+            outcomes.append(outcome)
+            failed_out.append(state["failed"])
+            locked_out.append(state["locked"])
+            last_out.append(state["last"])
         return pd.DataFrame({
-            "seq": b["seq"].to_numpy(), "user_id": b["user_id"].to_numpy(), "outcome": out_outcome,
-            "failed_attempts": pd.array(out_failed, dtype="Int32"),
-            "locked_until": pd.to_datetime(pd.Series(out_locked, dtype="object")),
-            "last_login": pd.to_datetime(pd.Series(out_last, dtype="object")),
+            "seq": b["seq"].to_numpy(), "user_id": b["user_id"].to_numpy(), "outcome": outcomes,
+            "failed_attempts": pd.array(failed_out, dtype="Int32"),
+            "locked_until": from_micros(locked_out), "last_login": from_micros(last_out),
             "ts": b["ts"].to_numpy(),
         })
 
