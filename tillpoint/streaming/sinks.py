@@ -46,3 +46,19 @@ def latest_per_key(spark: SparkSession, target: str, schema: StructType, keys: l
     values = [c for c in schema.fieldNames() if c not in keys]
     last = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def previous_snapshot(spark: SparkSession, target: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """The newest full snapshot written by a batch before ``batch_id``, or None."""
+    if not path_exists(spark, target):
+        return None
+    df = read_batches(spark, target, schema).where(F.col("batch") < batch_id)
+    newest = df.agg(F.max("batch").alias("_b"))
+    return df.join(newest, F.col("batch") == F.col("_b")).drop("_b", "batch")
