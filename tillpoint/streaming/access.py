@@ -1,9 +1,10 @@
 """Access decisions kept current from the access log stream.
 
 Each micro-batch is labelled by the batch decision rules against the static
-staff and permission tables. Copies of one ``seq`` are dropped within a
-day's horizon; labels are deterministic, so a copy arriving later still
-yields the same row. Denied requests are also written to their own sink.
+staff and permission tables, so the job keeps no state and never drops a
+row, however late. Labels are deterministic: a copy of a ``seq`` yields the
+same row again and the latest row per ``seq`` is the answer. Denied requests
+are also written to their own sink.
 """
 
 from __future__ import annotations
@@ -17,14 +18,12 @@ from tillpoint.operators.events import decide_access
 from tillpoint.sources.schemas import ACCESS_LOG
 from tillpoint.streaming.sinks import latest_per_key, read_stream, write_batch
 
-LATENESS = "26 hours"
 OUTPUT = "seq bigint, allowed boolean, reason string"
 
 
 def start(spark: SparkSession, source: str, staff: DataFrame, grants: DataFrame, out: str, denied: str,
           checkpoint: str) -> StreamingQuery:
-    s = read_stream(spark, source, ACCESS_LOG).withColumn("_event", F.col("ts").cast("timestamp"))
-    s = s.withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["seq"]).drop("_event")
+    s = read_stream(spark, source, ACCESS_LOG)
 
     def label(batch: DataFrame, batch_id: int) -> None:
         decided = decide_access(batch, staff, grants).persist()

@@ -1,9 +1,9 @@
 """Stock movement requests applied continuously per product.
 
 Moves are grouped per product with ``applyInPandasWithState``. The state
-keeps the product as it stood before the last day of moves (balance,
-counters, alert) and that day's moves; a move arriving out of ``seq`` order
-is slotted in and the day is replayed, so balances always follow the rules
+keeps the product as it stood before the last two days of arrivals
+(balance, counters, alert) and those moves; a move arriving out of ``seq``
+order is slotted in and the recent moves are replayed, so balances always follow the rules
 of the batch job. Each trigger emits the affected move decisions and the
 product's summary; the latest emitted row per move and per product is the
 answer. Ledger rows, rejects and the alert table are written per batch.
@@ -27,8 +27,10 @@ from tillpoint.operators.validation import movement_errors
 from tillpoint.sources.schemas import STOCK_REQUESTS
 from tillpoint.streaming.sinks import latest_per_key, read_stream, write_batch
 
-LATENESS = "26 hours"
-HORIZON_MICROS = 26 * 3600 * 1_000_000
+# Moves are ordered by seq, not by their event time; the horizon for copies and for
+# folding settled moves into the base is their arrival time at the server.
+ARRIVAL_LATENESS = "2 days"
+HORIZON_MICROS = 2 * 24 * 3600 * 1_000_000
 OUTPUT = (
     "kind string, seq bigint, product_id bigint, accepted boolean, reason string, previous_stock int, new_stock int, "
     "final_stock int, accepted_moves bigint, rejected_stock bigint, alert_status string, alert_stock int"
@@ -83,7 +85,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
             buffer = []
         seen = {b[0] for b in buffer}
         new = []
-        for seq, ts, delta in zip(rows["seq"].to_numpy(), micros(rows["ts"]), rows["_delta"].to_numpy()):
+        for seq, ts, delta in zip(rows["seq"].to_numpy(), micros(rows["received_at"]), rows["_delta"].to_numpy()):
             if int(seq) not in seen:
                 seen.add(int(seq))
                 new.append([int(seq), int(ts), int(delta)])
@@ -120,7 +122,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def monitored_moves(stream: DataFrame, products: DataFrame, alerts: DataFrame) -> DataFrame:
-    s = stream.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark("_event", LATENESS)
+    s = stream.withColumn("_event", F.col("received_at").cast("timestamp")).withWatermark("_event", ARRIVAL_LATENESS)
     s = s.dropDuplicatesWithinWatermark(["seq"])
     p = products.select(F.col("id").alias("_pid"), F.col("current_stock").alias("_open"),
                         F.col("minimum_stock").alias("_min"), is_true(F.col("is_active")).alias("_active"))
@@ -128,7 +130,7 @@ def monitored_moves(stream: DataFrame, products: DataFrame, alerts: DataFrame) -
     j = s.join(p, F.col("product_id") == F.col("_pid"), "left").join(a, F.col("product_id") == F.col("_ap"), "left")
     reason0 = F.when(F.size(movement_errors()) > 0, "invalid").when(~F.coalesce(F.col("_active"), F.lit(False)), "not_found")
     j = j.select(
-        "seq", "ts", "product_id", reason0.alias("_reason0"),
+        "seq", "received_at", "product_id", reason0.alias("_reason0"),
         F.when(F.col("transaction_type") == "inward", F.col("quantity")).otherwise(-F.col("quantity")).cast("bigint").alias("_delta"),
         "_open", "_min", "_astatus", "_astock",
     )
