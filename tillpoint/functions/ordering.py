@@ -22,15 +22,24 @@ def _numeric(key: Column, kind: str) -> Column:
     return key.cast("double")
 
 
-def with_order_buckets(df: DataFrame, key: str, descending: bool, kind: str = "number",
-                       buckets: int | None = None, nulls_first: bool = False) -> DataFrame:
-    """Add ``_order_bucket``: bucket 0 holds the rows that sort first. NULL keys
-    get the first or the last bucket, as ``nulls_first`` says."""
+def order_cuts(df: DataFrame, key: str, kind: str = "number", buckets: int | None = None) -> list[float]:
+    """Cut points splitting ``key`` into about ``buckets`` ranges of equal
+    row counts (from ``approxQuantile``; only the cut values reach the driver)."""
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")) * 4)
     probe = df.select(_numeric(F.col(key), kind).alias("k")).where(F.col("k").isNotNull())
     probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(probe.approxQuantile("k", probs, 1.0 / (4 * n)))) if probs else []
+    return sorted(set(probe.approxQuantile("k", probs, 1.0 / (4 * n)))) if probs else []
+
+
+def with_order_buckets(df: DataFrame, key: str, descending: bool, kind: str = "number",
+                       buckets: int | None = None, nulls_first: bool = False,
+                       cuts: list[float] | None = None) -> DataFrame:
+    """Add ``_order_bucket``: bucket 0 holds the rows that sort first. NULL keys
+    get the first or the last bucket, as ``nulls_first`` says. Precomputed
+    ``cuts`` may be passed when the same ranges serve several passes."""
+    if cuts is None:
+        cuts = order_cuts(df, key, kind, buckets)
     k = _numeric(F.col(key), kind)
     arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     below = F.size(F.filter(arr, lambda c: c < k))
@@ -83,7 +92,7 @@ def paged(df: DataFrame, key: str, descending: bool, order: list[Column], page_s
 
 
 def keyed_running_sum(df: DataFrame, key: str, order: str | list[str], value: str | list[str],
-                      name: str | list[str]) -> DataFrame:
+                      name: str | list[str], cuts: list[float] | None = None) -> DataFrame:
     """Running totals of ``value`` per ``key`` in ``order`` (current row
     included), written to ``name``; several values may be summed at once.
 
@@ -95,7 +104,7 @@ def keyed_running_sum(df: DataFrame, key: str, order: str | list[str], value: st
     order = [order] if isinstance(order, str) else order
     values = [value] if isinstance(value, str) else value
     names = [name] if isinstance(name, str) else name
-    b = with_order_buckets(df, order[0], False, "number")
+    b = with_order_buckets(df, order[0], False, "number", cuts=cuts)
     upto = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = b
     for v, n in zip(values, names):

@@ -25,7 +25,7 @@ from tillpoint.functions import json as J
 from tillpoint.functions.columns import is_true, normal_email, stable_id, trim_space
 from tillpoint.functions.fold import ordered_fold
 from tillpoint.functions.graph import connected_groups
-from tillpoint.functions.ordering import keyed_running_sum
+from tillpoint.functions.ordering import keyed_running_sum, order_cuts
 from tillpoint.operators.stock import apply_balances, upsert_reorder_alerts
 from tillpoint.operators.validation import cart_errors, distinct_requests, refund_errors
 from tillpoint.session import checkpoint_dir
@@ -75,13 +75,13 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _round(state: DataFrame) -> DataFrame:
+def _round(state: DataFrame, cuts: list[float]) -> DataFrame:
     """One settling round over ``seq, product_id, qty, _stock, _status``
     (status 'A' accepted, 'U' undecided). Returns the state with newly settled
     carts marked 'A' or 'R' (rejected rows are dropped from the state)."""
     s = state.withColumn("_qa", F.when(F.col("_status") == "A", F.col("qty")).otherwise(F.lit(0)).cast("bigint"))
     s = s.withColumn("_qu", F.when(F.col("_status") == "U", F.col("qty")).otherwise(F.lit(0)).cast("bigint"))
-    s = keyed_running_sum(s, "product_id", "seq", ["_qa", "_qu"], ["_ca", "_cu"])
+    s = keyed_running_sum(s, "product_id", "seq", ["_qa", "_qu"], ["_ca", "_cu"], cuts=cuts)
     high = F.col("_stock") - (F.col("_ca") - F.col("_qa"))
     low = high - (F.col("_cu") - F.col("_qu"))
     s = s.withColumn("_fits", F.col("qty") <= low).withColumn("_fails", F.col("qty") > high)
@@ -163,9 +163,10 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     checkpoint_dir(demand.sparkSession)
     every = demand.select("seq").distinct()
     state = demand.withColumn("_status", F.lit("U")).checkpoint(eager=True)
+    cuts = order_cuts(state, "seq")
     accepted = demand.select("seq").limit(0)
     for _ in range(rounds):
-        nxt = _round(state)
+        nxt = _round(state, cuts)
         accepted = accepted.unionByName(nxt.where(F.col("_status") == "A").select("seq").distinct()).checkpoint(eager=True)
         open_products = nxt.where(F.col("_status") == "U").select(F.col("product_id").alias("_up")).distinct()
         state = nxt.where(F.col("_status") != "R").join(
@@ -207,8 +208,9 @@ def _blank_to_null(c: Column) -> Column:
 def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: DataFrame | None = None) -> CheckoutBatch:
     """Apply checkout requests in seq order. Reasons, first failing:
     malformed, invalid, unknown_product, insufficient_stock."""
-    parsed = parse_carts(carts)
-    lines = cart_lines(parsed)
+    checkpoint_dir(carts.sparkSession)
+    parsed = parse_carts(carts).checkpoint(eager=True)
+    lines = cart_lines(parsed).checkpoint(eager=True)
     active = products.where(is_true(F.col("is_active"))).select(F.col("id").alias("_pid"), F.col("current_stock").alias("_stock"))
     lj = lines.join(active, F.col("product_id") == F.col("_pid"), "left")
     unknown = lj.where(F.col("_pid").isNull()).select("seq").distinct().withColumn("_unknown", F.lit(True))
@@ -221,9 +223,9 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
         F.when(F.col("_unknown"), F.lit("unknown_product")),
         F.when(~F.col("accepted"), F.lit("insufficient_stock")),
     )
-    heads = heads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    heads = heads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
     acc = heads.where(F.col("accepted"))
-    numbers = invoice_numbers(acc.select("seq", "ts"), sales)
+    numbers = invoice_numbers(acc.select("seq", "ts"), sales).checkpoint(eager=True)
     acc = acc.join(numbers, "seq")
     result = heads.join(numbers, "seq", "left").select("seq", "accepted", "reason", "invoice_number")
 
