@@ -57,9 +57,20 @@ def _offsets(bucketed: DataFrame, value: Column | None) -> DataFrame:
     return totals.select(BUCKET, F.coalesce(F.sum("_total").over(before), zero).alias("_offset"))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so the several
+    passes of a bucketed ranking (cut points, bucket totals, the ranking
+    itself) read it instead of recomputing its joins and aggregates."""
+    from tillpoint.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, key: str, descending: bool, order: list[Column], kind: str = "number",
                     name: str = "position", nulls_first: bool = False) -> DataFrame:
     """Add a 1-based rank ``name`` over ``order`` (whose first term sorts on ``key``)."""
+    df = materialized(df)
     b = with_order_buckets(df, key, descending, kind, nulls_first=nulls_first)
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))
     offs = _offsets(b, None)
@@ -70,20 +81,6 @@ def global_position(df: DataFrame, key: str, descending: bool, order: list[Colum
     )
 
 
-def global_running_sum(df: DataFrame, key: str, descending: bool, order: list[Column], value: str,
-                       name: str, kind: str = "number") -> DataFrame:
-    """Add the running total ``name`` of ``value`` over ``order``, the current row included."""
-    b = with_order_buckets(df, key, descending, kind)
-    upto = Window.partitionBy(BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.sum(value).over(upto))
-    offs = _offsets(b, F.col(value))
-    return (
-        local.join(F.broadcast(offs), BUCKET, "left")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop(BUCKET, "_local", "_offset")
-    )
-
-
 def paged(df: DataFrame, key: str, descending: bool, order: list[Column], page_size: int,
           kind: str = "timestamp", nulls_first: bool = False) -> DataFrame:
     """Add ``position`` and ``page`` = ceil(position / page_size)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import (
@@ -19,7 +19,7 @@ from tillpoint.functions.columns import (
     is_true,
     signed_ratio_half_up,
 )
-from tillpoint.functions.ordering import global_running_sum
+from tillpoint.functions.ordering import BUCKET, materialized, with_order_buckets
 from tillpoint.functions.time import days_before, day, midnight_days_before, ntz, period_days
 
 MONEY_SUM = "decimal(20,2)"
@@ -270,26 +270,36 @@ def abc_analysis(products: DataFrame, items: DataFrame, sales: DataFrame | None
                  strict: bool = False) -> DataFrame:
     """ABC classes of active products by cumulative share of line revenue.
 
-    The running total is bucketed (no single-partition window); products
-    without revenue form one large tie and get their running total directly,
-    the sum of all positive revenues before them.
+    Revenue per product is computed once and materialized. The running total
+    is bucketed on revenue (no single-partition window): each bucket sums in
+    parallel and adds the totals of the buckets before it, taken from a
+    table with one row per bucket that also carries the grand total.
+    Products without revenue form one large tie; they skip the window and
+    take the sum of all positive revenues directly.
     """
     t = _line_totals(items, sales if strict else None, None)
     p = products.where(is_true(F.col("is_active"))).select("id", "name", "sku", "category")
     j = p.join(t, p.id == t.product_id, "left").select(
         "id", "name", "sku", "category", F.coalesce(F.col("_revenue"), F.lit(0).cast(MONEY_SUM)).alias("revenue")
     )
-    totals = j.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(30,2)").alias("total_revenue"),
-        F.coalesce(F.sum(F.when(F.col("revenue") > 0, F.col("revenue"))), F.lit(0)).cast("decimal(30,2)").alias("_positive"),
-    ).withColumn("_one", F.lit(1))
-    nonzero = global_running_sum(
-        j.where(F.col("revenue") != 0), "revenue", True,
-        [F.col("revenue").desc(), F.col("id").asc()], "revenue", "cumulative_revenue",
+    b = with_order_buckets(materialized(j), "revenue", True)
+    everything = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    stats = b.groupBy(BUCKET).agg(
+        F.sum("revenue").alias("_sum"), F.sum(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("_pos")
+    ).select(
+        BUCKET,
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_sum").over(everything), F.lit(0)).cast("decimal(30,2)").alias("total_revenue"),
+        F.coalesce(F.sum("_pos").over(everything), F.lit(0)).cast("decimal(30,2)").alias("_positive"),
     )
-    zero = j.where(F.col("revenue") == 0).withColumn("cumulative_revenue", F.lit(None).cast("decimal(30,2)"))
-    allrows = nonzero.unionByName(zero).withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
-    cum = F.coalesce(F.col("cumulative_revenue"), F.col("_positive")).cast("decimal(30,2)")
+    upto = Window.partitionBy(BUCKET).orderBy(F.col("revenue").desc(), F.col("id").asc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    nonzero = b.where(F.col("revenue") != 0).withColumn("_local", F.sum("revenue").over(upto))
+    zero = b.where(F.col("revenue") == 0).withColumn("_local", F.lit(None).cast(MONEY_SUM))
+    allrows = nonzero.unionByName(zero).join(F.broadcast(stats), BUCKET)
+    cum = F.when(F.col("_local").isNotNull(), F.col("_offset") + F.col("_local")).otherwise(F.col("_positive")).cast(
+        "decimal(30,2)")
     total = F.col("total_revenue")
     cls = (
         F.when(total <= 0, "C")
