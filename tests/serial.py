@@ -41,3 +41,128 @@ def settle_carts(demand: pd.DataFrame) -> dict[int, bool]:
                 left[int(r.product_id)] -= int(r.qty)
         out[int(seq)] = fits
     return out
+
+
+def _num(v):
+    """A number given as a JSON number or numeric text, else None."""
+    import re
+
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return v
+    if isinstance(v, str) and re.fullmatch(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?", v):
+        return float(v)
+    return None
+
+
+def _whole(v):
+    import re
+
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else None
+    if isinstance(v, str) and re.fullmatch(r"[-+]?[0-9]+", v):
+        return int(v)
+    return None
+
+
+def _email_ok(text: str) -> bool:
+    import re
+
+    return re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", text) is not None
+
+
+def _text(v):
+    import json
+
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+
+def cart_errors(body: str) -> set[str]:
+    """Failing fields of one checkout body."""
+    import json
+
+    try:
+        v = json.loads(body)
+    except (TypeError, ValueError):
+        return {"body"}
+    if not isinstance(v, dict):
+        return {"body"}
+    bad = set()
+    if v.get("paymentMethod") not in ("cash", "card", "bank_transfer") or not isinstance(v.get("paymentMethod"), str):
+        bad.add("paymentMethod")
+    items = v.get("items")
+    if not isinstance(items, list) or not items:
+        bad.add("items")
+    for i, it in enumerate(items if isinstance(items, list) else []):
+        it = it if isinstance(it, dict) else {}
+        if it.get("productId") is None:
+            bad.add(f"items[{i}].productId")
+        q = _whole(it.get("quantity"))
+        if q is None or q < 1:
+            bad.add(f"items[{i}].quantity")
+        p = _num(it.get("unitPrice"))
+        if p is None or p < 0:
+            bad.add(f"items[{i}].unitPrice")
+    for k in ("subtotal", "tax", "totalAmount"):
+        n = _num(v.get(k))
+        if n is None or n < 0:
+            bad.add(k)
+    name = _text(v.get("customerName"))
+    if name is not None and len(name.strip()) > 255:
+        bad.add("customerName")
+    email = _text(v.get("customerEmail"))
+    if email not in (None, "") and not _email_ok(email.strip().lower()):
+        bad.add("customerEmail")
+    phone = _text(v.get("customerPhone"))
+    if phone is not None and len(phone) > 50:
+        bad.add("customerPhone")
+    return bad
+
+
+def lockouts(attempts, staff) -> dict[int, tuple]:
+    """Serial lockout replay over access-log rows (pandas frames)."""
+    import pandas as pd
+
+    a = attempts[(attempts.resource == "auth") & (attempts.action == "login") & attempts.user_id.notna()
+                 & attempts.login_outcome.notna()].drop_duplicates("seq").sort_values(["user_id", "ts", "seq"])
+    users = {int(r.id): r for r in staff.itertuples()}
+    out = {}
+    lock = pd.Timedelta(minutes=15)
+    state = {}
+    for r in a.itertuples():
+        uid = int(r.user_id)
+        if uid not in users:
+            out[int(r.seq)] = ("unknown_user", None, None, None)
+            continue
+        u = users[uid]
+        if uid not in state:
+            state[uid] = [0 if pd.isna(u.failed_attempts) else int(u.failed_attempts),
+                          None if pd.isna(u.locked_until) else u.locked_until,
+                          None if pd.isna(u.last_login) else u.last_login]
+        s = state[uid]
+        t, kind = r.ts, r.login_outcome
+        if s[1] is not None and s[1] > t and kind != "unlock":
+            outcome = "refused"
+        elif kind == "success":
+            outcome, s[0], s[1], s[2] = "success", 0, None, t
+        elif kind == "bad_password":
+            s[0] += 1
+            if s[0] >= 5:
+                outcome, s[1] = "locked", t + lock
+            else:
+                outcome = "failed"
+        elif kind == "bad_second_factor":
+            outcome = "second_factor_failed"
+        elif kind == "unlock" and u.is_active is True:
+            outcome, s[0], s[1], s[2] = "unlocked", 0, None, t
+        else:
+            outcome = "refused"
+        out[int(r.seq)] = (outcome, s[0], s[1], s[2])
+    return out

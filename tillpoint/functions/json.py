@@ -87,7 +87,7 @@ def numeric_value(x: Column) -> Column:
 def whole_value(x: Column) -> Column:
     """A whole number given as a JSON number or as integer text; NULL otherwise."""
     text = as_string(x)
-    from_text = F.when(text.rlike(_INT_TEXT), text.try_cast("decimal(38,0)"))
+    from_text = F.when(text.rlike(_INT_TEXT), text.try_cast("decimal(38,10)"))
     n = F.coalesce(as_number(x), from_text)
     return F.when(n == F.floor(n), n)
 
