@@ -166,3 +166,200 @@ def lockouts(attempts, staff) -> dict[int, tuple]:
             outcome = "refused"
         out[int(r.seq)] = (outcome, s[0], s[1], s[2])
     return out
+
+
+def _blank(v) -> bool:
+    return v is None or _text(v).strip() == ""
+
+
+def _load_object(body):
+    import json
+
+    if body is None:
+        return {}, False
+    try:
+        v = json.loads(body)
+    except ValueError:
+        return None, True
+    return (v, False) if isinstance(v, dict) else (None, True)
+
+
+def admin_errors(kind: str, body) -> set[str]:
+    v, malformed = _load_object(body)
+    if malformed:
+        return {"body"}
+    bad = set()
+
+    def num_bad(x):
+        n = _num(x)
+        return n is None or n < 0
+
+    def whole_bad(x):
+        n = _whole(x)
+        return n is None or n < 0
+
+    roles = ("admin", "inventory_manager", "sales_staff")
+    if kind == "create_product":
+        for k in ("name", "sku"):
+            if _blank(v.get(k)):
+                bad.add(k)
+        if num_bad(v.get("unit_price")):
+            bad.add("unit_price")
+        if v.get("cost_price") is not None and num_bad(v["cost_price"]):
+            bad.add("cost_price")
+        for k in ("current_stock", "minimum_stock"):
+            if v.get(k) is not None and whole_bad(v[k]):
+                bad.add(k)
+    elif kind == "update_product":
+        if "name" in v and _blank(v["name"]):
+            bad.add("name")
+        if "unit_price" in v and num_bad(v["unit_price"]):
+            bad.add("unit_price")
+        if v.get("cost_price") is not None and num_bad(v["cost_price"]):
+            bad.add("cost_price")
+        if "minimum_stock" in v and whole_bad(v["minimum_stock"]):
+            bad.add("minimum_stock")
+    elif kind == "refund_sale":
+        if v.get("reason") is not None and len(_text(v["reason"])) > 500:
+            bad.add("reason")
+    elif kind in ("register_user", "update_user", "update_profile"):
+        def given(k):
+            return v.get(k) is not None and _text(v[k]) != ""
+
+        check_all = kind == "register_user"
+        e = v.get("email")
+        if (check_all and e is None) or ((check_all or given("email")) and e is not None
+                                          and not _email_ok(_text(e).strip().lower())):
+            bad.add("email")
+        u = v.get("username")
+        if (check_all and u is None) or ((check_all or given("username")) and u is not None
+                                          and not 3 <= len(_text(u).strip()) <= 50):
+            bad.add("username")
+        r = v.get("role")
+        if r is not None and (check_all or given("role")) and r not in roles:
+            bad.add("role")
+    return bad
+
+
+def create_products(products, requests) -> dict[int, tuple]:
+    skus = set(products.sku.dropna())
+    out = {}
+    reqs = requests[requests.kind == "create_product"].drop_duplicates("seq").sort_values("seq")
+    for r in reqs.itertuples():
+        body = None if pd.isna(r.body) else r.body
+        v, malformed = _load_object(body)
+        if malformed or body is None:
+            out[int(r.seq)] = (False, "malformed")
+            continue
+        if admin_errors("create_product", body):
+            out[int(r.seq)] = (False, "invalid")
+            continue
+        sku = _text(v.get("sku")).strip()
+        if sku in skus:
+            out[int(r.seq)] = (False, "duplicate_sku")
+            continue
+        skus.add(sku)
+        out[int(r.seq)] = (True, None)
+    return out
+
+
+def register_users(staff, requests) -> dict[int, tuple]:
+    emails = {e.lower() for e in staff.email.dropna()}
+    names = set(staff.username.dropna())
+    out = {}
+    reqs = requests[requests.kind == "register_user"].drop_duplicates("seq").sort_values("seq")
+    for r in reqs.itertuples():
+        body = None if pd.isna(r.body) else r.body
+        v, malformed = _load_object(body)
+        if malformed or body is None:
+            out[int(r.seq)] = (False, "malformed")
+            continue
+        if admin_errors("register_user", body):
+            out[int(r.seq)] = (False, "invalid")
+            continue
+        e, u = _text(v["email"]).strip().lower(), _text(v["username"]).strip()
+        if e in emails or u in names:
+            out[int(r.seq)] = (False, "duplicate")
+            continue
+        emails.add(e)
+        names.add(u)
+        out[int(r.seq)] = (True, None)
+    return out
+
+
+PATCH_FIELDS = ["name", "sku", "description", "category", "unit_price", "cost_price", "minimum_stock", "maximum_stock", "location"]
+
+
+def patch_products(products, requests) -> dict[int, tuple]:
+    sku_of = {int(r.id): r.sku for r in products.itertuples()}
+    out = {}
+    reqs = requests[requests.kind == "update_product"].drop_duplicates("seq").sort_values("seq")
+    for r in reqs.itertuples():
+        body = None if pd.isna(r.body) else r.body
+        v, malformed = _load_object(body)
+        if malformed or body is None:
+            out[int(r.seq)] = (False, "malformed")
+            continue
+        target = None if pd.isna(r.target_id) else int(r.target_id)
+        if target not in sku_of:
+            out[int(r.seq)] = (False, "not_found")
+            continue
+        if not any(k in v for k in PATCH_FIELDS):
+            out[int(r.seq)] = (False, "empty")
+            continue
+        if admin_errors("update_product", body) or ("sku" in v and _blank(v["sku"])):
+            out[int(r.seq)] = (False, "invalid")
+            continue
+        if "sku" in v:
+            new = _text(v["sku"])
+            if any(s == new and pid != target for pid, s in sku_of.items()):
+                out[int(r.seq)] = (False, "duplicate_sku")
+                continue
+            sku_of[target] = new
+        out[int(r.seq)] = (True, None)
+    return out
+
+
+def patch_users(staff, requests) -> dict[int, tuple]:
+    users = {int(r.id): {"email": r.email.lower(), "username": r.username, "role": r.role} for r in staff.itertuples()}
+    out = {}
+    roles = ("admin", "inventory_manager", "sales_staff")
+    reqs = requests[requests.kind.isin(["update_user", "update_profile"])].drop_duplicates("seq").sort_values("seq")
+    for r in reqs.itertuples():
+        body = None if pd.isna(r.body) else r.body
+        v, malformed = _load_object(body)
+        if malformed or body is None:
+            out[int(r.seq)] = (False, "malformed")
+            continue
+        profile = r.kind == "update_profile"
+        target = int(r.actor_id) if profile else (None if pd.isna(r.target_id) else int(r.target_id))
+        if target not in users:
+            out[int(r.seq)] = (False, "not_found")
+            continue
+
+        def given(k):
+            x = v.get(k)
+            return None if x is None or _text(x) == "" else _text(x)
+
+        email = given("email")
+        email = email.lower() if email is not None else None
+        name = given("username")
+        role = None if profile else given("role")
+        if ((email is not None and not _email_ok(email)) or (name is not None and not 3 <= len(name) <= 50)
+                or (role is not None and role not in roles)):
+            out[int(r.seq)] = (False, "invalid")
+            continue
+        if (not profile and target == int(r.actor_id) and role is not None and role != "admin"
+                and users[target]["role"] == "admin"):
+            out[int(r.seq)] = (False, "self_demotion")
+            continue
+        clash = any(uid != target and ((email is not None and u["email"] == email) or (name is not None and u["username"] == name))
+                    for uid, u in users.items())
+        if clash:
+            out[int(r.seq)] = (False, "duplicate")
+            continue
+        for k, x in (("email", email), ("username", name), ("role", role)):
+            if x is not None:
+                users[target][k] = x
+        out[int(r.seq)] = (True, None)
+    return out

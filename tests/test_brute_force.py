@@ -36,3 +36,28 @@ def test_lockouts(spark, root):
     norm = {k: (o, f, None if lu is None else pd.Timestamp(lu).to_pydatetime(), None if ll is None else pd.Timestamp(ll).to_pydatetime())
             for k, (o, f, lu, ll) in want.items()}
     assert got == norm
+
+
+def test_admin_errors(spark, root):
+    from tillpoint.operators.validation import admin_request_validation_errors
+
+    got = {}
+    for r in admin_request_validation_errors(read_table(spark, root, "admin_requests")).collect():
+        got.setdefault(r.seq, set()).add(r.field)
+    reqs = pd.read_parquet(os.path.join(root, "admin_requests.parquet")).drop_duplicates("seq")
+    want = {int(r.seq): e for r in reqs.itertuples() if (e := serial.admin_errors(r.kind, None if pd.isna(r.body) else r.body))}
+    assert got == want
+
+
+@pytest.mark.parametrize("job", ["create_products", "register_users", "patch_products", "patch_users"])
+def test_claims_equal_serial(spark, root, job):
+    from tillpoint.operators import catalog, staff as staff_ops
+
+    fn = {"create_products": catalog.create_products, "patch_products": catalog.patch_products,
+          "register_users": staff_ops.register_users, "patch_users": staff_ops.patch_users}[job]
+    base = "products" if "products" in job else "staff"
+    b = fn(read_table(spark, root, base), read_table(spark, root, "admin_requests"))
+    reasons = {r.seq: r.reason for r in b.rejects.collect()}
+    want = getattr(serial, job)(pd.read_parquet(os.path.join(root, f"{base}.parquet")),
+                                pd.read_parquet(os.path.join(root, "admin_requests.parquet")))
+    assert reasons == {k: v[1] for k, v in want.items() if not v[0]}
