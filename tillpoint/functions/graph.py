@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillpoint.session import checkpoint_dir
 
 MAX_ROUNDS = 64
+CHECKPOINT_EVERY = 4
 
 
 def connected_groups(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
@@ -28,16 +29,20 @@ def connected_groups(edges: DataFrame, item: str = "item", value: str = "value")
     # Values held by a single item link nothing; only shared values take part in propagation.
     shared = e.groupBy("value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("value")
     e = e.join(shared, "value", "left_semi").checkpoint(eager=True)
-    labels = e.select("item").distinct().withColumn("group", F.col("item"))
-    for _ in range(MAX_ROUNDS):
+    labels = e.select("item").distinct().withColumn("group", F.col("item")).persist()
+    for n in range(MAX_ROUNDS):
         by_value = e.join(labels, "item").groupBy("value").agg(F.min("group").alias("_g"))
         proposed = e.join(by_value, "value").groupBy("item").agg(F.min("_g").alias("_g"))
         nxt = labels.join(proposed, "item", "left").select(
             "item", F.least(F.col("group"), F.coalesce(F.col("_g"), F.col("group"))).alias("group"),
             (F.col("_g") < F.col("group")).alias("_moved"),
-        ).checkpoint(eager=True)
+        )
+        # Cached rounds keep the work; every few rounds the lineage is cut in the shared checkpoint folder.
+        nxt = nxt.checkpoint(eager=True) if n % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else nxt.persist()
+        moved = nxt.where(F.col("_moved")).limit(1).count() > 0
+        labels.unpersist()
         labels = nxt.select("item", "group")
-        if nxt.where(F.col("_moved")).limit(1).count() == 0:
+        if not moved:
             return labels
     raise RuntimeError("connected groups did not settle; the request graph is deeper than expected")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import is_true, stable_id, trim_space
 from tillpoint.functions.graph import group_fold
+from tillpoint.functions.ordering import materialized
 from tillpoint.operators.validation import distinct_requests, new_product_errors
 from tillpoint.sources.schemas import AUDIT_TRAIL, PRODUCTS, REORDER_ALERTS, STOCK_LEDGER
 
@@ -235,6 +236,7 @@ def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         .when(_patch_invalid(v), "invalid")
     )
     r = r.withColumn("_reason0", reason0).withColumn("_sku", J.text_of(J.field(v, "sku")))
+    r = materialized(r)
     claims = r.where(F.col("_reason0").isNull() & F.col("_has_sku"))
     claim_items = claims.select(
         F.concat(F.lit("r"), F.col("seq").cast("string")).alias("_item"), F.lit("r").alias("_kind"), "seq",

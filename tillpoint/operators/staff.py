@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import email_ok, stable_id, trim_space
 from tillpoint.functions.graph import group_fold
+from tillpoint.functions.ordering import materialized
 from tillpoint.operators.catalog import ChangeBatch, audit_rows
 from tillpoint.operators.validation import distinct_requests, new_user_errors
 from tillpoint.sources.schemas import ROLES, STAFF
@@ -127,7 +128,7 @@ def register_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
         .when(F.size(new_user_errors(v)) > 0, "invalid")
         .when(F.col("_te").isNotNull() | F.col("_tu").isNotNull(), "duplicate")
     )
-    r = r.withColumn("_reason0", reason0)
+    r = materialized(r.withColumn("_reason0", reason0))
     cand = r.where(F.col("_reason0").isNull()).select(
         "seq", stable_id("staff", F.col("seq")).alias("_uid"), "_email", "_username",
         F.lit(None).cast("string").alias("_role"), F.lit(None).cast("boolean").alias("_self_role"),
@@ -187,9 +188,9 @@ def patch_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
         .when(F.col("_sid").isNull(), "not_found")
         .when(invalid, "invalid")
     )
-    r = r.withColumn("_reason0", reason0).withColumn(
+    r = materialized(r.withColumn("_reason0", reason0).withColumn(
         "_self_role", ~profile & (F.col("actor_id") == F.col("_uid")) & F.col("_role").isNotNull()
-    )
+    ))
     cand = r.where(F.col("_reason0").isNull()).select("seq", "_uid", "_email", "_username", "_role", "_self_role")
     decided = group_fold(_claim_items(cand, staff), "_item", "_keys", ["seq"], _claim_step, _CLAIM_SCHEMA)
     r = r.join(decided, "seq", "left")
