@@ -363,3 +363,44 @@ def patch_users(staff, requests) -> dict[int, tuple]:
                 users[target][k] = x
         out[int(r.seq)] = (True, None)
     return out
+
+
+def cart_lines(body: str) -> list[tuple] | None:
+    """Typed lines of one checkout body, or None when it is not a JSON object."""
+    import json
+    from decimal import ROUND_HALF_UP, Decimal
+
+    try:
+        v = json.loads(body, parse_float=Decimal)
+    except ValueError:
+        return None
+    if not isinstance(v, dict):
+        return None
+
+    def whole(x):
+        if isinstance(x, bool) or not isinstance(x, (int, Decimal)):
+            return None
+        return int(x) if x == int(x) else None
+
+    def money(x):
+        if isinstance(x, bool) or not isinstance(x, (int, Decimal)):
+            return None
+        q = Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return q if abs(q) < Decimal("100000000") else None
+
+    def text(x):
+        return x if isinstance(x, str) else None
+
+    head = (text(v.get("customerName")), text(v.get("customerEmail")), text(v.get("customerPhone")),
+            text(v.get("paymentMethod")), money(v.get("subtotal")), money(v.get("tax")), money(v.get("discount")),
+            money(v.get("totalAmount")))
+    items = v.get("items")
+    if not isinstance(items, list) or not items:
+        return [(None, None, None, None, None, *head)]
+    out = []
+    for i, it in enumerate(items, start=1):
+        it = it if isinstance(it, dict) else {}
+        q = whole(it.get("quantity"))
+        q = q if q is not None and -2**31 <= q < 2**31 else None
+        out.append((i, whole(it.get("productId")), q, money(it.get("unitPrice")), money(it.get("totalPrice")), *head))
+    return out
