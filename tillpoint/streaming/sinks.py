@@ -56,9 +56,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def previous_snapshot(spark: SparkSession, target: str, schema: StructType, batch_id: int) -> DataFrame | None:
-    """The newest full snapshot written by a batch before ``batch_id``, or None."""
+    """The newest full snapshot written by a batch before ``batch_id``, or
+    None. Only the folder listing is consulted to pick it, so each trigger
+    reads one snapshot however long the stream has run."""
     if not path_exists(spark, target):
         return None
-    df = read_batches(spark, target, schema).where(F.col("batch") < batch_id)
-    newest = df.agg(F.max("batch").alias("_b"))
-    return df.join(newest, F.col("batch") == F.col("_b")).drop("_b", "batch")
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    earlier = [i for i in ids if i < batch_id]
+    if not earlier:
+        return None
+    return spark.read.schema(schema).parquet(batch_path(target, max(earlier)))
