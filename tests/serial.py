@@ -1,5 +1,5 @@
 """Plain-Python serial replays of the request rules, used as brute-force
-references for the distributed jobs on small tables."""
+checks of the distributed jobs on small tables."""
 
 from __future__ import annotations
 

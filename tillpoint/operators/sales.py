@@ -32,7 +32,7 @@ from tillpoint.session import checkpoint_dir
 from tillpoint.sources.schemas import SALE_HEADERS, SALE_ITEMS, STOCK_LEDGER
 
 # Bounding rounds before the remaining contended carts are replayed serially per group.
-ROUNDS = 3
+ROUNDS = 2
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
 
 
@@ -152,7 +152,7 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``seq, accepted`` for carts given as ``seq, product_id, qty, _stock``
     (quantity summed per cart and product, opening stock of the product).
 
-    A few bounding rounds settle every cart whose fate does not hang on
+    Bounding rounds settle every cart whose fate does not hang on
     earlier undecided carts. Each round's state is checkpointed to the shared
     checkpoint folder, so a lost executor never replays earlier rounds.
     Rejected carts leave the state; accepted rows stay only while their
