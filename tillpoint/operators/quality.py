@@ -145,9 +145,13 @@ def heavy_clients(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _count(df: DataFrame, table: str, rule: str, cond: F.Column) -> DataFrame:
-    return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+def _row_rules(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+    """All row-level rules of one table (check, length) counted in a single
+    pass, one output row per rule."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_{i}") for i, cond in enumerate(rules.values())])
+    pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations")) for i, rule in enumerate(rules)])
+    return counts.select(F.explode(pairs).alias("_r")).select(
+        F.lit(table).alias("table_name"), F.col("_r.rule").alias("rule"), F.col("_r.violations").cast("bigint").alias("violations")
     )
 
 
@@ -166,40 +170,43 @@ def _fk(df: DataFrame, table: str, col: str, parent: DataFrame) -> DataFrame:
     )
 
 
-def _length(df: DataFrame, table: str, col: str, n: int) -> DataFrame:
-    return _count(df, table, f"length:{col}", F.length(col) > n)
-
-
-def _check_in(df: DataFrame, table: str, col: str, allowed: tuple[str, ...]) -> DataFrame:
-    return _count(df, table, f"check:{col}", F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
+def _outside(col: str, allowed: tuple[str, ...]) -> F.Column:
+    return F.col(col).isNotNull() & ~F.col(col).isin(*allowed)
 
 
 def constraint_violations(staff: DataFrame, products: DataFrame, sales: DataFrame, items: DataFrame,
                           ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Rows breaking the source schema's check, length, unique and foreign-key
     rules, one row per (table, rule), zeros included. NULL passes check,
-    unique and foreign-key rules."""
+    unique and foreign-key rules. Check and length rules of a table share
+    one scan; unique rules aggregate and foreign keys anti-join."""
     parts = [
+        _row_rules(staff, "staff", {
+            "check:role": _outside("role", ROLES),
+            "length:email": F.length("email") > 255,
+            "length:username": F.length("username") > 100,
+        }),
         _unique(staff, "staff", "email"),
         _unique(staff, "staff", "username"),
-        _check_in(staff, "staff", "role", ROLES),
-        _length(staff, "staff", "email", 255),
-        _length(staff, "staff", "username", 100),
+        _row_rules(products, "products", {
+            "length:sku": F.length("sku") > 50,
+            "check:unit_price": F.col("unit_price") < 0,
+            "check:cost_price": F.col("cost_price") < 0,
+            "check:current_stock": F.col("current_stock") < 0,
+        }),
         _unique(products, "products", "sku"),
-        _length(products, "products", "sku", 50),
-        _count(products, "products", "check:unit_price", F.col("unit_price") < 0),
-        _count(products, "products", "check:cost_price", F.col("cost_price") < 0),
-        _count(products, "products", "check:current_stock", F.col("current_stock") < 0),
         _fk(products, "products", "created_by", staff),
+        _row_rules(sales, "sale_headers", {
+            "check:payment_method": _outside("payment_method", PAYMENT_METHODS),
+            "length:customer_phone": F.length("customer_phone") > 20,
+            "length:customer_name": F.length("customer_name") > 255,
+        }),
         _unique(sales, "sale_headers", "invoice_number"),
-        _check_in(sales, "sale_headers", "payment_method", PAYMENT_METHODS),
-        _length(sales, "sale_headers", "customer_phone", 20),
-        _length(sales, "sale_headers", "customer_name", 255),
         _fk(sales, "sale_headers", "created_by", staff),
-        _count(items, "sale_items", "check:quantity", F.col("quantity") <= 0),
+        _row_rules(items, "sale_items", {"check:quantity": F.col("quantity") <= 0}),
         _fk(items, "sale_items", "sale_id", sales),
         _fk(items, "sale_items", "product_id", products),
-        _check_in(ledger, "stock_ledger", "transaction_type", LEDGER_TYPES),
+        _row_rules(ledger, "stock_ledger", {"check:transaction_type": _outside("transaction_type", LEDGER_TYPES)}),
         _fk(ledger, "stock_ledger", "product_id", products),
         _unique(alerts, "reorder_alerts", "product_id"),
         _fk(alerts, "reorder_alerts", "product_id", products),
