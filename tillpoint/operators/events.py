@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
-from tillpoint.functions.columns import completed, is_true, minutes_floor
+from tillpoint.functions.columns import completed, is_true, minutes_floor, stable_id
 from tillpoint.functions.fold import ordered_fold
 from tillpoint.operators.validation import distinct_requests, refund_errors
 
@@ -232,11 +232,13 @@ def login_audit_rows(replay: DataFrame) -> DataFrame:
     action = F.when(F.col("outcome").isin("success", "unlocked"), "LOGIN_SUCCESS").when(
         F.col("outcome").isin("failed", "locked"), "LOGIN_FAILED"
     )
+    none = F.lit(None).cast("string")
     return replay.where(action.isNotNull()).select(
+        stable_id("audit-login", F.col("seq")).alias("id"),
         F.col("user_id"), action.alias("action"), F.lit("auth").alias("entity_type"),
-        F.col("user_id").cast("string").alias("entity_id"),
+        F.col("user_id").cast("string").alias("entity_id"), none.alias("old_values"),
         F.to_json(F.struct(F.col("outcome"), F.col("failed_attempts"))).alias("new_values"),
-        F.col("ts").alias("created_at"), F.col("seq"),
+        none.alias("ip_address"), none.alias("user_agent"), F.col("ts").alias("created_at"),
     )
 
 

@@ -22,6 +22,7 @@ from tillpoint.session import output_dir
 from tillpoint.sources import tables as TB
 from tillpoint.sources.requests import cart_ingest as ingest_carts
 from tillpoint.sources.schemas import SALE_HEADERS
+from tillpoint.sources.sinks import JSON_TIMESTAMP, export_json, write_table
 from tillpoint.sources.tables import read_table
 
 DASHBOARD_AS_OF = datetime(2024, 11, 30, 12, 0, 0)
@@ -47,15 +48,8 @@ def write_sales_archive(sales: DataFrame, target: str) -> None:
     """Write sale headers partitioned by ``created_date``. Dynamic partition
     overwrite replaces exactly the dates being written, so a rerun of the
     same input leaves the same rows and other dates stay untouched."""
-    (
-        sales.withColumn("created_date", F.to_date("created_at"))
-        .repartition("created_date")
-        .sortWithinPartitions("created_at", "id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("created_date")
-        .parquet(target)
-    )
+    dated = sales.withColumn("created_date", F.to_date("created_at"))
+    write_table(dated.repartition("created_date").sortWithinPartitions("created_at", "id"), target, ["created_date"])
 
 
 def read_sales_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -69,14 +63,9 @@ def archive_sales_by_date(spark: SparkSession, root: str) -> DataFrame:
     return read_sales_archive(spark, target)
 
 
-# Timestamps keep their microseconds in the JSON text.
-JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
 def write_invoices(invoices: DataFrame, target: str) -> None:
     """Invoices as JSON lines; NULL fields are written as explicit nulls."""
-    (invoices.write.mode("overwrite").option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", JSON_TIMESTAMP).json(target))
+    export_json(invoices, target)
 
 
 def invoice_export(spark: SparkSession, root: str) -> DataFrame:
