@@ -61,3 +61,59 @@ def test_claims_equal_serial(spark, root, job):
     want = getattr(serial, job)(pd.read_parquet(os.path.join(root, f"{base}.parquet")),
                                 pd.read_parquet(os.path.join(root, "admin_requests.parquet")))
     assert reasons == {k: v[1] for k, v in want.items() if not v[0]}
+
+
+def test_approx_daily_customers_within_tolerance(spark, root):
+    from tillpoint.operators.quality import approx_daily_customers
+
+    got = {r.sale_date: r.approx_customers for r in approx_daily_customers(read_table(spark, root, "sale_headers")).collect()}
+    s = pd.read_parquet(os.path.join(root, "sale_headers.parquet"))
+    s = s[s.payment_status == "completed"]
+    email = s.customer_email.str.strip().str.lower().replace("", None)
+    days = s.created_at.dt.date.astype(object).where(s.created_at.notna(), None)
+    exact = email.groupby(days, dropna=False).nunique()
+    exact.index = [None if pd.isna(d) else d for d in exact.index]
+    assert set(got) == set(exact.index)
+    for day, n in exact.items():
+        assert (got[day] == 0) if n == 0 else abs(got[day] - n) <= 0.05 * n
+
+
+def test_heavy_clients_exact_shares(spark, root):
+    from tillpoint.operators.quality import heavy_clients
+
+    got = {r.ip: r.approx_hits for r in heavy_clients(read_table(spark, root, "access_log")).collect()}
+    log = pd.read_parquet(os.path.join(root, "access_log.parquet")).drop_duplicates("seq")
+    counts = log.ip.value_counts()
+    n = len(log)
+    assert set(got) == {ip for ip, c in counts.items() if c >= 0.01 * n}
+    for ip, hits in got.items():
+        assert abs(hits - counts[ip]) <= 0.005 * n
+
+
+def test_audit_field_changes_match_json_diff(spark, root):
+    import json
+
+    from tillpoint.operators.quality import audit_field_changes
+
+    got = {(r.id, r.field): (r.old_value, r.new_value) for r in audit_field_changes(read_table(spark, root, "audit_trail")).collect()}
+
+    def load(text):
+        try:
+            v = json.loads(text) if text is not None else None
+        except ValueError:
+            return None
+        return v if isinstance(v, dict) else None
+
+    def as_text(v):
+        return None if v is None else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    want = {}
+    for r in pd.read_parquet(os.path.join(root, "audit_trail.parquet")).itertuples():
+        old, new = load(r.old_values), load(r.new_values)
+        if old is None or new is None:
+            continue
+        for k in set(old) | set(new):
+            a, b = as_text(old.get(k)), as_text(new.get(k))
+            if a != b:
+                want[(int(r.id), k)] = (a, b)
+    assert got == want
