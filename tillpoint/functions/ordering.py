@@ -10,10 +10,12 @@ results, because a bucket is a monotone function of the leading key.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
+MAX_BUCKETS = 4096
 
 
 def _numeric(key: Column, kind: str) -> Column:
@@ -26,7 +28,7 @@ def order_cuts(df: DataFrame, key: str, kind: str = "number", buckets: int | Non
     """Cut points splitting ``key`` into about ``buckets`` ranges of equal
     row counts (from ``approxQuantile``; only the cut values reach the driver)."""
     spark = df.sparkSession
-    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")) * 4)
+    n = buckets or min(MAX_BUCKETS, max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")) * 4))
     probe = df.select(_numeric(F.col(key), kind).alias("k")).where(F.col("k").isNotNull())
     probs = [i / n for i in range(1, n)]
     return sorted(set(probe.approxQuantile("k", probs, 1.0 / (4 * n)))) if probs else []
@@ -37,16 +39,24 @@ def with_order_buckets(df: DataFrame, key: str, descending: bool, kind: str = "n
                        cuts: list[float] | None = None) -> DataFrame:
     """Add ``_order_bucket``: bucket 0 holds the rows that sort first. NULL keys
     get the first or the last bucket, as ``nulls_first`` says. Precomputed
-    ``cuts`` may be passed when the same ranges serve several passes."""
+    ``cuts`` may be passed when the same ranges serve several passes. Rows
+    find their bucket by binary search over the cuts (``Bucketizer``), so
+    thousands of buckets cost a few comparisons per row."""
     if cuts is None:
         cuts = order_cuts(df, key, kind, buckets)
-    k = _numeric(F.col(key), kind)
-    arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    below = F.size(F.filter(arr, lambda c: c < k))
-    b = (F.lit(len(cuts)) - below) if descending else below
-    if nulls_first:
-        return df.withColumn(BUCKET, F.when(k.isNull(), F.lit(0)).otherwise(b + 1))
-    return df.withColumn(BUCKET, F.when(k.isNull(), F.lit(len(cuts) + 1)).otherwise(b))
+    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
+    keyed = df.withColumn("_order_key", _numeric(F.col(key), kind))
+    if len(splits) < 3:
+        b = keyed.withColumn("_order_raw", F.lit(0.0))
+    else:
+        b = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_order_raw", handleInvalid="keep").transform(keyed)
+    last = len(splits) - 2
+    raw = F.col("_order_raw").cast("int")
+    ranked = (F.lit(last) - raw) if descending else raw
+    null_bucket = F.lit(0) if nulls_first else F.lit(last + 1)
+    shift = 1 if nulls_first else 0
+    out = b.withColumn(BUCKET, F.when(F.col("_order_key").isNull(), null_bucket).otherwise(ranked + F.lit(shift)))
+    return out.drop("_order_key", "_order_raw")
 
 
 def _offsets(bucketed: DataFrame, value: Column | None) -> DataFrame:
