@@ -177,3 +177,18 @@ def list_audit_logs(audit: DataFrame, staff: DataFrame, action: str | None = Non
     a = audit if action is None else audit.where(F.col("action") == F.lit(action))
     j = a.join(_names(staff, "username", "_uid"), F.col("user_id") == F.col("_uid"), "left")
     return _newest_pages(j, page_size).select(*audit.columns, "username", "position", "page")
+
+
+def paginate(df: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
+    """One page of a listing produced by the functions above (rows whose
+    ``page`` equals ``page``); a page below 1 or a size below 1 falls back to
+    the first page of 20."""
+    page = page if page and page > 0 else 1
+    return df.where(F.col("page") == F.lit(page)).orderBy("position") if page_size > 0 else df.where(F.col("page") == 1)
+
+
+def page_summary(df: DataFrame, page_size: int) -> DataFrame:
+    """``total`` rows of a listing and ``pages`` = ceil(total / page_size)."""
+    return df.agg(F.count(F.lit(1)).alias("total")).select(
+        "total", F.ceil(F.col("total") / F.lit(page_size)).cast("bigint").alias("pages"), F.lit(page_size).alias("limit")
+    )
