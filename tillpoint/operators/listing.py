@@ -179,12 +179,11 @@ def list_audit_logs(audit: DataFrame, staff: DataFrame, action: str | None = Non
     return _newest_pages(j, page_size).select(*audit.columns, "username", "position", "page")
 
 
-def paginate(df: DataFrame, page: int = 1, page_size: int = 20) -> DataFrame:
-    """One page of a listing produced by the functions above (rows whose
-    ``page`` equals ``page``); a page below 1 or a size below 1 falls back to
-    the first page of 20."""
+def paginate(listing: DataFrame, page: int = 1) -> DataFrame:
+    """One page of a listing produced above (its rows whose ``page`` equals
+    ``page``, in order); a page below 1 falls back to the first."""
     page = page if page and page > 0 else 1
-    return df.where(F.col("page") == F.lit(page)).orderBy("position") if page_size > 0 else df.where(F.col("page") == 1)
+    return listing.where(F.col("page") == F.lit(page)).orderBy("position")
 
 
 def page_summary(df: DataFrame, page_size: int) -> DataFrame:
