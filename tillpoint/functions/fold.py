@@ -32,8 +32,8 @@ def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step:
     ``finish`` attribute is called once more at the end of the partition to
     emit rows it held back.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    ordered = df.repartition(parts, key).sortWithinPartitions(key, *order)
+    # No fixed partition count: adaptive execution may merge small partitions.
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = make_step()
