@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
-def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
-                 schema: StructType | str) -> DataFrame:
+def ordered_fold(df: DataFrame, key: str | list[str], order: list[str | Column],
+                 make_step: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]], schema: StructType | str) -> DataFrame:
     """Apply ``make_step()`` to each partition's sorted batches.
 
     ``make_step`` returns a function that takes one sorted pandas batch and
@@ -33,7 +33,8 @@ def ordered_fold(df: DataFrame, key: str, order: list[str | Column], make_step:
     emit rows it held back.
     """
     # No fixed partition count: adaptive execution may merge small partitions.
-    ordered = df.repartition(key).sortWithinPartitions(key, *order)
+    keys = [key] if isinstance(key, str) else key
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = make_step()

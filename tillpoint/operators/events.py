@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import completed, is_true, minutes_floor, stable_id
 from tillpoint.functions.fold import ordered_fold
+from tillpoint.functions.ordering import BUCKET, with_order_buckets
 from tillpoint.operators.validation import distinct_requests, refund_errors
 
 WINDOW_MINUTES = 15
@@ -154,18 +155,24 @@ def _opt(v: int) -> int | None:
 
 
 def _lockout_step():
-    """Per-user state machine over attempts sorted by (user_id, ts, seq)."""
-    state: dict = {"user": None}
+    """State machine over attempts sorted by (user_id, segment, ts, seq). A
+    segment other than -1 starts at a reset attempt, so its state starts
+    clean; segment -1 starts from the stored account."""
+    state: dict = {"key": None}
 
     def step(b: pd.DataFrame) -> pd.DataFrame:
         outcomes, failed_out, locked_out, last_out = [], [], [], []
         ts_all, l0_all, ll0_all = micros(b["ts"]), micros(b["_locked_until"]), micros(b["_last_login"])
-        for user, ts, kind, known, f0, l0, ll0, active in zip(
-            b["user_id"].to_numpy(), ts_all, b["kind"].to_numpy(), b["_known"].to_numpy(),
+        for user, seg, ts, kind, known, f0, l0, ll0, active in zip(
+            b["user_id"].to_numpy(), b["_segment"].to_numpy(), ts_all, b["kind"].to_numpy(), b["_known"].to_numpy(),
             b["_failed"].to_numpy(), l0_all, ll0_all, b["_active"].to_numpy(),
         ):
-            if state["user"] != user:
-                state.update(user=user, failed=0 if pd.isna(f0) else int(f0), locked=_opt(l0), last=_opt(ll0))
+            if state["key"] != (user, seg):
+                state["key"] = (user, seg)
+                if seg == -1:
+                    state.update(failed=0 if pd.isna(f0) else int(f0), locked=_opt(l0), last=_opt(ll0))
+                else:
+                    state.update(failed=0, locked=None, last=None)
             if not known:
                 outcomes.append("unknown_user")
                 failed_out.append(None)
@@ -189,16 +196,56 @@ def _lockout_step():
     return step
 
 
+def reset_segments(attempts: DataFrame) -> DataFrame:
+    """Add ``_segment``: the seq of the latest attempt, up to this one in
+    (ts, seq) order, that certainly resets the account, or -1.
+
+    An unlock by an active account always resets. A success resets when no
+    failed password of the account falls in its 15-minute window or the one
+    before (so no lock can be running) and no stored lock outlasts it. After
+    a reset the state is known without replaying what came before, so each
+    segment can be replayed on its own: a busy account is split into many
+    independent pieces instead of one long serial task.
+    """
+    w = minutes_floor(F.col("ts"), LOCK_MINUTES)
+    bad = attempts.where(F.col("kind") == "bad_password").select(
+        F.col("user_id").alias("_bu"), w.alias("_bw")).distinct()
+    a = attempts.withColumn("_w", w)
+    a = a.join(bad, (F.col("user_id") == F.col("_bu")) & (F.col("_w") == F.col("_bw")), "left").withColumn(
+        "_bad_now", F.col("_bu").isNotNull()).drop("_bu", "_bw")
+    a = a.join(bad, (F.col("user_id") == F.col("_bu"))
+               & (F.col("_bw") == F.col("_w") - F.expr(f"INTERVAL {LOCK_MINUTES} MINUTES")), "left").withColumn(
+        "_bad_before", F.col("_bu").isNotNull()).drop("_bu", "_bw")
+    clear = ~F.col("_bad_now") & ~F.col("_bad_before") & (
+        F.col("_locked_until").isNull() | (F.col("_locked_until") <= F.col("ts")))
+    reset = F.col("_known") & (
+        ((F.col("kind") == "unlock") & F.col("_active")) | ((F.col("kind") == "success") & clear))
+    a = a.withColumn("_reset", F.when(reset, F.col("seq")))
+    a = a.withColumn("_order", F.unix_micros(F.col("ts").cast("timestamp")).cast("double"))
+    b = with_order_buckets(a, "_order", False)
+    upto = Window.partitionBy("user_id", BUCKET).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_local", F.last("_reset", ignorenulls=True).over(upto))
+    per_bucket = b.where(F.col("_reset").isNotNull()).groupBy("user_id", BUCKET).agg(
+        F.max_by("_reset", F.struct("ts", "seq")).alias("_bucket_last"))
+    # One row per (account, bucket): the last reset of all earlier buckets carries into this one.
+    earlier = Window.partitionBy("user_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    spans = b.select("user_id", BUCKET).distinct().join(per_bucket, ["user_id", BUCKET], "left")
+    spans = spans.withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(earlier))
+    out = b.join(spans.select("user_id", BUCKET, "_carry"), ["user_id", BUCKET], "left")
+    return out.withColumn("_segment", F.coalesce(F.col("_local"), F.col("_carry"), F.lit(-1).cast("bigint"))).drop(
+        "_w", "_bad_now", "_bad_before", "_reset", "_order", "_local", "_carry", BUCKET)
+
+
 def login_replay(requests: DataFrame, staff: DataFrame) -> DataFrame:
-    """The lockout fold's raw output, one row per attempt, with its ``ts``."""
+    """The lockout replay's raw output, one row per attempt, with its ``ts``."""
     a = login_attempts(requests)
     u = staff.select(
         F.col("id").alias("_uid"), F.col("failed_attempts").alias("_failed"), F.col("locked_until").alias("_locked_until"),
         F.col("last_login").alias("_last_login"), F.col("is_active").alias("_active"),
     )
     j = a.join(u, F.col("user_id") == F.col("_uid"), "left").withColumn("_known", F.col("_uid").isNotNull())
-    j = j.withColumn("_active", is_true(F.col("_active")))
-    return ordered_fold(j, "user_id", ["ts", "seq"], _lockout_step, LOCKOUT_SCHEMA)
+    j = reset_segments(j.withColumn("_active", is_true(F.col("_active"))))
+    return ordered_fold(j, ["user_id", "_segment"], ["ts", "seq"], _lockout_step, LOCKOUT_SCHEMA)
 
 
 def login_lockouts(requests: DataFrame, staff: DataFrame) -> DataFrame:
