@@ -57,3 +57,18 @@ def test_cleaning_is_idempotent(spark):
     assert a == {r.id: tuple(r) for r in again.collect()}
     assert a[1][1:] == ("&lt;b&gt;Ann&lt;/b&gt;", "ann@example.com", "555-123-4567", True, True)
     assert a[2][1:] == ("", "", None, False, None)
+
+
+def test_generic_cleaning_and_validation(spark, sf):
+    from tillpoint.operators.quality import clean_records
+    from tillpoint.operators.validation import stock_request_validation_errors, validate_records
+
+    sales = read_table(spark, sf, "sale_headers")
+    generic = clean_records(sales).select("id", "customer_name", "customer_email", "customer_phone", "customer_email_valid",
+                                          "customer_phone_valid")
+    specific = clean_customer_fields(sales)
+    assert {tuple(r) for r in generic.collect()} == {tuple(r) for r in specific.collect()}
+    moves = read_table(spark, sf, "stock_requests")
+    valid, errors = validate_records(moves, "movement")
+    assert {tuple(r) for r in errors.collect()} == {tuple(r) for r in stock_request_validation_errors(moves).collect()}
+    assert valid.count() + errors.select("seq").distinct().count() == moves.select("seq").distinct().count()

@@ -44,7 +44,7 @@ def _requests(requests: DataFrame, *kinds: str) -> DataFrame:
     return r.withColumn("_v", J.parse(F.col("body"))).withColumn("_obj", J.is_object(F.col("_v")))
 
 
-def audit_rows(df: DataFrame, action: str | Column, entity_type: str, entity_id: Column, old: Column | None,
+def audit_records(df: DataFrame, action: str | Column, entity_type: str, entity_id: Column, old: Column | None,
                new: Column | None, kind: str = "change") -> DataFrame:
     """Audit rows for accepted requests (``seq, actor_id, ts, ip`` present).
     ``action`` is a fixed name or a column choosing it per row."""
@@ -136,7 +136,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.lit("Initial stock on product creation").alias("notes"), F.col("actor_id").alias("created_by"),
         F.col("ts").alias("created_at"),
     ).select(*STOCK_LEDGER.fieldNames())
-    audit = audit_rows(new_rows, "CREATE_PRODUCT", "product", F.col("id"), None, _row_json(new_rows, PRODUCTS.fieldNames()))
+    audit = audit_records(new_rows, "CREATE_PRODUCT", "product", F.col("id"), None, _row_json(new_rows, PRODUCTS.fieldNames()))
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"products": products.unionByName(new_rows.select(*PRODUCTS.fieldNames())),
                                 "new_products": new_rows.select(*PRODUCTS.fieldNames()), "stock_ledger": ledger},
@@ -277,7 +277,7 @@ def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
     ])
     old = products.select(*[F.col(c).alias(f"_o_{c}") for c in products.columns])
     ajoined = acc.join(old, F.col("target_id") == F.col("_o_id"), "left")
-    audit = audit_rows(ajoined, "UPDATE_PRODUCT", "product", F.col("target_id"),
+    audit = audit_records(ajoined, "UPDATE_PRODUCT", "product", F.col("target_id"),
                        _row_json(ajoined, products.columns, "_o_"), F.col("body"))
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"products": updated}, audit, rejects)
@@ -311,7 +311,7 @@ def deactivate_products(products: DataFrame, requests: DataFrame) -> ChangeBatch
     ])
     old = products.select(*[F.col(c).alias(f"_o_{c}") for c in products.columns])
     aj = acc.join(old, F.col("target_id") == F.col("_o_id"), "left")
-    audit = audit_rows(aj, "DELETE_PRODUCT", "product", F.col("target_id"), _row_json(aj, products.columns, "_o_"), None)
+    audit = audit_records(aj, "DELETE_PRODUCT", "product", F.col("target_id"), _row_json(aj, products.columns, "_o_"), None)
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"products": updated}, audit, rejects)
 

@@ -274,7 +274,7 @@ def lockout_state(replay: DataFrame, staff: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def login_audit_rows(replay: DataFrame) -> DataFrame:
+def login_audit_records(replay: DataFrame) -> DataFrame:
     """LOGIN_SUCCESS and LOGIN_FAILED audit rows for the replayed attempts."""
     action = F.when(F.col("outcome").isin("success", "unlocked"), "LOGIN_SUCCESS").when(
         F.col("outcome").isin("failed", "locked"), "LOGIN_FAILED"

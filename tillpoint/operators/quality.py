@@ -247,3 +247,35 @@ def audit_field_changes(audit: DataFrame) -> DataFrame:
     k = k.select("id", "action", "entity_type", "entity_id", "field", ov.alias("old_value"), nv.alias("new_value"),
                  F.col("created_at").alias("changed_at"))
     return k.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def _clean_value(c: F.Column, dtype, email: bool) -> F.Column:
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.StringType):
+        t = trim_space(c)
+        return F.lower(t) if email else escape_markup(t)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_clean_value(c[f.name], f.dataType, "email" in f.name.lower()).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: _clean_value(x, dtype.elementType, email))
+    return c
+
+
+def clean_records(df: DataFrame) -> DataFrame:
+    """Trim every string column (nested ones included) and neutralise markup;
+    e-mail columns (named like ``*email*``) are trimmed and lower-cased
+    instead. Each e-mail column gets an ``<name>_valid`` flag and each phone
+    column a ``<name>_valid`` flag from the shape rules; NULL stays NULL."""
+    from pyspark.sql import types as T
+
+    cols, flags = [], []
+    for f in df.schema.fields:
+        name = f.name.lower()
+        cleaned = _clean_value(F.col(f"`{f.name}`"), f.dataType, "email" in name)
+        cols.append(cleaned.alias(f.name))
+        if isinstance(f.dataType, T.StringType) and "email" in name:
+            flags.append(email_ok(cleaned).alias(f"{f.name}_valid"))
+        elif isinstance(f.dataType, T.StringType) and "phone" in name:
+            flags.append(phone_ok(cleaned).alias(f"{f.name}_valid"))
+    return df.select(*cols, *flags)

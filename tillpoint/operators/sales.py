@@ -183,7 +183,7 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return every.join(acc, "seq", "left").select("seq", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
 
 
-def invoice_numbers(accepted: DataFrame, sales: DataFrame) -> DataFrame:
+def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame) -> DataFrame:
     """``seq, invoice_number`` for accepted carts (``seq, ts``): per month of
     ``ts``, the month's highest stored suffix plus the cart's rank by seq
     among the month's accepted carts, zero-padded to at least five digits."""
@@ -225,7 +225,7 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     )
     heads = heads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
     acc = heads.where(F.col("accepted"))
-    numbers = invoice_numbers(acc.select("seq", "ts"), sales).checkpoint(eager=True)
+    numbers = assign_invoice_numbers(acc.select("seq", "ts"), sales).checkpoint(eager=True)
     acc = acc.join(numbers, "seq")
     result = heads.join(numbers, "seq", "left").select("seq", "accepted", "reason", "invoice_number")
 

@@ -17,7 +17,7 @@ from tillpoint.functions import json as J
 from tillpoint.functions.columns import email_ok, stable_id, trim_space
 from tillpoint.functions.graph import group_fold
 from tillpoint.functions.ordering import materialized
-from tillpoint.operators.catalog import ChangeBatch, audit_rows
+from tillpoint.operators.catalog import ChangeBatch, audit_records
 from tillpoint.operators.validation import distinct_requests, new_user_errors
 from tillpoint.sources.schemas import ROLES, STAFF
 
@@ -150,7 +150,7 @@ def register_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"), F.lit(True).alias("is_active"),
         "seq", "actor_id", "ts", "ip",
     )
-    audit = audit_rows(new_rows, "REGISTER", "user", F.col("id"), None,
+    audit = audit_records(new_rows, "REGISTER", "user", F.col("id"), None,
                        F.to_json(F.struct("email", "username", "role")))
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"staff": staff.unionByName(new_rows.select(*STAFF.fieldNames()))}, audit, rejects)
@@ -210,7 +210,7 @@ def patch_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
     action = F.when(F.col("kind") == "update_profile", "UPDATE_PROFILE").otherwise("UPDATE_USER")
     supplied = F.to_json(F.struct(F.col("_email").alias("email"), F.col("_username").alias("username"),
                                   F.col("_role").alias("role")))
-    audit = audit_rows(acc, action, "user", F.col("_uid"), None, supplied, kind="user-patch")
+    audit = audit_records(acc, action, "user", F.col("_uid"), None, supplied, kind="user-patch")
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"staff": updated}, audit, rejects)
 
@@ -258,7 +258,7 @@ def set_user_status(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.when(F.col("_orig").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("_orig") != (F.col("_n") % 2 == 1))
     )
     action = F.when(~toggle, "DELETE_USER").when(flag, "ENABLE_USER").otherwise("DISABLE_USER")
-    audit = audit_rows(s, action, "user", F.col("target_id"), None, F.to_json(F.struct(flag.alias("is_active"))),
+    audit = audit_records(s, action, "user", F.col("target_id"), None, F.to_json(F.struct(flag.alias("is_active"))),
                        kind="user-status")
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"staff": updated}, audit, rejects)

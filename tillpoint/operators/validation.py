@@ -231,3 +231,26 @@ def admin_request_validation_errors(requests: DataFrame) -> DataFrame:
         admin_errors(F.col("kind"), F.col("_v"))
     )
     return r.select("seq", F.explode(errs).alias("_e")).select("seq", "_e.field", "_e.message")
+
+
+def validate_records(requests: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Split a request table into valid rows and ``errors(seq, field,
+    message)``. ``kind`` is ``cart``, ``movement`` or ``admin`` (admin rows
+    are checked by their own ``kind`` column)."""
+    r = distinct_requests(requests)
+    if kind == "cart":
+        v = J.parse(F.col("body"))
+        errs = F.when(~J.is_object(v), F.array(_err(F.lit(True), "body", "body is not a JSON object"))).otherwise(cart_errors(v))
+    elif kind == "movement":
+        errs = movement_errors()
+    elif kind == "admin":
+        v = J.parse(F.col("body"))
+        malformed = F.col("body").isNotNull() & ~J.is_object(v)
+        errs = F.when(malformed, F.array(_err(F.lit(True), "body", "body is not a JSON object"))).otherwise(
+            admin_errors(F.col("kind"), v))
+    else:
+        raise ValueError(f"unknown request kind {kind!r}")
+    checked = r.withColumn("_errors", errs)
+    valid = checked.where(F.size("_errors") == 0).drop("_errors")
+    errors = checked.select("seq", F.explode("_errors").alias("_e")).select("seq", "_e.field", "_e.message")
+    return valid, errors

@@ -57,3 +57,17 @@ def cart_ingest(carts: DataFrame) -> tuple[DataFrame, DataFrame]:
         money(J.field(v, "totalAmount")).alias("total_amount"),
     )
     return out, rejects
+
+
+def read_commands(spark, kind: str, path: str, stream: bool = False) -> DataFrame:
+    """Read a request table (``cart``, ``stock`` or ``admin``) from Parquet or
+    JSON lines with its declared schema, as a batch or as a file stream.
+    Unparsable JSON lines become NULL rows rather than failing the read."""
+    from tillpoint.sources.schemas import SCHEMAS
+
+    schema = SCHEMAS[f"{kind}_requests"]
+    reader = spark.readStream if stream else spark.read
+    reader = reader.schema(schema)
+    if path.rstrip("/").endswith(".json") or path.rstrip("/").endswith(".jsonl"):
+        return reader.option("mode", "PERMISSIVE").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    return reader.parquet(path)
