@@ -70,3 +70,10 @@ def test_settling_equals_serial_on_contended_demand(spark, sf):
     demand = demand.withColumn("_stock", (F.col("_stock") / 8).cast("int"))
     got = {r.seq: r.accepted for r in settle_carts(demand).collect()}
     assert got == serial.settle_carts(demand.toPandas())
+
+
+def test_rounds_path_equals_serial(spark, sf, monkeypatch):
+    import tillpoint.operators.sales as sales_ops
+
+    monkeypatch.setattr(sales_ops, "SERIAL_LIMIT", 0)
+    test_settling_equals_serial_on_contended_demand(spark, sf)

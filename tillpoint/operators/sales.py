@@ -33,6 +33,8 @@ from tillpoint.sources.schemas import SALE_HEADERS, SALE_ITEMS, STOCK_LEDGER
 
 # Bounding rounds before the remaining contended carts are replayed serially per group.
 ROUNDS = 2
+# Batches with at most this many (cart, product) rows are replayed serially in one task.
+SERIAL_LIMIT = 200_000
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
 
 
@@ -152,8 +154,9 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``seq, accepted`` for carts given as ``seq, product_id, qty, _stock``
     (quantity summed per cart and product, opening stock of the product).
 
-    Bounding rounds settle every cart whose fate does not hang on
-    earlier undecided carts. Each round's state is checkpointed to the shared
+    A batch of at most ``SERIAL_LIMIT`` (cart, product) rows is replayed
+    serially in one task. Larger ones go through bounding rounds, which
+    settle every cart whose fate does not hang on earlier undecided carts. Each round's state is checkpointed to the shared
     checkpoint folder, so a lost executor never replays earlier rounds.
     Rejected carts leave the state; accepted rows stay only while their
     product still has undecided carts. What is left (carts contending for
@@ -163,6 +166,10 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     checkpoint_dir(demand.sparkSession)
     every = demand.select("seq").distinct()
     state = demand.withColumn("_status", F.lit("U")).checkpoint(eager=True)
+    if state.count() <= SERIAL_LIMIT:
+        # A batch this small is replayed serially as one group; the count bounds the task.
+        rows = state.withColumn("_group", F.lit(0))
+        return ordered_fold(rows, "_group", ["seq", "product_id"], _cart_fold_step, "seq bigint, accepted boolean")
     cuts = order_cuts(state, "seq")
     accepted = demand.select("seq").limit(0)
     for _ in range(rounds):
