@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillpoint.session import checkpoint_dir
 
 MAX_ROUNDS = 64
+# Request sets up to this size are replayed as a single group.
+SERIAL_LIMIT = 200_000
 CHECKPOINT_EVERY = 4
 
 
@@ -47,11 +49,18 @@ def connected_groups(edges: DataFrame, item: str = "item", value: str = "value")
     raise RuntimeError("connected groups did not settle; the request graph is deeper than expected")
 
 
-def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema) -> DataFrame:
+def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema,
+               serial_limit: int = SERIAL_LIMIT) -> DataFrame:
     """Replay ``items`` serially within each connected group (items linked by
-    a shared value in their ``keys`` array), every group in parallel."""
+    a shared value in their ``keys`` array), every group in parallel. At most
+    ``serial_limit`` items are replayed as one group in one task, which the
+    row count bounds; more go through the group search."""
     from tillpoint.functions.fold import ordered_fold
 
+    checkpoint_dir(items.sparkSession)
+    items = items.checkpoint(eager=True)
+    if items.count() <= serial_limit:
+        return ordered_fold(items.withColumn("_group", F.lit("all")), "_group", order, make_step, schema)
     edges = items.select(F.col(item).alias("item"), F.explode(keys).alias("value"))
     groups = connected_groups(edges, "item", "value")
     labelled = items.join(groups.select(F.col("item").alias(item), F.col("group").alias("_group")), item, "left")
