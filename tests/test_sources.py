@@ -72,3 +72,22 @@ def test_generic_cleaning_and_validation(spark, sf):
     valid, errors = validate_records(moves, "movement")
     assert {tuple(r) for r in errors.collect()} == {tuple(r) for r in stock_request_validation_errors(moves).collect()}
     assert valid.count() + errors.select("seq").distinct().count() == moves.select("seq").distinct().count()
+
+
+def test_read_commands_and_paging(spark, tiny):
+    from tillpoint.operators.listing import list_sales, page_summary, paginate
+    from tillpoint.operators.stock import stock_inward, stock_outward
+    from tillpoint.sources.requests import read_commands
+
+    moves = read_commands(spark, "stock", os.path.join(tiny, "stock_requests.parquet"))
+    assert moves.count() == spark.read.parquet(os.path.join(tiny, "stock_requests.parquet")).count()
+    products = read_table(spark, tiny, "products")
+    inward = stock_inward(products, moves).result
+    assert inward.where("reason = 'insufficient_stock'").count() == 0
+    outward = stock_outward(products, moves).result
+    assert outward.join(moves.where("transaction_type = 'inward'").select("seq"), "seq", "left_semi").count() == 0
+    listing = list_sales(read_table(spark, tiny, "sale_headers"), read_table(spark, tiny, "staff"), None, 20)
+    summary = page_summary(listing, 20).first()
+    assert summary.pages == -(-summary.total // 20)
+    second = [r.position for r in paginate(listing, 2).collect()]
+    assert second == list(range(21, 21 + len(second))) and 0 < len(second) <= 20

@@ -3,9 +3,7 @@ finding the shared folders that jobs write checkpoints and outputs to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,17 +58,3 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/tillpoint-output"
     return f"{root.rstrip('/')}/{name}"
-
-
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A folder unique to this run, for scratch state such as stream checkpoints."""
-    return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used with plain file APIs."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

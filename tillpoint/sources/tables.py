@@ -43,10 +43,6 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return df.select(*declared.fieldNames())
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def load_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Read every table with its declared schema (failing on drift) and report
     ``table_name, row_count``. Counts come from one aggregate per table."""
