@@ -48,28 +48,11 @@ def latest_per_key(spark: SparkSession, target: str, schema: StructType, keys: l
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def previous_snapshot(spark: SparkSession, target: str, schema: StructType, batch_id: int) -> DataFrame | None:
-    """The newest full snapshot written by a batch before ``batch_id``, or
-    None. Only the folder listing is consulted to pick it, so each trigger
-    reads one snapshot however long the stream has run."""
-    if not path_exists(spark, target):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    earlier = [i for i in ids if i < batch_id]
-    if not earlier:
+    """The full snapshot written by the batch before ``batch_id``, or None for
+    the first batch. Micro-batch ids are consecutive and every batch writes
+    its snapshot, so each trigger reads exactly one earlier folder, however
+    long the stream has run; a replayed batch reads the same folder again."""
+    if batch_id <= 0:
         return None
-    return spark.read.schema(schema).parquet(batch_path(target, max(earlier)))
+    return spark.read.schema(schema).parquet(batch_path(target, batch_id - 1))
