@@ -24,15 +24,17 @@ def _with_prior(ledger: DataFrame) -> DataFrame:
     summary, whose own window only spans one row per day.
     """
     x = ledger.where(F.col("product_id").isNotNull()).withColumn("_day", F.to_date("created_at"))
-    w_day = Window.partitionBy("product_id", "_day").orderBy("created_at", "id")
+    w_day = Window.partitionBy("product_id", "_day").orderBy(F.col("created_at").asc_nulls_last(), "id")
     x = x.withColumn("_lag", F.lag("new_stock").over(w_day)).withColumn("_rn", F.row_number().over(w_day))
     days = x.groupBy("product_id", "_day").agg(
         F.max_by("new_stock", F.struct("created_at", "id")).alias("_last")
     )
-    days = days.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy("product_id").orderBy("_day"))
-    ).withColumn("_earlier", F.lag("_day").over(Window.partitionBy("product_id").orderBy("_day")).isNotNull())
-    x = x.join(days.select("product_id", "_day", "_carry", "_earlier"), ["product_id", "_day"], "left")
+    by_day = Window.partitionBy("product_id").orderBy(F.col("_day").asc_nulls_last())
+    days = days.withColumn("_carry", F.lag("_last").over(by_day)).withColumn(
+        "_earlier", F.row_number().over(by_day) > 1)
+    d = days.select(F.col("product_id").alias("_dp"), F.col("_day").alias("_dd"), "_carry", "_earlier")
+    # Rows without a time form their own (last) day; the null-safe match keeps their carry.
+    x = x.join(d, (F.col("product_id") == F.col("_dp")) & F.col("_day").eqNullSafe(F.col("_dd")), "left")
     first = F.col("_rn") == 1
     return x.withColumn("_prior", F.when(first, F.col("_carry")).otherwise(F.col("_lag"))).withColumn(
         "_has_prior", F.when(first, F.col("_earlier")).otherwise(F.lit(True))
