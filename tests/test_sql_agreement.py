@@ -26,11 +26,16 @@ def _pairs():
     return out
 
 
+@pytest.fixture(scope="module", params=["sf", "odd"])
+def root(request, sf, odd):
+    return sf if request.param == "sf" else odd
+
+
 @pytest.fixture(scope="module")
-def con(sf):
-    return duck(sf)
+def con(root):
+    return duck(root)
 
 
 @pytest.mark.parametrize("fn,sql", _pairs())
-def test_agrees_with_sql(spark, sf, con, fn, sql):
-    assert_same(fn(spark, sf), con, sql)
+def test_agrees_with_sql(spark, root, con, fn, sql):
+    assert_same(fn(spark, root), con, sql)

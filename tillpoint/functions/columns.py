@@ -99,3 +99,12 @@ def stable_id(kind: str, *cols: Column) -> Column:
     """A non-negative bigint id derived from a record kind and its source
     keys, so a rerun of the same batch produces the same ids."""
     return F.xxhash64(F.lit(kind), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def order_key(*cols: str) -> Column:
+    """A struct that orders like ``ORDER BY cols`` ascending with NULLs last,
+    for ``max_by``/``min_by``: the latest row is the last one in that order."""
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*parts)

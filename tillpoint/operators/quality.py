@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
-from tillpoint.functions.columns import completed, email_ok, escape_markup, phone_ok, trim_space
+from tillpoint.functions.columns import completed, email_ok, escape_markup, order_key, phone_ok, trim_space
 from tillpoint.sources.schemas import LEDGER_TYPES, PAYMENT_METHODS, ROLES
 
 
@@ -27,7 +27,7 @@ def _with_prior(ledger: DataFrame) -> DataFrame:
     w_day = Window.partitionBy("product_id", "_day").orderBy(F.col("created_at").asc_nulls_last(), "id")
     x = x.withColumn("_lag", F.lag("new_stock").over(w_day)).withColumn("_rn", F.row_number().over(w_day))
     days = x.groupBy("product_id", "_day").agg(
-        F.max_by("new_stock", F.struct("created_at", "id")).alias("_last")
+        F.max_by("new_stock", order_key("created_at", "id")).alias("_last")
     )
     by_day = Window.partitionBy("product_id").orderBy(F.col("_day").asc_nulls_last())
     days = days.withColumn("_carry", F.lag("_last").over(by_day)).withColumn(
@@ -68,7 +68,7 @@ def closing_balances(ledger: DataFrame) -> DataFrame:
     (created_at, id). ``max_by`` aggregates map-side, so a busy product costs
     one partial row per task."""
     return ledger.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.max_by("new_stock", F.struct("created_at", "id")).alias("ledger_stock")
+        F.max_by("new_stock", order_key("created_at", "id")).alias("ledger_stock")
     )
 
 
