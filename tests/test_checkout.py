@@ -77,3 +77,7 @@ def test_rounds_path_equals_serial(spark, sf, monkeypatch):
 
     monkeypatch.setattr(sales_ops, "SERIAL_LIMIT", 0)
     test_settling_equals_serial_on_contended_demand(spark, sf)
+
+
+def test_settling_equals_serial_on_odd_tables(spark, odd):
+    test_settling_equals_serial_on_contended_demand(spark, odd)

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from compare import assert_same, duck
 from tillpoint.plans import listing
 
+
+@pytest.fixture(params=["sf", "odd"])
+def sf(request, data_dir):
+    import os
+
+    return os.path.join(data_dir, "sf0.01" if request.param == "sf" else "odd")
+
 SALE_LINES_SQL = """
 SELECT s.id, u.username AS created_by_name, i.id AS line_id, i.product_id, i.quantity, i.total_price,
   p.name AS product_name, p.sku AS product_sku
