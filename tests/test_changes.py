@@ -157,3 +157,14 @@ def test_protect_round_trip_and_wrong_key(spark):
     assert back == {1: "zoë@example.com", 2: None}
     wrong = {r.id: r.email for r in U.unprotect_columns(protected, ["email"], other).collect()}
     assert wrong == {1: None, 2: None}
+
+
+def test_lockout_state_and_audit(spark):
+    staff = frame(spark, "staff", [dict(id=1, email="a@example.com", username="aaa", role="admin", failed_attempts=2, is_active=True),
+                                   dict(id=2, email="b@example.com", username="bbb", role="admin", failed_attempts=0, is_active=True)])
+    attempts = frame(spark, "access_log", [_attempt(1, 1, 1, "bad_password"), _attempt(2, 1, 2, "bad_password"),
+                                           _attempt(3, 1, 3, "bad_password"), _attempt(4, 1, 4, "bad_second_factor")])
+    replay = E.login_replay(attempts, staff)
+    state = {r.id: (r.failed_attempts, r.locked_until) for r in E.lockout_state(replay, staff).collect()}
+    assert state == {1: (5, T0 + timedelta(minutes=18)), 2: (0, None)}
+    assert sorted(r.action for r in E.login_audit_records(replay).collect()) == ["LOGIN_FAILED"] * 3

@@ -46,3 +46,17 @@ def test_load_tables_counts_and_drift(spark, tiny):
         os.path.join(drifted, "staff.parquet"))
     with pytest.raises(SchemaDriftError, match="staff"):
         read_table(spark, drifted, "staff")
+
+
+def test_dashboard_rerun_replaces_only_its_instant(spark, tiny):
+    from datetime import datetime
+
+    target = tempfile.mkdtemp(prefix="tillpoint-dash-")
+    tables = [read_table(spark, tiny, n) for n in ("sale_headers", "sale_items", "products")]
+    first = exports.refresh_dashboard(*tables, datetime(2024, 11, 30, 12), target)
+    exports.refresh_dashboard(*tables, datetime(2024, 11, 1, 12), target)
+    again = exports.refresh_dashboard(*tables, datetime(2024, 11, 30, 12), target)
+    assert sorted(os.listdir(target)) == ["as_of=2024-11-01T12-00-00", "as_of=2024-11-30T12-00-00"]
+    assert {tuple(r) for r in first.collect()} == {tuple(r) for r in again.collect()}
+    counts = {r.report: r.row_count for r in again.collect()}
+    assert counts["kpis"] == 1 and counts["category_value"] <= 8 and counts["top_products"] <= 5

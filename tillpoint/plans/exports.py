@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tillpoint.operators import listing as L
 from tillpoint.operators import reports as R
-from tillpoint.session import output_dir
+from tillpoint.session import checkpoint_dir, output_dir
 from tillpoint.sources import tables as TB
 from tillpoint.sources.requests import cart_ingest as ingest_carts
 from tillpoint.sources.schemas import SALE_HEADERS
@@ -95,7 +95,9 @@ def refresh_dashboard(sales: DataFrame, items: DataFrame, products: DataFrame, a
             F.lit(name).alias("report"), "row_count")
         for name in outputs
     ]
-    return reduce(DataFrame.unionByName, counts)
+    # The counts are kept apart from the written folder, which a later rerun replaces.
+    checkpoint_dir(spark)
+    return reduce(DataFrame.unionByName, counts).checkpoint(eager=True)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
