@@ -59,15 +59,20 @@ def test_reasons_and_numbering(spark):
     }
 
 
-def test_settling_equals_serial_on_contended_demand(spark, sf):
-    products = read_table(spark, sf, "products").where("is_active")
-    carts = read_table(spark, sf, "cart_requests")
+def _contended_demand(spark, root):
     from tillpoint.operators.sales import cart_lines, parse_carts
 
-    lines = cart_lines(parse_carts(carts)).join(products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("_stock")), "product_id")
+    products = read_table(spark, root, "products").where("is_active")
+    carts = read_table(spark, root, "cart_requests")
+    lines = cart_lines(parse_carts(carts)).join(
+        products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("_stock")), "product_id")
     demand = lines.groupBy("seq", "product_id").agg(F.sum("quantity").cast("bigint").alias("qty"), F.first("_stock").alias("_stock"))
     # Shrink stock so that many carts contend for it.
-    demand = demand.withColumn("_stock", (F.col("_stock") / 8).cast("int"))
+    return demand.withColumn("_stock", (F.col("_stock") / 8).cast("int"))
+
+
+def test_settling_equals_serial_on_contended_demand(spark, sf):
+    demand = _contended_demand(spark, sf)
     got = {r.seq: r.accepted for r in settle_carts(demand).collect()}
     assert got == serial.settle_carts(demand.toPandas())
 
@@ -81,3 +86,12 @@ def test_rounds_path_equals_serial(spark, sf, monkeypatch):
 
 def test_settling_equals_serial_on_odd_tables(spark, odd):
     test_settling_equals_serial_on_contended_demand(spark, odd)
+
+
+def test_leftover_replayed_in_one_task(spark, sf, monkeypatch):
+    import tillpoint.operators.sales as sales_ops
+
+    demand = _contended_demand(spark, sf)
+    monkeypatch.setattr(sales_ops, "SERIAL_LIMIT", demand.count() // 3)
+    got = {r.seq: r.accepted for r in settle_carts(demand).collect()}
+    assert got == serial.settle_carts(demand.toPandas())

@@ -31,8 +31,10 @@ from tillpoint.operators.validation import cart_errors, distinct_requests, refun
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.schemas import SALE_HEADERS, SALE_ITEMS, STOCK_LEDGER
 
-# Bounding rounds before the remaining contended carts are replayed serially per group.
+# Bounding rounds at the least before the remaining contended carts are replayed; more
+# follow while each shrinks the undecided set by a tenth, up to MAX_ROUNDS.
 ROUNDS = 2
+MAX_ROUNDS = 64
 # Batches with at most this many (cart, product) rows are replayed serially in one task.
 SERIAL_LIMIT = 200_000
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
@@ -150,42 +152,57 @@ def _cart_fold_step():
     return step
 
 
+def _fold_carts(rows: DataFrame) -> DataFrame:
+    return ordered_fold(rows, "_group", ["seq", "product_id"], _cart_fold_step, "seq bigint, accepted boolean")
+
+
 def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``seq, accepted`` for carts given as ``seq, product_id, qty, _stock``
     (quantity summed per cart and product, opening stock of the product).
 
     A batch of at most ``SERIAL_LIMIT`` (cart, product) rows is replayed
     serially in one task. Larger ones go through bounding rounds, which
-    settle every cart whose fate does not hang on earlier undecided carts. Each round's state is checkpointed to the shared
-    checkpoint folder, so a lost executor never replays earlier rounds.
-    Rejected carts leave the state; accepted rows stay only while their
-    product still has undecided carts. What is left (carts contending for
-    scarce stock) is split into groups of carts linked by shared products and
-    each group is replayed serially, all groups in parallel.
+    settle every cart whose fate does not hang on earlier undecided carts;
+    rounds continue while they keep shrinking the undecided set by at least
+    a tenth (``rounds`` at the least). Each round's state is checkpointed to
+    the shared checkpoint folder, so a lost executor never replays earlier
+    rounds. Rejected carts leave the state; accepted rows stay only while
+    their product still has undecided carts. What is left is replayed in one
+    task when it fits ``SERIAL_LIMIT`` rows, otherwise split into groups of
+    carts linked by shared products, each group replayed serially and all
+    groups in parallel.
     """
     checkpoint_dir(demand.sparkSession)
     every = demand.select("seq").distinct()
     state = demand.withColumn("_status", F.lit("U")).checkpoint(eager=True)
-    if state.count() <= SERIAL_LIMIT:
+    left = state.count()
+    if left <= SERIAL_LIMIT:
         # A batch this small is replayed serially as one group; the count bounds the task.
-        rows = state.withColumn("_group", F.lit(0))
-        return ordered_fold(rows, "_group", ["seq", "product_id"], _cart_fold_step, "seq bigint, accepted boolean")
+        return _fold_carts(state.withColumn("_group", F.lit(0).cast("bigint")))
     cuts = order_cuts(state, "seq")
     accepted = demand.select("seq").limit(0)
-    for _ in range(rounds):
+    for n in range(MAX_ROUNDS):
         nxt = _round(state, cuts)
         accepted = accepted.unionByName(nxt.where(F.col("_status") == "A").select("seq").distinct()).checkpoint(eager=True)
         open_products = nxt.where(F.col("_status") == "U").select(F.col("product_id").alias("_up")).distinct()
         state = nxt.where(F.col("_status") != "R").join(
             open_products, F.col("product_id") == F.col("_up"), "left_semi"
         ).checkpoint(eager=True)
-        if state.where(F.col("_status") == "U").limit(1).count() == 0:
+        rows = state.count()
+        if rows == 0:
+            break
+        if rows <= SERIAL_LIMIT or (n + 1 >= rounds and rows > 0.9 * left):
+            if rows <= SERIAL_LIMIT:
+                rest = state.withColumn("_group", F.lit(0).cast("bigint"))
+            else:
+                groups = connected_groups(state.select(F.col("seq").alias("item"), F.col("product_id").alias("value")))
+                rest = state.join(groups.select(F.col("item").alias("seq"), F.col("group").alias("_group")), "seq", "left")
+                rest = rest.withColumn("_group", F.coalesce(F.col("_group"), F.col("seq")))
+            accepted = accepted.unionByName(_fold_carts(rest).where(F.col("accepted")).select("seq"))
             break
+        left = rows
     else:
-        groups = connected_groups(state.select(F.col("seq").alias("item"), F.col("product_id").alias("value")))
-        rows = state.join(groups.select(F.col("item").alias("seq"), F.col("group").alias("_group")), "seq")
-        folded = ordered_fold(rows, "_group", ["seq", "product_id"], _cart_fold_step, "seq bigint, accepted boolean")
-        accepted = accepted.unionByName(folded.where(F.col("accepted")).select("seq"))
+        raise RuntimeError("checkout did not settle within the round limit")
     acc = accepted.distinct().withColumn("accepted", F.lit(True))
     return every.join(acc, "seq", "left").select("seq", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
 
