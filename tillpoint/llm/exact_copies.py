@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.llm.key_filter import build_filter, with_membership
+from tillpoint.llm.storage import written
 
 #: Rows of a group of copies are spread over so many keys when they meet the group's verdict.
 SALTS = 16
@@ -43,12 +44,10 @@ def exact_copies(
     both text and id exactly one stays. ``digest`` is the SHA-256 of the text,
     filled for texts that were hashed in full, or for all with
     ``every_digest``. Other columns may have any names. An empty table gives an
-    empty result. Row numbers come from the scan, so ``docs`` should be read
-    from files rather than from an unordered shuffle.
+    empty result.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
         F.struct(*[F.col(f"`{c}`") for c in carry] or [F.lit(None).alias("none")]).alias("doc"),
         text.alias("text"),
@@ -63,8 +62,10 @@ def exact_copies(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         (digest if every_digest else F.lit(None).cast("string")).alias("digest"), "doc",
     )
-    hashed = marked.where("length_repeats and prefix_repeats").select(
-        "row", "id", "doc", digest.alias("digest"), F.pmod("row", F.lit(SALTS)).alias("salt"))
+    # Written, so that row numbers stay as they are when a lost task reads its files again.
+    hashed = written(marked.where("length_repeats and prefix_repeats").select(
+        F.monotonically_increasing_id().alias("row"), "id", "doc", digest.alias("digest")), "copies")
+    hashed = hashed.withColumn("salt", F.pmod("row", F.lit(SALTS)))
     groups = (
         hashed.groupBy("digest")
         .agg(F.max(F.struct("id", "row")).alias("best"), F.count(F.lit(1)).alias("group_size"))

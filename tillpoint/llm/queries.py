@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillpoint.llm.exact_copies import exact_copies
 from tillpoint.llm.license_scan import scan_licenses
 from tillpoint.llm.main_text import extract_main_text
+from tillpoint.llm.near_copies import near_copies
 from tillpoint.llm.packing import pack_documents
 from tillpoint.llm.piece_viterbi import decode_pieces, encode_pieces
 from tillpoint.llm.quality_rules import judged_documents
@@ -70,3 +71,8 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_copies(table(spark, root, "documents"), every_digest=True).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its class of near copies and its number of links."""
+    return near_copies(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
