@@ -42,10 +42,11 @@ def varied(seed: int, count: int = 60) -> list[str]:
     return [*texts, *(passage + " " + " ".join(t.split()[: 3 * i]) for i, t in enumerate(texts[:20])), texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("blocks", [(1024, 1_000_000), (3, 500)])
+@pytest.mark.parametrize("blocks", [(512, 1_000_000, 32), (3, 500, 2)])
 def test_equals_all_pairs(spark, monkeypatch, blocks):
     monkeypatch.setattr(nc, "BLOCK_TEXTS", blocks[0])
     monkeypatch.setattr(nc, "BLOCK_NGRAMS", blocks[1])
+    monkeypatch.setattr(nc, "PAIRED_TEXTS", blocks[2])
     docs = documents(spark, [*ODD_TEXTS, *varied(4)])
     assert sorted(str((r.id, r.class_id, r.n_links)) for r in nc.near_copies(docs).collect()) == all_pairs(docs.collect())
 

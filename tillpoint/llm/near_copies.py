@@ -29,8 +29,10 @@ THRESHOLD, WORDS = 0.8, 5
 BANDS, BAND_SIZE = 30, 5
 #: MinHash values compared at a time, and the probability of a link below which a pair is dropped.
 STEP, TOLERANCE = 15, 1e-6
-#: Texts and n-grams in a block that is verified at once.
-BLOCK_TEXTS, BLOCK_NGRAMS = 1024, 1_000_000
+#: Texts and n-grams in a block that is compared at once.
+BLOCK_TEXTS, BLOCK_NGRAMS = 512, 1_000_000
+#: Buckets of up to so many texts are compared as rows of pairs, larger ones in blocks without such rows.
+PAIRED_TEXTS = 32
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (2, BANDS * BAND_SIZE), dtype=np.uint32)
 
@@ -94,6 +96,21 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return out
 
 
+def _surviving(signatures: np.ndarray, others: np.ndarray, one: np.ndarray, two: np.ndarray,
+               bounds: list[tuple[int, int]]) -> np.ndarray:
+    """Which of the pairs (``one`` among ``signatures``, ``two`` among
+    ``others``) Bayesian pruning leaves."""
+    alive, matches = np.arange(len(one)), np.zeros(len(one), np.int64)
+    for n, least in bounds:
+        matches = matches + (signatures[one[alive], n - STEP: n] == others[two[alive], n - STEP: n]).sum(1)
+        alive, matches = alive[matches >= least], matches[matches >= least]
+    return alive
+
+
+def _signature_array(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), -1)
+
+
 def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that Bayesian pruning leaves."""
     left = signatures.select(F.col("row").alias("a"), F.col("signature").alias("of_a"))
@@ -102,18 +119,63 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(batch.num_rows, -1) for c in (2, 3))
-            alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for n, least in bounds:
-                matches = matches + (one[alive, n - STEP: n] == two[alive, n - STEP: n]).sum(1)
-                alive, matches = alive[matches >= least], matches[matches >= least]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            if batch.num_rows:
+                same = np.arange(batch.num_rows)
+                alive = _surviving(_signature_array(batch.column(2)), _signature_array(batch.column(3)), same, same, bounds)
+                yield batch.select(["a", "b"]).take(pa.array(alive))
 
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _between_sides(table: pa.Table) -> np.ndarray:
+    """Pairs that the block ``table`` stands for: all within one block of texts,
+    or only those between two."""
+    side, other = table["block"].to_numpy(), table["other"].to_numpy()
+    if (side == other).all():
+        return ~np.eye(table.num_rows, dtype=bool)
+    return side[:, None] != side[None, :]
+
+
+def _labels(linked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The smallest row that each row is connected to."""
+    label = rows.copy()
+    while True:
+        least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(1))
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _in_blocks(rows: DataFrame, group: str, blocks: str) -> DataFrame:
+    """``rows`` of each group dealt over ``blocks`` blocks, repeated for every
+    pair of blocks ``(low, high)``."""
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy(group, "low", "high")
+    )
+
+
+def _likely_in_blocks(entries: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Edges that connect the texts of each bucket that pruning leaves linked."""
+    bounds = least_matches()
+
+    def compared(table: pa.Table) -> pa.Table:
+        signed, rows = _signature_array(table["signature"]), table["row"].to_numpy()
+        one, two = np.nonzero(np.triu(_between_sides(table)))
+        linked = np.zeros((len(rows), len(rows)), bool)
+        for lo in range(0, len(one), 1 << 18):
+            i, j = one[lo: lo + (1 << 18)], two[lo: lo + (1 << 18)]
+            alive = _surviving(signed, signed, i, j, bounds)
+            linked[i[alive], j[alive]] = linked[j[alive], i[alive]] = True
+        label = _labels(linked, rows)
+        return pa.table({"a": label[label != rows], "b": rows[label != rows]})
+
+    sized = entries.withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS)).join(signatures.select("row", "signature"), "row")
+    return _in_blocks(sized.select("bucket", "row", "signature", "blocks"), "bucket", "blocks").applyInArrow(compared, "a bigint, b bigint")
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect all texts which may be linked."""
     entries = texts.select("row", F.explode("bands").alias("bucket"))
@@ -125,12 +187,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
     # Texts that share a bucket but no group yet: those outside the bucket's largest group meet all others in it.
     grouped = shared.join(groups, shared["row"] == groups["node"], "left").select("bucket", "row", F.coalesce("component", "row").alias("part"))
     parts = grouped.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-        F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1").select("bucket", "largest")
-    split = written(grouped.join(parts, "bucket"), "split")
-    few = split.where("part <> largest").select("bucket", F.col("row").alias("one"), F.col("part").alias("part_of_one"))
-    across = few.join(split, "bucket").where("part <> part_of_one and (part = largest or one < row)").select(
+        F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n")).where("parts > 1")
+    split = written(grouped.join(parts.select("bucket", "largest", "n"), "bucket"), "split")
+    paired, wide = split.where(F.col("n") <= PAIRED_TEXTS), split.where(F.col("n") > PAIRED_TEXTS)
+    few = paired.where("part <> largest").select("bucket", F.col("row").alias("one"), F.col("part").alias("part_of_one"))
+    across = few.join(paired, "bucket").where("part <> part_of_one and (part = largest or one < row)").select(
         F.least("one", "row").alias("a"), F.greatest("one", "row").alias("b")).distinct()
-    return likely.union(_likely(across.join(to_first, ["a", "b"], "left_anti"), texts))
+    return likely.union(_likely(across, texts)).union(_likely_in_blocks(wide, texts))
 
 
 def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
@@ -153,21 +216,11 @@ def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
         held[rows[i:j], column_of[i:j] - lo] = 1
         common += held @ held.T
     linked = common.astype(np.float64) * (1 + threshold) >= threshold * (counts[:, None] + counts[None, :]) - 1e-6
-    side, other = table["block"].to_numpy(), table["other"].to_numpy()
-    if side.min() != side.max():
-        linked &= side[:, None] != side[None, :]
-    elif (side != other).any():
-        linked[:] = False  # the other block has no texts
-    np.fill_diagonal(linked, False)
-    row, copies = table["row"].to_numpy(), table["copies"].to_numpy()
-    label = row.copy()
-    while True:
-        least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(1))
-        if (least == label).all():
-            break
-        label = least
+    linked &= _between_sides(table)
+    rows, copies = table["row"].to_numpy(), table["copies"].to_numpy()
+    label = _labels(linked, rows)
     some = linked.any(1)
-    return pa.table({"row": row[some], "links": (linked @ copies)[some], "label": label[some]})
+    return pa.table({"row": rows[some], "links": (linked @ copies)[some], "label": label[some]})
 
 
 def _verified(texts: DataFrame, rows: DataFrame, threshold: float, size: int, bits: int) -> DataFrame:
@@ -181,12 +234,8 @@ def _verified(texts: DataFrame, rows: DataFrame, threshold: float, size: int, bi
         "row", "text_key", F.xxhash64("text_key").alias("key"), "copies", "component", "blocks"), "members")
     found = with_membership(rows, "key", build_filter(members, "key", bits), "wanted", bits).where("wanted").groupBy("text_key").agg(
         F.first("text").alias("text"))
-    placed = members.join(found, "text_key").withColumn("own", F.pmod(F.xxhash64("row"), "blocks"))
-    cells = placed.select(
-        "component", "row", "copies", "text", F.col("own").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with")
-    ).select("component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "row", "copies", "text", "block",
-             F.col("with").alias("other"))
-    return cells.groupBy("component", "low", "high").applyInArrow(
+    placed = members.join(found, "text_key").select("component", "row", "copies", "text", "blocks")
+    return _in_blocks(placed, "component", "blocks").applyInArrow(
         lambda table: _linked(table, threshold, size), "row bigint, links bigint, label bigint")
 
 
