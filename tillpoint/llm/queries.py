@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm.exact_copies import exact_copies
@@ -14,7 +14,9 @@ from tillpoint.llm.near_copies import near_copies
 from tillpoint.llm.packing import pack_documents
 from tillpoint.llm.piece_viterbi import decode_pieces, encode_pieces
 from tillpoint.llm.quality_rules import judged_documents
+from tillpoint.llm.site_quality import classify_quality, train_text_model
 from tillpoint.llm.storage import shared_path
+from tillpoint.llm.toxicity import Network, toxicity, train_network
 from tillpoint.llm.warc import PAGE_URN, read_archives, write_archives
 
 
@@ -76,3 +78,27 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its class of near copies and its number of links."""
     return near_copies(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of all ids, from whose labels nothing is learned."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_network(spark: SparkSession, root: str, docs: DataFrame) -> Network:
+    """A network from the labels that are not held out."""
+    return train_network(docs, table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is."""
+    docs = table(spark, root, "documents")
+    return toxicity(docs, toxicity_network(spark, root, docs)).select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, host and language section."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    weights = train_text_model(docs, labels.where(~held_out(F.col("doc_id"))))
+    return classify_quality(docs, weights).withColumnRenamed("id", "doc_id")
