@@ -10,7 +10,7 @@ more tightly.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +33,41 @@ _BYTE_LETTER = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enum
 PIECES = "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-class TokenIds(dict):
-    """Ids of texts as little-endian unsigned 32-bit numbers. The ids of each
-    pre-token are remembered, up to ``limit`` of them."""
+class _Remembered(dict):
+    """Values of ``make`` by key, up to ``limit`` of them."""
 
-    def __init__(self, tokenizer_json: str, limit: int = 800_000) -> None:
+    def __init__(self, make: Callable[[str], bytes], limit: int) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.limit = self.tokenizer.model, limit
+        self.make, self.limit = make, limit
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word if word.isascii() else "".join(map(_BYTE_LETTER.__getitem__, word.encode()))
-        ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
         if len(self) >= self.limit:
             self.clear()
-        self[word] = ids
-        return ids
+        self[key] = value
+        return value
+
+
+class TokenIds:
+    """Ids of texts as little-endian unsigned 32-bit numbers. The ids of words
+    between white space, and of their parts, are remembered."""
+
+    def __init__(self, tokenizer_json: str, limit: int = 800_000) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.parts = _Remembered(self._part_ids, limit)
+        self.words = _Remembered(lambda word: b"".join(map(self.parts.__getitem__, _PRETOKEN.findall(word))), limit)
+
+    def _part_ids(self, part: str) -> bytes:
+        letters = part if part.isascii() else "".join(map(_BYTE_LETTER.__getitem__, part.encode()))
+        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if _UNUSUAL.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
-        return b"".join(map(self.__getitem__, _PRETOKEN.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 _READY: dict[int, TokenIds] = {}

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,12 +107,11 @@ class Pieces:
                 piece, starts = self.segment(codes)
                 used = starts.T >= 0
                 ids, ends = piece.T[used], np.cumsum(used.sum(1))
-                strange = set(np.flatnonzero((used & (piece.T < 0)).any(1)).tolist())
-                for k, (u, lo_id, hi_id) in enumerate(zip(part, [0, *ends[:-1]], ends, strict=True)):
-                    found = ids[lo_id:hi_id]
-                    if k in strange:
-                        found = self._spelled(u, found, starts[:, k])
-                    self.cache[u] = found.astype("<i4").tobytes()
+                stored, cuts = ids.astype("<i4").tobytes(), [0, *(4 * ends).tolist()]
+                self.cache.update(zip(part, map(stored.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
+                for k in np.flatnonzero((used & (piece.T < 0)).any(1)).tolist():
+                    found = ids[cuts[k] // 4: cuts[k + 1] // 4]
+                    self.cache[part[k]] = self._spelled(part[k], found, starts[:, k]).astype("<i4").tobytes()
 
     def _spelled(self, unit: str, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Characters outside the vocabulary as their UTF-8 bytes."""
@@ -176,7 +176,9 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "ids", nam
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model.value)
         for batch in batches:
-            texts = [pieces.decode(x.as_py() or []) for x in batch.column(ids_column)]
+            column = pc.fill_null(batch.column(ids_column), [])
+            flat, cuts = column.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(column).to_pylist()]).tolist()
+            texts = [pieces.decode(flat[lo:hi].tolist()) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, name])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(name, T.StringType())]))
