@@ -37,7 +37,7 @@ def test_best_score_of_all_segmentations():
     with open(PATH, "rb") as f:
         ours = Pieces(f.read())
     score = dict(zip(ours.ids.tolist(), ours.scores.tolist(), strict=True))
-    by_text = {ours.texts[i].decode(): s for i, s in score.items()}
+    by_text = {ours.texts[i].decode(): s for i, s in score.items() if i >= 0}
 
     def best(text: str) -> float:
         total = [0.0] + [-np.inf] * len(text)

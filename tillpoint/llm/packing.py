@@ -52,7 +52,7 @@ class TokenIds:
     """Ids of texts as little-endian unsigned 32-bit numbers. The ids of words
     between white space, and of their parts, are remembered."""
 
-    def __init__(self, tokenizer_json: str, limit: int = 800_000) -> None:
+    def __init__(self, tokenizer_json: str, limit: int = 1_500_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.parts = _Remembered(self._part_ids, limit)

@@ -39,25 +39,25 @@ def _hash(codes: np.ndarray, h: np.ndarray | np.uint64) -> np.ndarray:
 class Pieces:
     """A vocabulary with remembered segmentations, up to ``limit`` words."""
 
-    def __init__(self, model: bytes, limit: int = 800_000) -> None:
+    def __init__(self, model: bytes, limit: int = 1_200_000) -> None:
         sp = SentencePieceProcessor(model_proto=model)
         names = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         plain = [i for i in range(len(names)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.byte_ids = {int(names[i][3:5], 16): i for i in range(len(names)) if sp.is_byte(i)}
         self.unknown = sp.unk_id()
-        keys = np.zeros(len(plain), np.uint64)
-        with np.errstate(over="ignore"):
-            for k, i in enumerate(plain):
-                h = np.uint64(0)
-                for c in names[i]:
-                    h = _hash(np.uint64(ord(c)), h)
-                keys[k] = h
-        keys = mixed(keys)
+        # Every beginning of a piece has a key, so that a search stops where no piece goes on.
+        found: dict[int, int] = {}
+        for i in plain:
+            h = 0
+            for c in names[i]:
+                h = (h * int(_BASE) + ord(c) + 1) % (1 << 64)
+                found.setdefault(h, -1)
+            found[h] = i
+        keys = mixed(np.fromiter(found, np.uint64, len(found)))
         order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(plain, np.int32)[order]
-        self.scores = np.array([sp.get_score(i) for i in plain], np.float64)[order]
-        self.longest = max(len(names[i]) for i in plain)
-        self.unknown_score = self.scores.min() - UNKNOWN_PENALTY
+        self.keys, self.ids = keys[order], np.fromiter(found.values(), np.int32, len(found))[order]
+        self.scores = np.array([sp.get_score(i) if i >= 0 else -np.inf for i in self.ids.tolist()])
+        self.unknown_score = min(sp.get_score(i) for i in plain) - UNKNOWN_PENALTY
         # Words can be segmented one by one if no piece reaches from a word into the next.
         self.by_word = not any(MARK in names[i].lstrip(MARK) for i in plain)
         self.texts = {i: names[i].replace(MARK, " ").encode() for i in plain} | {i: bytes([b]) for b, i in self.byte_ids.items()}
@@ -73,17 +73,22 @@ class Pieces:
         best[0] = 0
         piece, back = np.full((n + 1, words), -1, np.int32), np.zeros((n + 1, words), np.int32)
         for i in range(n):
-            h = np.zeros(words, np.uint64)
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                h = _hash(codes[:, j - 1], h)
+            rows, h = np.arange(words), np.zeros(words, np.uint64)
+            for j in range(i + 1, n + 1):
+                h = _hash(codes[rows, j - 1], h)
                 key = mixed(h)
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 known = self.keys[at] == key
-                score = best[i] + np.where(known, self.scores[at], self.unknown_score if j == i + 1 else -np.inf)
-                better = score > best[j]
-                best[j][better] = score[better]
-                piece[j][better] = np.where(known, self.ids[at], -1)[better]
-                back[j][better] = i
+                score, ids = np.where(known, self.scores[at], -np.inf), np.where(known, self.ids[at], -1)
+                if j == i + 1:
+                    score[ids < 0] = self.unknown_score
+                score += best[i, rows]
+                better = score > best[j, rows]
+                to = rows[better]
+                best[j, to], piece[j, to], back[j, to] = score[better], ids[better], i
+                rows, h = rows[known], h[known]
+                if not len(rows):
+                    break
         starts = np.full((n + 1, words), -1, np.int32)
         place, row = np.full(words, n), np.arange(words)
         while (open_ := place > 0).any():
