@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillpoint.llm.storage import small_batches
+
 #: Elements that start a new block.
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6"
@@ -169,7 +171,7 @@ def main_text(html: str | None, short: int = 70, max_links: float = 0.5, stop_hi
 def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """``keep`` with ``text``, the main text of each page; empty for NULL pages
     and pages without any. Repeated rows are extracted each."""
-    chosen = pages.select(*keep, F.col(html_column).cast("string").alias("html_to_read"))
+    chosen = small_batches(pages).select(*keep, F.col(html_column).cast("string").alias("html_to_read"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

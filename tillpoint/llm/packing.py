@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tillpoint.llm.storage import small_batches
+
 #: How the tokenizer splits lower-case text before it merges.
 _PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Texts with these are left to the tokenizer as a whole: special tokens, letters whose lower case depends on
@@ -151,7 +153,7 @@ def pack_documents(
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # one file of a few MB
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     ending = np.array([end_id], "<u4").tobytes()
     width = 4 * capacity
 

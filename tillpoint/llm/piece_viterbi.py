@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from tillpoint.llm.storage import small_batches
 from tillpoint.llm.text import mixed
 
 MARK = "▁"
@@ -158,7 +159,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", k
                   texts_at_once: int = 500) -> DataFrame:
     """``keep`` with ``ids``, the piece ids of each text; a NULL or empty text
     has none. Characters outside the vocabulary become bytes."""
-    chosen = docs.select(*keep, F.col(text_column).cast("string").alias("text_to_read"))
+    chosen = small_batches(docs).select(*keep, F.col(text_column).cast("string").alias("text_to_read"))
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))  # one file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -120,7 +120,7 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     repeated; other columns are not read.
     """
     measures = written(measured(docs, text_column, [F.col(id_column).alias("id"), F.col(host_column).alias("host")]), "measures")
-    verdicts = host_verdicts(measures, "host", max_rate).select("host", "host_failed")
+    verdicts = written(host_verdicts(measures, "host", max_rate).select("host", "host_failed"), "hosts")
     failed = F.expr(BASE_FAILED)
     return (
         measures.join(verdicts, "host", "left")
@@ -134,7 +134,8 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     """The rows of ``docs``, unchanged, that the base rules and the verdict on
     their host keep. Texts are measured a second time rather than shuffled."""
     measures = written(measured(docs, text_column, [F.col(host_column).alias("host")]), "measures")
-    bad = host_verdicts(measures, "host", max_rate).where("host_failed").select(F.col("host").alias("bad_host"))
+    # Written, so that the planner knows its size and leaves the texts where they are if it is small.
+    bad = written(host_verdicts(measures, "host", max_rate).where("host_failed").select(F.col("host").alias("bad_host")), "hosts")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     return (
         measured(docs, text_column, [whole, F.col(host_column).alias("host")])

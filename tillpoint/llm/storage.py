@@ -15,6 +15,15 @@ def shared_path(df_or_spark, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df``, with the session's Arrow batches bounded to ``rows`` rows: whole
+    texts are too long for batches of 10,000."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= rows:
+        df.sparkSession.conf.set(name, str(rows))
+    return df
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back: later steps neither recompute it nor
     depend on executors that may be gone."""

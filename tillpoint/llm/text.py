@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillpoint.llm.storage import small_batches
+
 #: Bytes of text that are worked on at a time.
 SLICE_BYTES = 1 << 20
 
@@ -124,7 +126,7 @@ def with_text_columns(
 ) -> DataFrame:
     """The columns ``keep`` and those that ``compute`` makes of the texts of
     each Arrow batch; ``fields`` declares the latter."""
-    chosen = docs.select(*keep, F.col(text_column).cast("string").alias("text_to_read"))
+    chosen = small_batches(docs).select(*keep, F.col(text_column).cast("string").alias("text_to_read"))
     made = T.StructType.fromDDL(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

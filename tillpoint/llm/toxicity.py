@@ -21,7 +21,7 @@ from tillpoint.llm.text import Words, buffers, read_words, slices, with_text_col
 WINDOW, STRIDE, STATES = 32, 16, 8
 TRIPLES = 1 << 18
 #: Texts at most in the training sample.
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 3000
 #: Documents that a word's or letter triple's leaning is drawn to the average by.
 PRIOR_TEXTS = 10.0
 #: Weight decay, as if so many texts spoke for weights of zero.

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm.exact_copies import exact_copies
+from tillpoint.llm.storage import small_batches
 
 PAGE_URN = "urn:page:"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -64,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     with the largest id holds it and the others revisit it. NULL content is
     empty; a page without an id is never referred to.
     """
-    own = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
+    own = small_batches(pages).select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                        F.coalesce(F.col(html_column), F.lit("")).alias("html"))
     judged = exact_copies(own, "page_id", "html", carry=["url", "html"]).select(
         "id", "doc.url", F.col("doc.html").cast("binary").alias("payload"),
