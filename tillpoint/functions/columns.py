@@ -6,9 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape rules for e-mail addresses and phone numbers, matched against the whole text.
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
-PHONE_PATTERN = r"^\+?\(?[0-9]{3}\)?[-\s.]?[0-9]{3}[-\s.]?[0-9]{4,6}$"
 
 # Java's '$' also matches before a final line break; anchor on the true end instead.
 _EMAIL_JAVA = r"(?U)\A[^\s@]+@[^\s@]+\.[^\s@]+\z"

@@ -2,8 +2,7 @@
 
 Requests that touch a common value (a product id, a SKU, an e-mail address)
 can affect each other's outcome; requests in different groups cannot. Groups
-are found by min-label propagation over a DataFrame of (item, value) edges,
-one join and aggregate per round, so each group can then be replayed on its
+are the connected components of the graph of items and values, so each group can then be replayed on its
 own, in parallel with all others.
 """
 
@@ -12,41 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.components import connected_components
 from tillpoint.session import checkpoint_dir
 
-MAX_ROUNDS = 64
 # Request sets up to this size are replayed as a single group.
 SERIAL_LIMIT = 200_000
-CHECKPOINT_EVERY = 4
 
 
 def connected_groups(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
-    """``item, group``: each item linked to another through a shared value,
-    labelled with the smallest item id of its connected group. Items that
-    share no value are left out (each is a group of its own)."""
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(item).alias("item"), F.col(value).cast("string").alias("value")).where(
-        F.col("value").isNotNull()
-    ).distinct()
-    # Values held by a single item link nothing; only shared values take part in propagation.
-    shared = e.groupBy("value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("value")
-    e = e.join(shared, "value", "left_semi").checkpoint(eager=True)
-    labels = e.select("item").distinct().withColumn("group", F.col("item")).persist()
-    for n in range(MAX_ROUNDS):
-        by_value = e.join(labels, "item").groupBy("value").agg(F.min("group").alias("_g"))
-        proposed = e.join(by_value, "value").groupBy("item").agg(F.min("_g").alias("_g"))
-        nxt = labels.join(proposed, "item", "left").select(
-            "item", F.least(F.col("group"), F.coalesce(F.col("_g"), F.col("group"))).alias("group"),
-            (F.col("_g") < F.col("group")).alias("_moved"),
-        )
-        # Cached rounds keep the work; every few rounds the lineage is cut in the shared checkpoint folder.
-        nxt = nxt.checkpoint(eager=True) if n % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else nxt.persist()
-        moved = nxt.where(F.col("_moved")).limit(1).count() > 0
-        labels.unpersist()
-        labels = nxt.select("item", "group")
-        if not moved:
-            return labels
-    raise RuntimeError("connected groups did not settle; the request graph is deeper than expected")
+    """``item, group``: every item with a value, and the group of items it is
+    linked to through shared values, directly or through others."""
+    e = edges.where(F.col(value).isNotNull()).select(
+        F.col(item).alias("item"), F.xxhash64(F.lit("item"), F.col(item)).alias("a"), F.xxhash64(F.lit("value"), F.col(value)).alias("b"))
+    groups = connected_components(e)
+    return e.select("item", "a").distinct().join(groups, F.col("a") == F.col("node")).select("item", F.col("component").alias("group"))
 
 
 def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema,

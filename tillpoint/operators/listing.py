@@ -85,7 +85,7 @@ def _nested_lines(items: DataFrame, products: DataFrame, fields: list[str]) -> D
     """Lines per sale as an array of structs ordered by line id. Lines are
     grouped per sale first, so the header join is one to one."""
     p = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"), F.col("sku").alias("product_sku"))
-    lines = items.join(p, items.product_id == p._pid, "left")
+    lines = items.where(F.col("sale_id").isNotNull()).join(p, items.product_id == p._pid, "left")
     return lines.groupBy("sale_id").agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(f) for f in fields]))).alias("_items")
     )

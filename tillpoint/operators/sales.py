@@ -37,6 +37,7 @@ ROUNDS = 2
 MAX_ROUNDS = 64
 # Batches with at most this many (cart, product) rows are replayed serially in one task.
 SERIAL_LIMIT = 200_000
+ANY_STOCK = 1 << 40
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
 
 
@@ -66,7 +67,8 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
     ok = parsed.where(F.col("_reason").isNull())
     x = ok.select("seq", F.posexplode(J.items(F.col("_v"))).alias("_pos", "_it"))
     it = F.col("_it")
-    qty = J.whole_value(J.field(it, "quantity")).try_cast("int")
+    # No stock reaches ANY_STOCK, so a larger quantity means the same without overflowing sums.
+    qty = F.least(F.coalesce(J.whole_value(J.field(it, "quantity")).try_cast("bigint"), F.lit(ANY_STOCK)), F.lit(ANY_STOCK))
     price = J.numeric_value(J.field(it, "unitPrice")).try_cast("decimal(10,2)")
     total = J.numeric_value(J.field(it, "totalPrice")).try_cast("decimal(10,2)")
     return x.select(
@@ -75,7 +77,7 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
         J.whole_value(J.field(it, "productId")).try_cast("bigint").alias("product_id"),
         qty.alias("quantity"),
         price.alias("unit_price"),
-        F.coalesce(total, (qty * price).cast("decimal(10,2)")).alias("total_price"),
+        F.coalesce(total, (qty * price).try_cast("decimal(10,2)")).alias("total_price"),
     )
 
 
@@ -274,25 +276,26 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     new_items = sold.select(
         stable_id("line", F.col("seq"), F.col("line")).alias("id"),
         stable_id("sale", F.col("seq")).alias("sale_id"),
-        "product_id", "quantity", "unit_price", "total_price", F.col("ts").alias("created_at"),
+        "product_id", F.col("quantity").cast("int").alias("quantity"), "unit_price", "total_price", F.col("ts").alias("created_at"),
     ).select(*SALE_ITEMS.fieldNames())
     opening = products.select(F.col("id").alias("_op"), F.col("current_stock").alias("_open"))
     moves = sold.withColumn("_q", F.col("quantity").cast("bigint"))
     moves = keyed_running_sum(moves, "product_id", ["seq", "line"], "_q", "_sold").join(
         opening, F.col("product_id") == F.col("_op")
     )
-    ledger = moves.select(
+    applied = moves.select(
         stable_id("sale-move", F.col("seq"), F.col("line")).alias("id"),
-        "product_id", F.lit("outward").alias("transaction_type"), "quantity",
+        "product_id", F.lit("outward").alias("transaction_type"), F.col("quantity").cast("int").alias("quantity"),
         (F.col("_open") - F.col("_sold") + F.col("_q")).cast("int").alias("previous_stock"),
         (F.col("_open") - F.col("_sold")).cast("int").alias("new_stock"),
         F.lit("sale").alias("reference_type"),
         stable_id("sale", F.col("seq")).cast("string").alias("reference_id"),
         F.concat(F.lit("Sale: "), F.col("invoice_number")).alias("notes"),
-        F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"),
-    ).select(*STOCK_LEDGER.fieldNames())
+        F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"), F.struct("seq", "line").alias("applied"),
+    )
+    ledger = applied.select(*STOCK_LEDGER.fieldNames())
     new_products = apply_balances(products, ledger)
-    new_alerts = None if alerts is None else upsert_reorder_alerts(alerts, ledger, new_products)
+    new_alerts = None if alerts is None else upsert_reorder_alerts(alerts, applied, new_products)
     counts = lines.groupBy(F.col("seq").alias("_cs")).agg(F.count(F.lit(1)).alias("_lines"))
     audit = new_sales.join(acc.select(F.col("seq"), stable_id("sale", F.col("seq")).alias("_sid"), "actor_id"),
                            F.col("id") == F.col("_sid")).join(counts, F.col("seq") == F.col("_cs"), "left").select(

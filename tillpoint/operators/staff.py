@@ -51,7 +51,7 @@ def _claim_step():
                 values_of[uid] = dict(keys)
                 roles[uid] = role
                 continue
-            if demote is True and roles.get(uid) == "admin" and role is not None and role != "admin":
+            if not pd.isna(demote) and demote and roles.get(uid) == "admin" and role is not None and role != "admin":
                 seqs.append(seq)
                 reasons.append("self_demotion")
                 continue

@@ -9,6 +9,7 @@ the same job wrote, so reruns never duplicate rows.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 from functools import reduce
 
@@ -32,15 +33,20 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _target(spark: SparkSession, name: str, root: str) -> str:
+    """A folder for the outputs made from the tables below ``root``, apart from those of other inputs."""
+    return output_dir(spark, f"{name}/{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+
+
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the twelve tables, each read with its declared schema."""
     return TB.load_tables(spark, root)
 
 
 def cart_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed cart lines; unparsable bodies are written to ``cart_ingest/rejects``."""
+    """Typed cart lines; unparsable bodies are written to a folder of their own."""
     lines, rejects = ingest_carts(_t(spark, root, "cart_requests"))
-    rejects.write.mode("overwrite").parquet(output_dir(spark, "cart_ingest/rejects"))
+    rejects.write.mode("overwrite").parquet(_target(spark, "cart_ingest_rejects", root))
     return lines
 
 
@@ -49,7 +55,7 @@ def write_sales_archive(sales: DataFrame, target: str) -> None:
     overwrite replaces exactly the dates being written, so a rerun of the
     same input leaves the same rows and other dates stay untouched."""
     dated = sales.withColumn("created_date", F.to_date("created_at"))
-    write_table(dated.repartition("created_date").sortWithinPartitions("created_at", "id"), target, ["created_date"])
+    write_table(dated.hint("rebalance", "created_date").sortWithinPartitions("created_at", "id"), target, ["created_date"])
 
 
 def read_sales_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -58,7 +64,7 @@ def read_sales_archive(spark: SparkSession, target: str) -> DataFrame:
 
 
 def archive_sales_by_date(spark: SparkSession, root: str) -> DataFrame:
-    target = output_dir(spark, "sales_archive")
+    target = _target(spark, "sales_archive", root)
     write_sales_archive(_t(spark, root, "sale_headers"), target)
     return read_sales_archive(spark, target)
 
@@ -71,7 +77,7 @@ def write_invoices(invoices: DataFrame, target: str) -> None:
 def invoice_export(spark: SparkSession, root: str) -> DataFrame:
     inv = L.invoices(_t(spark, root, "sale_headers"), _t(spark, root, "sale_items"), _t(spark, root, "products"),
                      _t(spark, root, "staff"))
-    target = output_dir(spark, "invoices")
+    target = _target(spark, "invoices", root)
     write_invoices(inv, target)
     return spark.read.schema(inv.schema).option("timestampNTZFormat", JSON_TIMESTAMP).json(target)
 
@@ -102,4 +108,4 @@ def refresh_dashboard(sales: DataFrame, items: DataFrame, products: DataFrame, a
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_dashboard(_t(spark, root, "sale_headers"), _t(spark, root, "sale_items"), _t(spark, root, "products"),
-                             DASHBOARD_AS_OF, output_dir(spark, "dashboard"))
+                             DASHBOARD_AS_OF, _target(spark, "dashboard", root))

@@ -92,7 +92,10 @@ def start(spark: SparkSession, sales_source: str, refund_source: str, out: str,
         prev = previous_snapshot(spark, f"{out}/snapshots", totals_schema, batch_id)
         if prev is None:
             prev = spark.createDataFrame([], totals_schema)
-        j = prev.join(change, "sale_date", "full_outer")
+        # Undated sales are a day of their own.
+        change = change.withColumnRenamed("sale_date", "_date")
+        j = prev.join(change, F.col("sale_date").eqNullSafe(F.col("_date")), "full_outer").withColumn(
+            "sale_date", F.coalesce("sale_date", "_date"))
         snap = j.select(
             "sale_date",
             (F.coalesce(F.col("orders"), F.lit(0)) + F.coalesce(F.col("_o"), F.lit(0))).cast("bigint").alias("orders"),
