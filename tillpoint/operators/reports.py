@@ -368,3 +368,41 @@ def sales_summary_day(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_sales"), F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue")
     )
 
+
+
+def gross_margin_month(sales: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Margin of completed sales per month and category at present cost
+    prices. A cost of NULL or 0 is unknown; revenue without a cost is shown
+    apart and left out of the margin."""
+    sold = items.join(sales.where(F.col("payment_status") == "completed").select(
+        F.col("id").alias("sale_id"), F.trunc("created_at", "month").alias("month")), "sale_id")
+    priced = sold.join(products.select(F.col("id").alias("product_id"), "category", F.nullif(F.col("cost_price"), F.lit(0)).alias("_cost")),
+                       "product_id", "left")
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
+    total = priced.groupBy("month", "category").agg(
+        F.sum("quantity").cast("bigint").alias("units"), money(F.col("total_price")).alias("revenue"),
+        money(F.when(F.col("_cost").isNull(), F.col("total_price"))).alias("uncosted_revenue"), money(F.col("quantity") * F.col("_cost")).alias("cost"))
+    costed = F.col("revenue") - F.col("uncosted_revenue")
+    return total.withColumn("margin", (costed - F.col("cost")).cast("decimal(38,2)")).withColumn(
+        "margin_rate", F.col("margin").cast("double") / F.nullif(costed.cast("double"), F.lit(0.0)))
+
+
+def products_bought_together(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Every pair of products sold in one completed sale, with the number of
+    such sales and how much it exceeds chance."""
+    completed_sales = sales.where(F.col("payment_status") == "completed").select(F.col("id").alias("sale_id"))
+    held = items.where(F.col("product_id").isNotNull()).select("sale_id", "product_id").distinct().join(completed_sales, "sale_id", "left_semi")
+    single = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # A sale has few products, so pairs are made from its own list.
+    baskets = held.groupBy("sale_id").agg(F.array_sort(F.collect_list("product_id")).alias("p"))
+    pairs = baskets.select("p", F.posexplode("p").alias("at", "product_a")).select(
+        "product_a", F.explode(F.expr("slice(p, at + 2, size(p))")).alias("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("baskets_together"))
+    total = held.agg(F.countDistinct("sale_id").alias("_all"))
+    return (
+        pairs.join(single.select(F.col("product_id").alias("product_a"), F.col("n").alias("baskets_a")), "product_a")
+        .join(single.select(F.col("product_id").alias("product_b"), F.col("n").alias("baskets_b")), "product_b")
+        .crossJoin(F.broadcast(total))  # one row
+        .select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b",
+                (F.col("baskets_together") * F.col("_all") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))
+    )

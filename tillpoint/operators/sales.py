@@ -356,7 +356,7 @@ def refund_sales(requests: DataFrame, sales: DataFrame, items: DataFrame, produc
         else F.col(c)
         for c in sales.columns
     ])
-    reason_text = F.coalesce(J.as_string(J.field(F.col("_v"), "reason")), F.lit("Sale refunded"))
+    reason_text = F.coalesce(_blank_to_null(J.as_string(J.field(F.col("_v"), "reason"))), F.lit("Sale refunded"))
     back = lines.join(acc, "sale_id").withColumn("_q", F.col("quantity").cast("bigint"))
     opening = products.select(F.col("id").alias("_op"), F.col("current_stock").alias("_open"))
     back = keyed_running_sum(back, "product_id", ["seq", "id"], "_q", "_back").join(opening, F.col("product_id") == F.col("_op"))

@@ -81,6 +81,14 @@ def sales_trends_year(spark: SparkSession, root: str) -> DataFrame:
     return R.sales_trends(_t(spark, root, "sale_headers"), AS_OF, "year")
 
 
+def gross_margin_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.gross_margin_month(_t(spark, root, "sale_headers"), _t(spark, root, "sale_items"), _t(spark, root, "products"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return R.products_bought_together(_t(spark, root, "sale_headers"), _t(spark, root, "sale_items"))
+
+
 def daily_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_sales_report(_t(spark, root, "sale_headers"), REPORT_START, REPORT_END)
 
@@ -318,3 +326,24 @@ SELECT CAST(created_at AS DATE) AS sale_date, CAST(COUNT(*) AS BIGINT) AS total_
   CAST(SUM(total_amount) AS DECIMAL(20,2)) AS total_revenue
 FROM sale_headers GROUP BY 1
 """
+
+GROSS_MARGIN_MONTH_SQL = """
+WITH x AS (SELECT CAST(date_trunc('month', s.created_at) AS DATE) AS month, p.category, i.quantity, i.total_price, NULLIF(p.cost_price, 0) AS c
+  FROM sale_items i JOIN sale_headers s ON s.id = i.sale_id LEFT JOIN products p ON p.id = i.product_id WHERE s.payment_status = 'completed'),
+t AS (SELECT month, category, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(total_price) AS DECIMAL(38,2)) AS revenue,
+  CAST(COALESCE(SUM(total_price) FILTER (WHERE c IS NULL), 0) AS DECIMAL(38,2)) AS uncosted_revenue,
+  CAST(COALESCE(SUM(quantity * c), 0) AS DECIMAL(38,2)) AS cost FROM x GROUP BY 1, 2)
+SELECT *, CAST(revenue - uncosted_revenue - cost AS DECIMAL(38,2)) AS margin,
+  CAST(revenue - uncosted_revenue - cost AS DOUBLE) / NULLIF(CAST(revenue - uncosted_revenue AS DOUBLE), 0) AS margin_rate FROM t
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT i.sale_id, i.product_id FROM sale_items i JOIN sale_headers s ON s.id = i.sale_id
+  WHERE s.payment_status = 'completed' AND i.product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS n FROM h GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS k
+  FROM h a JOIN h b ON a.sale_id = b.sale_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, k AS baskets_together, x.n AS baskets_a, y.n AS baskets_b,
+  k * (SELECT COUNT(DISTINCT sale_id) FROM h) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b
+"""
