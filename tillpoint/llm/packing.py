@@ -52,12 +52,13 @@ class _Remembered(dict):
 
 class TokenIds:
     """Ids of texts as little-endian unsigned 32-bit numbers. The ids of words
-    between white space, and of their parts, are remembered."""
+    between white space, and of their parts, are remembered: up to ``limit`` words and twice as many parts, some 300 MB
+    in all by default."""
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_500_000) -> None:
+    def __init__(self, tokenizer_json: str, limit: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.parts = _Remembered(self._part_ids, limit)
+        self.parts = _Remembered(self._part_ids, 2 * limit)
         self.words = _Remembered(lambda word: b"".join(map(self.parts.__getitem__, _PRETOKEN.findall(word))), limit)
 
     def _part_ids(self, part: str) -> bytes:
