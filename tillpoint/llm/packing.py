@@ -53,17 +53,18 @@ class _Remembered(dict):
 class TokenIds:
     """Ids of texts as little-endian unsigned 32-bit numbers. The ids of words
     between white space, and of their parts, are remembered: up to ``limit`` words and twice as many parts, some 300 MB
-    in all by default."""
+    in all by default. Nothing here refers back to the encoder, so that this memory is free as soon as its task ends."""
 
     def __init__(self, tokenizer_json: str, limit: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
-        self.parts = _Remembered(self._part_ids, 2 * limit)
-        self.words = _Remembered(lambda word: b"".join(map(self.parts.__getitem__, _PRETOKEN.findall(word))), limit)
+        tokenize = self.tokenizer.model.tokenize
 
-    def _part_ids(self, part: str) -> bytes:
-        letters = part if part.isascii() else "".join(map(_BYTE_LETTER.__getitem__, part.encode()))
-        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        def part_ids(part: str) -> bytes:
+            letters = part if part.isascii() else "".join(map(_BYTE_LETTER.__getitem__, part.encode()))
+            return np.array([t.id for t in tokenize(letters)], "<u4").tobytes()
+
+        parts = _Remembered(part_ids, 2 * limit)
+        self.words = _Remembered(lambda word: b"".join(map(parts.__getitem__, _PRETOKEN.findall(word))), limit)
 
     def encode(self, text: str) -> bytes:
         if _UNUSUAL.search(text):
@@ -73,18 +74,6 @@ class TokenIds:
         return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
-_READY: dict[int, TokenIds] = {}
-
-
-def token_ids(tokenizer_json: str) -> TokenIds:
-    """One encoder for each worker process and vocabulary."""
-    key = hash(tokenizer_json)
-    if key not in _READY:
-        _READY.clear()
-        _READY[key] = TokenIds(tokenizer_json)
-    return _READY[key]
-
-
 def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Bins of indexes into ``lengths``, none over ``capacity`` in total.
 
@@ -174,7 +163,7 @@ def pack_documents(
             names=["id", "piece", "start", "length", "sequence_id", "offset", "ids"]), first + len(bins)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(vocabulary.value).encode
+        encode = TokenIds(vocabulary.value).encode
         ids, pieces, number, kind = [], [], TaskContext.get().partitionId() << 32, None
         for batch in batches:
             kind = batch.schema.field(0).type
