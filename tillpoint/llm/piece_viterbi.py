@@ -139,17 +139,6 @@ class Pieces:
         return b"".join([self.texts.get(i, b"") for i in ids]).decode("utf-8", "replace")[1:]
 
 
-_READY: dict[int, Pieces] = {}
-
-
-def _pieces(model: bytes) -> Pieces:
-    key = hash(model)
-    if key not in _READY:
-        _READY.clear()
-        _READY[key] = Pieces(model)
-    return _READY[key]
-
-
 def _model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -163,7 +152,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", k
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))  # one file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(model.value)
+        pieces = Pieces(model.value)
         for whole in batches:
             for lo in range(0, whole.num_rows, texts_at_once):
                 batch = whole.slice(lo, texts_at_once)
@@ -180,7 +169,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "ids", nam
     model = rows.sparkSession.sparkContext.broadcast(_model(model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(model.value)
+        pieces = Pieces(model.value)
         for batch in batches:
             column = pc.fill_null(batch.column(ids_column), [])
             flat, cuts = column.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(column).to_pylist()]).tolist()
