@@ -117,12 +117,3 @@ def test_audit_field_changes_match_json_diff(spark, root):
             if a != b:
                 want[(int(r.id), k)] = (a, b)
     assert got == want
-
-
-def test_claims_through_group_search(spark, sf, monkeypatch):
-    import tillpoint.functions.graph as graph
-
-    monkeypatch.setattr(graph, "SERIAL_LIMIT", 0)
-    monkeypatch.setattr(graph.group_fold, "__defaults__", (0,))
-    for job in ("patch_products", "patch_users", "register_users"):
-        test_claims_equal_serial(spark, sf, job)

@@ -77,21 +77,5 @@ def test_settling_equals_serial_on_contended_demand(spark, sf):
     assert got == serial.settle_carts(demand.toPandas())
 
 
-def test_rounds_path_equals_serial(spark, sf, monkeypatch):
-    import tillpoint.operators.sales as sales_ops
-
-    monkeypatch.setattr(sales_ops, "SERIAL_LIMIT", 0)
-    test_settling_equals_serial_on_contended_demand(spark, sf)
-
-
 def test_settling_equals_serial_on_odd_tables(spark, odd):
     test_settling_equals_serial_on_contended_demand(spark, odd)
-
-
-def test_leftover_replayed_in_one_task(spark, sf, monkeypatch):
-    import tillpoint.operators.sales as sales_ops
-
-    demand = _contended_demand(spark, sf)
-    monkeypatch.setattr(sales_ops, "SERIAL_LIMIT", demand.count() // 3)
-    got = {r.seq: r.accepted for r in settle_carts(demand).collect()}
-    assert got == serial.settle_carts(demand.toPandas())

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tillpoint.functions.components import connected_components
 from tillpoint.session import checkpoint_dir
 
-# Request sets up to this size are replayed as a single group.
-SERIAL_LIMIT = 200_000
-
 
 def connected_groups(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
     """``item, group``: every item with a value, and the group of items it is
@@ -27,20 +24,15 @@ def connected_groups(edges: DataFrame, item: str = "item", value: str = "value")
     return e.select("item", "a").distinct().join(groups, F.col("a") == F.col("node")).select("item", F.col("component").alias("group"))
 
 
-def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema,
-               serial_limit: int = SERIAL_LIMIT) -> DataFrame:
+def group_fold(items: DataFrame, item: str, keys: str, order: list[str], make_step, schema) -> DataFrame:
     """Replay ``items`` serially within each connected group (items linked by
-    a shared value in their ``keys`` array), every group in parallel. At most
-    ``serial_limit`` items are replayed as one group in one task, which the
-    row count bounds; more go through the group search."""
+    a shared value in their ``keys`` array), every group in parallel."""
     from tillpoint.functions.fold import ordered_fold
 
     checkpoint_dir(items.sparkSession)
     items = items.checkpoint(eager=True)
-    if items.count() <= serial_limit:
-        return ordered_fold(items.withColumn("_group", F.lit("all")), "_group", order, make_step, schema)
     edges = items.select(F.col(item).alias("item"), F.explode(keys).alias("value"))
     groups = connected_groups(edges, "item", "value")
     labelled = items.join(groups.select(F.col("item").alias(item), F.col("group").alias("_group")), item, "left")
-    labelled = labelled.withColumn("_group", F.coalesce(F.col("_group"), F.col(item)))
+    labelled = labelled.withColumn("_group", F.coalesce(F.col("_group").cast("string"), F.col(item)))
     return ordered_fold(labelled, "_group", order, make_step, schema)

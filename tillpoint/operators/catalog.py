@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
@@ -215,6 +215,29 @@ def _sku_step():
     return step
 
 
+def _edited_rows(products: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Accepted edits with the product's row before and after each, as JSON:
+    every field has the value of the latest edit that supplied it."""
+    stored = products.select(F.col("id").alias("_id"), F.struct(*products.columns).alias("_stored"))
+    edits = accepted.join(stored, F.col("target_id") == F.col("_id"))
+    so_far = Window.partitionBy("target_id").orderBy("seq")
+
+    def row(last_edit: int) -> Column:
+        w = so_far.rowsBetween(Window.unboundedPreceding, last_edit)
+
+        def value(c: str) -> Column:
+            if c == "updated_at":
+                return F.coalesce(F.max("ts").over(w), F.col("_stored.updated_at"))
+            if c not in PATCH_FIELDS:
+                return F.col(f"_stored.{c}")
+            latest = F.last(F.when(F.col(f"_has_{c}"), F.struct(F.col(f"_val_{c}").alias("v"))), ignorenulls=True).over(w)
+            return F.when(latest.isNotNull(), latest["v"]).otherwise(F.col(f"_stored.{c}"))
+
+        return F.to_json(F.struct(*[value(c).alias(c) for c in products.columns]), {"ignoreNullFields": "false"})
+
+    return edits.withColumns({"_before": row(-1), "_after": row(0)})
+
+
 def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
     """Apply partial product edits in seq order; only supplied fields change
     and an explicit JSON null clears a field. Reasons, first that applies:
@@ -275,10 +298,7 @@ def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
          F.coalesce(F.col("_ts"), F.col("updated_at")).alias("updated_at") if c == "updated_at" else F.col(c))
         for c in products.columns
     ])
-    old = products.select(*[F.col(c).alias(f"_o_{c}") for c in products.columns])
-    ajoined = acc.join(old, F.col("target_id") == F.col("_o_id"), "left")
-    audit = audit_records(ajoined, "UPDATE_PRODUCT", "product", F.col("target_id"),
-                       _row_json(ajoined, products.columns, "_o_"), F.col("body"))
+    audit = audit_records(_edited_rows(products, acc), "UPDATE_PRODUCT", "product", F.col("target_id"), F.col("_before"), F.col("_after"))
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"products": updated}, audit, rejects)
 

@@ -16,6 +16,7 @@ are replayed serially within groups linked by shared products.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,8 @@ from tillpoint.session import checkpoint_dir
 from tillpoint.sources.schemas import SALE_HEADERS, SALE_ITEMS, STOCK_LEDGER
 
 # Bounding rounds at the least before the remaining contended carts are replayed; more
-# follow while each shrinks the undecided set by a tenth, up to MAX_ROUNDS.
+# follow while each shrinks the undecided set by a tenth.
 ROUNDS = 2
-MAX_ROUNDS = 64
-# Batches with at most this many (cart, product) rows are replayed serially in one task.
-SERIAL_LIMIT = 200_000
 ANY_STOCK = 1 << 40
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
 
@@ -162,28 +160,22 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``seq, accepted`` for carts given as ``seq, product_id, qty, _stock``
     (quantity summed per cart and product, opening stock of the product).
 
-    A batch of at most ``SERIAL_LIMIT`` (cart, product) rows is replayed
-    serially in one task. Larger ones go through bounding rounds, which
-    settle every cart whose fate does not hang on earlier undecided carts;
-    rounds continue while they keep shrinking the undecided set by at least
+    Bounding rounds settle every cart whose fate does not hang on earlier
+    undecided carts; they continue while they keep shrinking the undecided set by at least
     a tenth (``rounds`` at the least). Each round's state is checkpointed to
     the shared checkpoint folder, so a lost executor never replays earlier
     rounds. Rejected carts leave the state; accepted rows stay only while
-    their product still has undecided carts. What is left is replayed in one
-    task when it fits ``SERIAL_LIMIT`` rows, otherwise split into groups of
-    carts linked by shared products, each group replayed serially and all
-    groups in parallel.
+    their product still has undecided carts. What is left is split
+    into groups of carts linked by shared products, each group replayed
+    serially and all groups in parallel.
     """
     checkpoint_dir(demand.sparkSession)
     every = demand.select("seq").distinct()
     state = demand.withColumn("_status", F.lit("U")).checkpoint(eager=True)
     left = state.count()
-    if left <= SERIAL_LIMIT:
-        # A batch this small is replayed serially as one group; the count bounds the task.
-        return _fold_carts(state.withColumn("_group", F.lit(0).cast("bigint")))
     cuts = order_cuts(state, "seq")
     accepted = demand.select("seq").limit(0)
-    for n in range(MAX_ROUNDS):
+    for n in count():
         nxt = _round(state, cuts)
         accepted = accepted.unionByName(nxt.where(F.col("_status") == "A").select("seq").distinct()).checkpoint(eager=True)
         open_products = nxt.where(F.col("_status") == "U").select(F.col("product_id").alias("_up")).distinct()
@@ -193,18 +185,12 @@ def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         rows = state.count()
         if rows == 0:
             break
-        if rows <= SERIAL_LIMIT or (n + 1 >= rounds and rows > 0.9 * left):
-            if rows <= SERIAL_LIMIT:
-                rest = state.withColumn("_group", F.lit(0).cast("bigint"))
-            else:
-                groups = connected_groups(state.select(F.col("seq").alias("item"), F.col("product_id").alias("value")))
-                rest = state.join(groups.select(F.col("item").alias("seq"), F.col("group").alias("_group")), "seq", "left")
-                rest = rest.withColumn("_group", F.coalesce(F.col("_group"), F.col("seq")))
+        if n + 1 >= rounds and rows > 0.9 * left:
+            groups = connected_groups(state.select(F.col("seq").alias("item"), F.col("product_id").alias("value")))
+            rest = state.join(groups.select(F.col("item").alias("seq"), F.col("group").alias("_group")), "seq")
             accepted = accepted.unionByName(_fold_carts(rest).where(F.col("accepted")).select("seq"))
             break
         left = rows
-    else:
-        raise RuntimeError("checkout did not settle within the round limit")
     acc = accepted.distinct().withColumn("accepted", F.lit(True))
     return every.join(acc, "seq", "left").select("seq", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
 
@@ -243,7 +229,7 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     known = lj.join(unknown, "seq", "left_anti")
     demand = known.groupBy("seq", "product_id").agg(F.sum("quantity").cast("bigint").alias("qty"), F.first("_stock").alias("_stock"))
     settled = settle_carts(demand)
-    heads = parsed.select("seq", "ts", "actor_id", "_v", "_reason").join(unknown, "seq", "left").join(settled, "seq", "left")
+    heads = parsed.select("seq", "ts", "actor_id", "ip", "_v", "_reason").join(unknown, "seq", "left").join(settled, "seq", "left")
     reason = F.coalesce(
         F.col("_reason"),
         F.when(F.col("_unknown"), F.lit("unknown_product")),
@@ -297,13 +283,13 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     new_products = apply_balances(products, ledger)
     new_alerts = None if alerts is None else upsert_reorder_alerts(alerts, applied, new_products)
     counts = lines.groupBy(F.col("seq").alias("_cs")).agg(F.count(F.lit(1)).alias("_lines"))
-    audit = new_sales.join(acc.select(F.col("seq"), stable_id("sale", F.col("seq")).alias("_sid"), "actor_id"),
+    audit = new_sales.join(acc.select(F.col("seq"), stable_id("sale", F.col("seq")).alias("_sid"), "actor_id", "ip"),
                            F.col("id") == F.col("_sid")).join(counts, F.col("seq") == F.col("_cs"), "left").select(
         stable_id("audit-sale", F.col("seq")).alias("id"),
         F.col("actor_id").alias("user_id"), F.lit("CREATE_SALE").alias("action"), F.lit("sale").alias("entity_type"),
         F.col("_sid").cast("string").alias("entity_id"), F.lit(None).cast("string").alias("old_values"),
         F.to_json(F.struct("invoice_number", "total_amount", F.col("_lines").alias("items"))).alias("new_values"),
-        F.lit(None).cast("string").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
+        F.col("ip").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
         "created_at",
     )
     rejects = heads.where(~F.col("accepted")).select("seq", "reason")
@@ -339,7 +325,7 @@ def refund_sales(requests: DataFrame, sales: DataFrame, items: DataFrame, produc
     j = j.join(first, F.col("target_id") == F.col("_ft"), "left")
     reason = F.coalesce(F.col("_reason0"), F.when(F.col("seq") != F.col("_first"), F.lit("already_refunded")))
     j = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = j.where(F.col("accepted")).select("seq", "ts", "actor_id", F.col("target_id").alias("sale_id"), "_v")
+    acc = j.where(F.col("accepted")).select("seq", "ts", "actor_id", "ip", F.col("target_id").alias("sale_id"), "_v")
     known = products.select(F.col("id").alias("_kp"))
     lines = items.join(acc.select(F.col("sale_id").alias("_as")), F.col("sale_id") == F.col("_as"), "left_semi").join(
         known, F.col("product_id") == F.col("_kp"), "inner"
@@ -374,7 +360,7 @@ def refund_sales(requests: DataFrame, sales: DataFrame, items: DataFrame, produc
         F.lit("REFUND_SALE").alias("action"), F.lit("sale").alias("entity_type"),
         F.col("sale_id").cast("string").alias("entity_id"), F.lit(None).cast("string").alias("old_values"),
         F.to_json(F.struct(reason_text.alias("reason"))).alias("new_values"),
-        F.lit(None).cast("string").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
+        F.col("ip").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
         F.col("ts").alias("created_at"),
     )
     rejects = j.where(~F.col("accepted")).select("seq", "reason")
