@@ -226,7 +226,7 @@ def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
 def _verified(texts: DataFrame, rows: DataFrame, threshold: float, size: int, bits: int) -> DataFrame:
     """``row, links, label`` of texts with exact links. ``rows`` are all texts
     with their keys; only those of candidates are moved."""
-    groups = written(connected_components(_candidates(texts)), "groups")
+    groups = written(connected_components(written(_candidates(texts), "candidates")), "groups")
     members = groups.join(texts.select("row", "text_key", "copies", "n_grams"), F.col("node") == F.col("row"))
     sizes = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).alias("blocks"))
