@@ -76,7 +76,8 @@ def _row_json(df: DataFrame, cols: list[str], prefix: str = "") -> Column:
 def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
     """Reasons, first that applies: malformed, invalid, duplicate_sku (a SKU
     stored on any product, or claimed by an earlier accepted request).
-    Defaults: stock 0, minimum 10; a zero cost is stored as NULL."""
+    Defaults: stock 0, minimum 10; a zero cost is stored as NULL. A maximum
+    stock is set by later edits only."""
     r = _requests(requests, "create_product")
     v = F.col("_v")
     sku = trim_space(J.text_of(J.field(v, "sku")))
@@ -120,7 +121,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.col("_cost").alias("cost_price"),
         F.col("_stock").alias("current_stock"),
         F.col("_min").alias("minimum_stock"),
-        J.whole_value(J.field(v, "maximum_stock")).try_cast("int").alias("maximum_stock"),
+        F.lit(None).cast("int").alias("maximum_stock"),
         text("location").alias("location"),
         F.lit(True).alias("is_active"),
         F.col("ts").alias("created_at"),

@@ -259,16 +259,21 @@ def login_lockouts(requests: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def lockout_state(replay: DataFrame, staff: DataFrame) -> DataFrame:
-    """Staff rows with the failure counter, lock and last login left by the
-    last attempt of each account (``replay`` from :func:`login_replay`)."""
-    last = replay.where(F.col("outcome") != "unknown_user").groupBy("user_id").agg(
-        F.max_by(F.struct("failed_attempts", "locked_until", "last_login"), F.struct("ts", "seq")).alias("_s")
+    """Staff rows with the failure counter, lock and last login that the
+    attempts in ``replay`` (from :func:`login_replay`) left. Refused attempts
+    and failed second factors write nothing; accounts without other attempts
+    keep their stored values."""
+    logged_in = F.col("outcome").isin("success", "unlocked")
+    lock = F.when(F.col("outcome") == "locked", F.col("locked_until"))
+    last = replay.where(logged_in | F.col("outcome").isin("locked", "failed")).groupBy("user_id").agg(
+        F.max_by(F.struct("failed_attempts", lock.alias("locked_until")), F.struct("ts", "seq")).alias("_s"),
+        F.max(F.when(logged_in, F.col("ts"))).alias("_login"),
     )
     j = staff.join(last, staff.id == last.user_id, "left")
     changed = F.col("_s").isNotNull()
     cols = [
-        F.when(changed, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
-        if c in ("failed_attempts", "locked_until", "last_login") else F.col(c)
+        F.when(changed, F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c) if c in ("failed_attempts", "locked_until")
+        else F.coalesce("_login", c).alias(c) if c == "last_login" else F.col(c)
         for c in staff.columns
     ]
     return j.select(*cols)

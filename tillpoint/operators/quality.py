@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import completed, email_ok, escape_markup, order_key, phone_ok, trim_space
+from tillpoint.functions.ordering import keyed_running_sum
 from tillpoint.sources.schemas import LEDGER_TYPES, PAYMENT_METHODS, ROLES
 
 
@@ -281,3 +282,25 @@ def clean_records(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.StringType) and "phone" in name:
             flags.append(phone_ok(cleaned).alias(f"{f.name}_valid"))
     return df.select(*cols, *flags)
+
+
+def low_stock_periods(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """When each product was at or below its minimum stock: one row per unbroken
+    run of low ledger rows, in (created_at, id) order, with the time of the row
+    that ends it. A running count of the rows that are not low numbers the
+    runs, so a busy product's history is spread over many tasks."""
+    minimum = products.where("minimum_stock is not null").select(F.col("id").alias("_pid"), "minimum_stock")
+    rows = ledger.where("created_at is not null").join(minimum, F.col("product_id") == F.col("_pid")).select(
+        "id", "product_id", "created_at", "new_stock", F.unix_micros(F.col("created_at").cast("timestamp")).alias("_at"),
+        F.when(F.col("new_stock") <= F.col("minimum_stock"), 0).otherwise(1).alias("_fine"))
+    counted = keyed_running_sum(rows, "product_id", ["_at", "id"], "_fine", "_before")
+    low = F.col("_fine") == 0
+    runs = counted.withColumn("_run", F.col("_before") - F.col("_fine")).groupBy("product_id", "_run").agg(
+        F.min(F.when(low, F.struct("created_at", "id"))).alias("_first"),
+        F.min(F.when(~low, F.col("created_at"))).alias("ended_at"),
+        F.min(F.when(low, F.col("new_stock"))).alias("lowest_stock"),
+        F.count_if(low).alias("movements"),
+    )
+    return runs.where("movements > 0").select(
+        F.col("_first.id").alias("start_id"), "product_id", F.col("_first.created_at").alias("started_at"), "ended_at",
+        "lowest_stock", "movements")

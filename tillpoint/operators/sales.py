@@ -67,15 +67,16 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
     it = F.col("_it")
     # No stock reaches ANY_STOCK, so a larger quantity means the same without overflowing sums.
     qty = F.least(F.coalesce(J.whole_value(J.field(it, "quantity")).try_cast("bigint"), F.lit(ANY_STOCK)), F.lit(ANY_STOCK))
-    price = J.numeric_value(J.field(it, "unitPrice")).try_cast("decimal(10,2)")
-    total = J.numeric_value(J.field(it, "totalPrice")).try_cast("decimal(10,2)")
+    price = J.numeric_value(J.field(it, "unitPrice"))
+    total = J.numeric_value(J.field(it, "totalPrice"))
     return x.select(
         "seq",
         (F.col("_pos") + 1).alias("line"),
         J.whole_value(J.field(it, "productId")).try_cast("bigint").alias("product_id"),
         qty.alias("quantity"),
-        price.alias("unit_price"),
-        F.coalesce(total, (qty * price).try_cast("decimal(10,2)")).alias("total_price"),
+        price.try_cast("decimal(10,2)").alias("unit_price"),
+        F.when(total.isNull(), (qty * price.try_cast("decimal(10,2)")).try_cast("decimal(10,2)")).otherwise(
+            total.try_cast("decimal(10,2)")).alias("total_price"),
     )
 
 
@@ -219,7 +220,8 @@ def _blank_to_null(c: Column) -> Column:
 
 def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: DataFrame | None = None) -> CheckoutBatch:
     """Apply checkout requests in seq order. Reasons, first failing:
-    malformed, invalid, unknown_product, insufficient_stock."""
+    malformed, invalid, unknown_product, insufficient_stock. ``rejects`` keeps
+    the rejected carts as received, with every field that fails a rule."""
     checkpoint_dir(carts.sparkSession)
     parsed = parse_carts(carts).checkpoint(eager=True)
     lines = cart_lines(parsed).checkpoint(eager=True)
@@ -229,7 +231,7 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     known = lj.join(unknown, "seq", "left_anti")
     demand = known.groupBy("seq", "product_id").agg(F.sum("quantity").cast("bigint").alias("qty"), F.first("_stock").alias("_stock"))
     settled = settle_carts(demand)
-    heads = parsed.select("seq", "ts", "actor_id", "ip", "_v", "_reason").join(unknown, "seq", "left").join(settled, "seq", "left")
+    heads = parsed.select("seq", "ts", "actor_id", "ip", "body", "_v", "_reason").join(unknown, "seq", "left").join(settled, "seq", "left")
     reason = F.coalesce(
         F.col("_reason"),
         F.when(F.col("_unknown"), F.lit("unknown_product")),
@@ -292,7 +294,10 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
         F.col("ip").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
         "created_at",
     )
-    rejects = heads.where(~F.col("accepted")).select("seq", "reason")
+    failed = F.when(F.col("reason") == "malformed", F.array(F.lit("body"))).when(
+        F.col("reason") == "invalid", F.array_sort(F.array_distinct(F.transform(cart_errors(v), lambda e: e["field"])))
+    ).otherwise(F.array().cast("array<string>"))
+    rejects = heads.where(~F.col("accepted")).select("seq", "reason", failed.alias("failed_fields"), "body", "actor_id", "ip", "ts")
     return CheckoutBatch(result, new_sales, new_items, ledger, new_products, new_alerts, audit, rejects)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import stable_id
+from tillpoint.operators import catalog as K
+from tillpoint.operators import events as E
 from tillpoint.operators import sales as C
 from tillpoint.operators import stock as S
 from tillpoint.session import output_dir
@@ -51,3 +53,44 @@ def refund_ledger(spark: SparkSession, root: str) -> DataFrame:
 def stock_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Final balance, rejections and reorder alert of every product that moved."""
     return S.stock_monitor_summary(read_table(spark, root, "products"), read_table(spark, root, "stock_requests"), read_table(spark, root, "reorder_alerts"))
+
+
+def _checkout(spark: SparkSession, root: str) -> C.CheckoutBatch:
+    return C.checkout(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"), read_table(spark, root, "sale_headers"))
+
+
+def checkout_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines of accepted carts with their ledger rows and the product's final stock."""
+    b = _checkout(spark, root)
+    items, ledger, products = _written(spark, "checkout", {"sale_items": b.items, "stock_ledger": b.ledger, "products": b.products})
+    lines = C.cart_lines(C.parse_carts(read_table(spark, root, "cart_requests"))).select(
+        "seq", F.col("line").cast("int").alias("line"), stable_id("line", F.col("seq"), F.col("line")).alias("item"),
+        stable_id("sale-move", F.col("seq"), F.col("line")).alias("id"))
+    sold = lines.join(items.select(F.col("id").alias("item"), "unit_price", "total_price"), "item")
+    return ledger.join(sold, "id").join(_final_stock(products, "int"), "product_id").select(
+        "seq", "line", F.substring("notes", len("Sale: ") + 1, 100).alias("invoice_number"), "product_id", "quantity", "unit_price",
+        "total_price", "transaction_type", "previous_stock", "new_stock", "reference_type", "notes", "created_by", "created_at", "final_stock")
+
+
+def checkout_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected cart as received, with all fields that fail a rule."""
+    return _written(spark, "quarantine", {"rejects": _checkout(spark, root).rejects})[0]
+
+
+def create_products_rows(spark: SparkSession, root: str) -> DataFrame:
+    """New products with their request's seq and the ledger row of their first stock."""
+    b = K.create_products(read_table(spark, root, "products"), read_table(spark, root, "admin_requests"))
+    added, ledger, result = _written(spark, "new_products", {
+        "products": b.tables["new_products"], "stock_ledger": b.tables["stock_ledger"], "result": b.result})
+    keys = result.where("accepted").select("seq", stable_id("product", F.col("seq")).alias("id"))
+    first = ledger.select(
+        F.col("product_id").alias("ledger_product_id"), F.col("transaction_type").alias("ledger_type"),
+        F.col("reference_type").alias("ledger_reference_type"), F.col("quantity").alias("ledger_quantity"),
+        F.col("previous_stock").alias("ledger_previous_stock"), F.col("new_stock").alias("ledger_new_stock"))
+    return keys.join(added, "id").join(first, F.col("id") == F.col("ledger_product_id"), "left").select("seq", *added.columns, *first.columns)
+
+
+def login_lockout_state(spark: SparkSession, root: str) -> DataFrame:
+    """The staff table as the logged login attempts leave it."""
+    staff = read_table(spark, root, "staff")
+    return _written(spark, "lockouts", {"staff": E.lockout_state(E.login_replay(read_table(spark, root, "access_log"), staff), staff)})[0]

@@ -139,3 +139,30 @@ WITH dup AS (
 SELECT t AS table_name, r AS rule, CAST(v AS BIGINT) AS violations FROM dup
 UNION ALL SELECT t, r, CAST(v AS BIGINT) FROM checks
 """
+
+
+def low_stock_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a product was at or below its minimum stock."""
+    return Q.low_stock_periods(read_table(spark, root, "stock_ledger"), read_table(spark, root, "products"))
+
+
+LOW_STOCK_PERIODS_SQL = """
+WITH marked AS (
+  SELECT l.*, l.new_stock <= p.minimum_stock AS low,
+         lag(l.new_stock <= p.minimum_stock) OVER w AS was_low
+  FROM stock_ledger l JOIN products p ON p.id = l.product_id
+  WHERE l.created_at IS NOT NULL AND p.minimum_stock IS NOT NULL
+  WINDOW w AS (PARTITION BY l.product_id ORDER BY l.created_at, l.id)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE low IS DISTINCT FROM was_low) OVER (
+    PARTITION BY product_id ORDER BY created_at, id) AS run
+  FROM marked
+), runs AS (
+  SELECT product_id, run, low, first(id ORDER BY created_at, id) AS start_id, min(created_at) AS started_at,
+         min(new_stock) AS lowest_stock, count(*) AS movements
+  FROM numbered GROUP BY product_id, run, low
+)
+SELECT a.start_id, a.product_id, a.started_at, b.started_at AS ended_at, a.lowest_stock, a.movements
+FROM runs a LEFT JOIN runs b ON b.product_id = a.product_id AND b.run = a.run + 1
+WHERE a.low
+"""
