@@ -7,6 +7,7 @@ import struct
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from llm.rows import ODD_TEXTS, SCHEMA, documents, made_up_texts
 from tillpoint.llm.piece_viterbi import Pieces, decode_pieces, encode_pieces
@@ -33,9 +34,22 @@ def test_equals_the_library_on_a_unigram_model():
     assert [np.frombuffer(x, "<i4").tolist() for x in ours.encode(texts)] == library.encode(texts)
 
 
+def test_equals_the_library_on_a_bpe_model():
+    with open(PATH, "rb") as f:
+        model = f.read()
+    library, ours = SentencePieceProcessor(model_proto=model), Pieces(model)
+    sentence = "The committee approved additional information yesterday"
+    long = ["committee" * 40 + "日本" + "é" * 99, " " * 301 + "x", "a" * 70_001]
+    texts = [sentence, *long, *made_up_texts(40), *(t for t in ODD_TEXTS if t and "▁" not in t)]
+    got = [np.frombuffer(x, "<i4").tolist() for x in ours.encode(texts)]
+    assert got == library.encode(texts) and len(got[0]) == 6
+
+
 def test_best_score_of_all_segmentations():
     with open(PATH, "rb") as f:
-        ours = Pieces(f.read())
+        model = ModelProto.FromString(f.read())
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    ours = Pieces(model.SerializeToString())
     score = dict(zip(ours.ids.tolist(), ours.scores.tolist(), strict=True))
     by_text = {ours.texts[i].decode(): s for i, s in score.items() if i >= 0}
 

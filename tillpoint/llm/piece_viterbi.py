@@ -1,9 +1,10 @@
-"""SentencePiece ids of texts by the highest-scoring segmentation, and back.
+"""SentencePiece ids of texts as the library gives them, and back.
 
-Distinct words are segmented together: all words of one length advance
-through the Viterbi recursion at once, the hashes of their substrings are
-looked up in the sorted keys of the vocabulary, and array maxima keep the
-back pointers.
+Distinct words are segmented together, all words of one length at once, with
+the hashes of their substrings looked up in the sorted keys of the vocabulary.
+For unigram vocabularies they advance through the Viterbi recursion, and array
+maxima keep the back pointers. BPE scores are merge ranks and do not add up, so
+there each step joins the neighbours of the best rank in every word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from tillpoint.llm.storage import small_batches
 from tillpoint.llm.text import mixed
@@ -31,6 +33,8 @@ _OWN_MARK = 0x110000
 _UNIT = re.compile(" +[^ ]*")
 #: What a character outside the vocabulary costs below the lowest score.
 UNKNOWN_PENALTY = 10.0
+#: Longer words are merged one by one with a heap: steps over a whole row would take the square of its length.
+LONG_WORD = 64
 
 
 def _hash(codes: np.ndarray, h: np.ndarray | np.uint64) -> np.ndarray:
@@ -42,6 +46,11 @@ class Pieces:
 
     def __init__(self, model: bytes, limit: int = 800_000) -> None:
         sp = SentencePieceProcessor(model_proto=model)
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.merges = proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
+        kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+        if self.merges and any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces):
+            raise ValueError("BPE vocabularies with user-defined or unused pieces are not supported")
         names = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         plain = [i for i in range(len(names)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.byte_ids = {int(names[i][3:5], 16): i for i in range(len(names)) if sp.is_byte(i)}
@@ -62,6 +71,7 @@ class Pieces:
         # Words can be segmented one by one if no piece reaches from a word into the next.
         self.by_word = not any(MARK in names[i].lstrip(MARK) for i in plain)
         self.texts = {i: names[i].replace(MARK, " ").encode() for i in plain} | {i: bytes([b]) for b, i in self.byte_ids.items()}
+        self.by_text = {names[i].replace(MARK, " "): (-sp.get_score(i), i) for i in plain} if self.merges else {}
         self.cache: dict[str, bytes] = {}
         self.limit = limit
 
@@ -98,19 +108,91 @@ class Pieces:
             place[open_] = back[at, r]
         return piece, starts
 
+    def _found(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the pieces with these hashes; -inf and -1 for none."""
+        key = mixed(h)
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        known = self.keys[at] == key
+        return np.where(known, self.scores[at], -np.inf), np.where(known, self.ids[at], -1)
+
+    def merge(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``segment``, but by merges: the two neighbours whose joint piece
+        has the highest score become one, the leftmost of equals first, until
+        no two neighbours form a piece."""
+        words, n = codes.shape
+        sums, powers = np.zeros((words, n + 1), np.uint64), np.full(n + 1, _BASE)
+        powers[0] = 1
+        powers = np.multiply.accumulate(powers)
+        for i in range(n):
+            sums[:, i + 1] = _hash(codes[:, i], sums[:, i])
+        # By where a piece starts: its id and end, and score and id of its union with the next one.
+        piece = self._found(codes + np.uint64(1))[1]
+        ends = np.tile(np.arange(1, n + 1), (words, 1))
+        score, joint = np.full((words, n), -np.inf), np.full((words, n), -1, np.int32)
+        score[:, :-1], joint[:, :-1] = self._found(sums[:, 2:] - sums[:, :-2] * _BASE * _BASE)
+        # By where a piece ends: its start.
+        starts = np.tile(np.arange(-1, n), (words, 1))
+        rows = np.arange(words)
+        while len(rows):
+            left = score.argmax(1)
+            going = score[np.arange(len(rows)), left] > -np.inf
+            if not going.all():
+                rows, score, left = rows[going], score[going], left[going]
+            own = np.arange(len(rows))
+            middle = ends[rows, left]
+            end = ends[rows, middle]
+            piece[rows, left], ends[rows, left] = joint[rows, left], end
+            starts[rows, middle], starts[rows, end] = -1, left
+            score[own, left] = score[own, middle] = -np.inf
+            after, before = np.flatnonzero(end < n), np.flatnonzero(left > 0)
+            at = np.concatenate((after, before))
+            lo = np.concatenate((left[after], starts[rows[before], left[before]]))
+            hi = np.concatenate((ends[rows[after], end[after]], end[before]))
+            score[at, lo], joint[rows[at], lo] = self._found(sums[rows[at], hi] - sums[rows[at], lo] * powers[hi - lo])
+        starts[:, 0] = -1
+        by_end = np.full((n + 1, words), -1, np.int32)
+        row, end = np.nonzero(starts >= 0)
+        by_end[end, row] = piece[row, starts[row, end]]
+        return by_end, starts.T
+
+    def merge_long(self, unit: str) -> bytes:
+        """The ids of one word by the same merges, in time near its length."""
+        n, find = len(unit), self.by_text.get
+        piece = [find(c, (0.0, -1))[1] for c in unit]
+        ends, starts = list(range(1, n + 1)), list(range(-1, n))
+        open_ = [(found[0], i, i + 1, i + 2, found[1]) for i in range(n - 1) if (found := find(unit[i: i + 2]))]
+        heapify(open_)
+        while open_:
+            _, left, middle, end, i = heappop(open_)
+            if ends[left] != middle or ends[middle] != end:
+                continue
+            piece[left], ends[left], ends[middle], starts[end] = i, end, -1, left
+            if end < n and (found := find(unit[left: ends[end]])):
+                heappush(open_, (found[0], left, end, ends[end], found[1]))
+            if left and (found := find(unit[starts[left]: end])):
+                heappush(open_, (found[0], starts[left], left, end, found[1]))
+        begins, at = [], 0
+        while at < n:
+            begins.append(at)
+            at = ends[at]
+        return self._spelled(unit, np.array([piece[b] for b in begins]), np.array(begins)).astype("<i4").tobytes()
+
     def learn(self, units: set[str]) -> None:
         """Segment ``units`` and remember their ids."""
         by_length = defaultdict(list)
         for u in units:
             by_length[len(u)].append(u)
         for n, same in by_length.items():
+            if self.merges and n > LONG_WORD:
+                self.cache.update((u, self.merge_long(u)) for u in same)
+                continue
             step = max(1, 2_000_000 // n)
             for lo in range(0, len(same), step):
                 part = same[lo: lo + step]
                 codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(part), n).astype(np.uint64)
                 codes[codes == ord(MARK)] = _OWN_MARK
                 codes[codes == 32] = ord(MARK)
-                piece, starts = self.segment(codes)
+                piece, starts = self.merge(codes) if self.merges else self.segment(codes)
                 used = starts.T >= 0
                 ids, ends = piece.T[used], np.cumsum(used.sum(1))
                 stored, cuts = ids.astype("<i4").tobytes(), [0, *(4 * ends).tolist()]
