@@ -22,6 +22,17 @@ def test_rules_without_an_article():
     assert main_text(page) == f"Title\n{STORY}\nShort one.\n{STORY}"
 
 
+def test_article_is_one_sign_among_others():
+    links = "".join(f'<li><a href="/{i}">the other page of the site</a></li>' for i in range(9))
+    teaser = '<article><a href="/next">Read the next story of the week</a></article>'
+    assert main_text(f"<div><p>{STORY}</p><p>{STORY}</p></div>{teaser}") == f"{STORY}\n{STORY}"
+    assert main_text(f"<article><p>{STORY}</p><ul>{links}</ul></article>") == STORY
+    # Made-up words stand for a language without known stop words.
+    foreign = "zxcv qwrt plok mnji " * 8
+    assert main_text(f"<article><p>{foreign}</p><p>{foreign}</p></article><p>Imprint</p>") == "\n".join([foreign.strip()] * 2)
+    assert main_text(f"<div><p>{foreign}</p><p>{foreign}</p></div>{teaser}") == "\n".join([foreign.strip()] * 2)
+
+
 def test_wrapper_with_a_telling_name():
     assert main_text(f'<div class="header-layout"><main><p>{STORY}</p></main></div>') == STORY
 

@@ -1,16 +1,18 @@
 """The main text of web pages by two passes over their blocks.
 
-The first pass labels blocks by where they stand and by length, share of stop
-words and share of linked text. Short blocks that this leaves open then take
-the label of the nearest decided blocks around them.
+The first pass labels blocks by length, share of stop words and share of linked
+text; a block in an article needs fewer stop words. Blocks that this leaves open
+then take the label of the nearest decided blocks around them, on their side of
+an article's edge.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -124,20 +126,29 @@ class _Reader(HTMLParser):
             self.blocks[-1].linked += len(data) if self.links else 0
 
 
-def _label(text: str, block: Block, has_article: bool, short: int, max_links: float, stop_high: float, stop_low: float) -> int:
-    """First pass. Text in an article is good, and text beside it bad."""
-    if has_article:
-        return GOOD if block.inside else BAD
+def _label(text: str, block: Block, short: int, max_links: float, stop_high: float, stop_low: float) -> int:
+    """First pass. Long text in an article is good with few stop words, and open without them."""
     if block.linked > max_links * len(text):
         return BAD
     if len(text) < short:
         return OPEN
     words = text.lower().split()
     share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    return GOOD if share >= stop_high or share >= stop_low and len(text) >= 3 * short else BAD
+    if share >= stop_high or share >= stop_low and (block.inside or len(text) >= 3 * short):
+        return GOOD
+    return OPEN if block.inside else BAD
 
 
-def _settled(labels: list[int], headings: list[bool]) -> list[int]:
+def _by_place(found: list[tuple[str, Block]], max_links: float) -> list[int]:
+    """Labels for text that stop words say nothing about: all that is not
+    linked, or only what is in articles if that is most of it."""
+    plain = [b.linked <= max_links * len(t) for t, b in found]
+    inside = sum(len(t) for (t, b), x in zip(found, plain, strict=True) if x and b.inside)
+    mostly = 2 * inside > sum(len(t) for (t, _), x in zip(found, plain, strict=True) if x)
+    return [GOOD if x and (b.inside or not mostly) else BAD for (_, b), x in zip(found, plain, strict=True)]
+
+
+def _settled(labels: Sequence[int], headings: list[bool]) -> list[int]:
     """Second pass: open blocks take the label of the nearest decided block; of
     two equally near ones, headings follow the next and others need both."""
     before, after = [], []
@@ -161,11 +172,16 @@ def main_text(html: str | None, short: int = 70, max_links: float = 0.5, stop_hi
     reader.feed(html or "")
     reader.close()
     found = [(t, b) for b in reader.blocks if (t := _SPACE.sub(" ", "".join(b.parts)).strip())]
-    has_article = any(b.inside for _, b in found)
-    labels = [_label(t, b, has_article, short, max_links, stop_high, stop_low) for t, b in found]
-    if GOOD not in labels and not has_article:  # another language, or short lines only
-        labels = [BAD if b.linked > max_links * len(t) else GOOD for t, b in found]
-    return "\n".join(t for (t, _), x in zip(found, _settled(labels, [b.heading for _, b in found]), strict=True) if x == GOOD)
+    labels = [_label(t, b, short, max_links, stop_high, stop_low) for t, b in found]
+    good = sum(len(t) for (t, _), x in zip(found, labels, strict=True) if x == GOOD)
+    long = sum(len(t) for t, b in found if len(t) >= short and b.linked <= max_links * len(t))
+    if not good or 4 * good < long:  # another language, or short lines only
+        labels = _by_place(found, max_links)
+    kept = []
+    for _, side in groupby(zip(found, labels, strict=True), lambda x: x[0][1].inside):
+        blocks, first = zip(*side, strict=True)
+        kept += [t for (t, _), x in zip(blocks, _settled(first, [b.heading for _, b in blocks]), strict=True) if x == GOOD]
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
