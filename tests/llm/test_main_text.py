@@ -33,6 +33,14 @@ def test_article_is_one_sign_among_others():
     assert main_text(f"<div><p>{foreign}</p><p>{foreign}</p></div>{teaser}") == "\n".join([foreign.strip()] * 2)
 
 
+def test_end_tags_left_out():
+    ad = '<p class="ad">Buy <b>now</b>'
+    assert main_text(f"<article>{ad}<p>{STORY}</p><p>{STORY}</p></article>") == f"{STORY}\n{STORY}"
+    assert main_text(f"<div><div>{ad}</div>{STORY}<p>{STORY}</div>") == f"{STORY}\n{STORY}"
+    assert main_text(f"<article><p>{STORY}{ad}</article><div>{ad}</p></div>") == STORY
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{STORY}") == STORY
+
+
 def test_wrapper_with_a_telling_name():
     assert main_text(f'<div class="header-layout"><main><p>{STORY}</p></main></div>') == STORY
 

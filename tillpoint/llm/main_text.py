@@ -25,8 +25,10 @@ from tillpoint.llm.storage import small_batches
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6"
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-#: Elements that never hold main text.
-AWAY = frozenset("aside button datalist footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Tags that end a paragraph whose own end tag is left out.
+ENDS_P = BLOCKS | {"center", "dialog", "dir", "form", "hgroup", "menu", "search"}
+#: Elements that never hold main text. The head is none: its end tag may be left out, and its parts are here.
+AWAY = frozenset("aside button datalist footer form iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words in class names and ids that mark menus, adverts, notices, comments and the like.
 AWAY_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
@@ -84,6 +86,8 @@ class _Reader(HTMLParser):
         return self.by_name
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped == "p" and tag in ENDS_P:
+            self.skipped = None
         if self.skipped:
             if tag in ("article", "main") and self.by_name:
                 self.skipped = None  # a wrapper of the whole page, whatever its name
@@ -104,6 +108,8 @@ class _Reader(HTMLParser):
             self._cut(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.skipped == "p" and tag != "p" and tag in ENDS_P:
+            self.skipped = None  # the end of an element around the paragraph
         if self.skipped:
             self.depth -= tag == self.skipped
             if not self.depth:
@@ -117,7 +123,7 @@ class _Reader(HTMLParser):
             self._cut()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID or not self.skipped:
+        if tag in VOID or self.skipped in (None, "p"):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
