@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 
 from tillpoint.llm.warc import payload_digest, read_archives, record_bytes, salvage, write_archives
 
@@ -45,12 +46,32 @@ def test_recovers_behind_damage():
         damaged[len(damaged) // 2] ^= 255
         data = parts[0] + b"rubbish" + parts[1] + bytes(damaged) + parts[3] + parts[4][:-9] + parts[5] + b"WARC/1.1\r\n"
         rows = list(salvage(data))
-        assert [r["record_id"][-1] for r in rows if "problem" not in r] == list("0135")
+        # The zipped record 4 lacks only the member's end: its content is whole and fits its digest.
+        assert [r["record_id"][-1] for r in rows if "problem" not in r] == list("0135" if parts is plain else "01345")
         assert sum(r["length"] for r in rows) == len(data)
         gaps = [(r["start"], r["length"]) for r in rows if "problem" in r]
         assert gaps[0] == (len(parts[0]), 7) and len(gaps) == 4
 
 
+def test_recovers_inside_a_member():
+    # Records and members damaged on purpose.
+    plain = [record_bytes(i, None, random.Random(i).randbytes(3000).hex().encode(), None, DATE) for i in range(6)]
+    found = lambda data: "".join(r["record_id"][-1] for r in salvage(data) if "problem" not in r)
+    gaps = lambda data: [r["problem"] for r in salvage(data) if "problem" in r]
+    bad = bytearray(plain[2])
+    bad[len(bad) // 2] ^= 255
+    for level in (0, 9):  # stored as they are, and compressed
+        whole = gzip.compress(b"".join(plain[:2]) + bytes(bad) + b"".join(plain[3:5]), level)
+        behind = gzip.compress(plain[5], level)
+        assert found(whole + behind) == "01345"
+        assert gaps(whole + behind) == [f"bytes {len(plain[0]) * 2} to {len(plain[0]) * 3} in the gzip member: payload does not match its digest"]
+        sound = gzip.compress(b"".join(plain[:5]), level)
+        cut = sound[: len(sound) * 7 // 10]
+        assert found(cut) == "012" and gaps(cut) == ["gzip member has no end"]
+        assert found(cut + behind) == "0125" and gaps(cut + behind)
+        assert found(sound[:-8] + behind) == "012345"
+
+
 def test_gaps_are_rows(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(records(2)) + b"tail")
     (tmp_path / "empty.warc").write_bytes(b"")

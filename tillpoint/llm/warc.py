@@ -4,7 +4,8 @@ Archives are gzip members, one per record, as the format asks. Pages with equal
 content are written once; the others become revisit records that name the
 first. The reader checks every record. Where a check fails it looks for the
 next gzip member or version line that starts a valid record, goes on there, and
-reports the bytes in between as a gap.
+reports the bytes in between as a gap. Inside a gzip member it does the same, as
+far as the member can be decompressed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ from tillpoint.llm.storage import small_batches
 
 PAGE_URN = "urn:page:"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+#: Less than any record's length, so that no record is read twice.
+_BORROWED = 16
 _HEADER_END = b"\r\n\r\n"
 #: Members of less than 16 MB end in a zero byte, the top of their size.
 _SMALL = 1 << 24
@@ -93,7 +97,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def _record(data: bytes, at: int) -> tuple[dict, int]:
     """The record at ``at`` and where it ends; ValueError names a failed check."""
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at):
+    if not _VERSION.match(data, at):
         raise ValueError("no version line")
     if (split := data.find(_HEADER_END, at)) < 0:
         raise ValueError("header has no end")
@@ -120,47 +124,86 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
             "payload_digest": digest or None, "payload_bytes": size, "payload": payload}, end + 4
 
 
-def _unit(data: bytes, at: int) -> tuple[list[dict], int]:
-    """The records of the gzip member, or the plain record, at ``at``."""
-    if data[at: at + 2] != b"\x1f\x8b":
-        record, end = _record(data, at)
-        return [record], end
-    reader = zlib.decompressobj(31)
-    try:
-        raw = reader.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError("damaged gzip member") from e
-    if not reader.eof:
-        raise ValueError("gzip member has no end")
-    records, place = [], 0
-    while place < len(raw):
-        record, place = _record(raw, place)
-        records.append(record)
-    return records, len(data) - len(reader.unused_data)
+def _inflated(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at``, where it ends, and what is wrong
+    with it; a damaged one gives its content up to the damage."""
+    reader, parts, place, step = zlib.decompressobj(31), [], at, 1 << 16
+    while not reader.eof and place < len(data):
+        before = reader.copy()
+        try:
+            parts.append(reader.decompress(data[place: place + step]))
+            place += step
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), place, "damaged gzip member"
+            reader, step = before, step >> 8  # closer to the damage
+    end = min(place, len(data)) - len(reader.unused_data)
+    return b"".join(parts), end, None if reader.eof else "gzip member has no end"
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every valid record of an archive in order, and a row with ``problem`` for
-    each stretch of bytes that belongs to none."""
+def _plain(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    record, end = _record(data, at)
+    return [record], end, None
+
+
+def _unit(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The records of the gzip member, or the plain record, at ``at``, where
+    they end, and why the bytes behind them are lost, if they are."""
+    if data[at: at + 2] != b"\x1f\x8b":
+        return _plain(data, at)
+    raw, end, problem = _inflated(data, at)
+    rows = list(_stretches(raw, _plain, _VERSION))
+    valid = [i for i, r in enumerate(rows) if "problem" not in r]
+    if not valid and (problem or rows):
+        raise ValueError(problem or rows[0]["problem"])
+    if problem:  # go on behind the last valid record
+        rows = rows[: valid[-1] + 1]
+        reader, member = zlib.decompressobj(31), data[at: end]
+        reader.decompress(member, rows[-1]["start"] + rows[-1]["length"])
+        end -= len(reader.unconsumed_tail)
+    for r in rows:
+        start, length = r.pop("start"), r.pop("length")
+        if "problem" in r:
+            r["problem"] = f"bytes {start} to {start + length} in the gzip member: {r['problem']}"
+    return rows, end, problem
+
+
+def _stretches(data: bytes, unit: Callable[[bytes, int], tuple[list[dict], int, str | None]], starts: re.Pattern[bytes]) -> Iterator[dict]:
+    """What ``unit`` reads of ``data``, and the gaps; behind a failed check it
+    goes on at the next match of ``starts``."""
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            records, end = _unit(data, at)
+            rows, end, lost = unit(data, at)
         except ValueError as e:
             gap, problem = (at, str(e)) if gap is None else (gap, problem)
-            found = _START.search(data, at + 1)
+            found = starts.search(data, at + 1)
             at = found.start() if found else len(data)
             continue
         if gap is not None:
             yield {"start": gap, "length": at - gap, "problem": problem}
             gap = None
-        for record in records:
-            yield {"start": at, "length": end - at, **record}
-        at = end
+        after = end
+        if lost:
+            # A member that is cut off may have taken the first bytes of the next one for its own.
+            found = starts.search(data, max(at + 1, end - _BORROWED))
+            after = found.start() if found else len(data)
+            gap = end = min(end, after)
+            problem = lost
+        for row in rows:
+            yield {"start": at, "length": end - at, **row}
+        at = after
     if gap is not None:
         yield {"start": gap, "length": len(data) - gap, "problem": problem}
 
 
+def salvage(data: bytes) -> Iterator[dict]:
+    """Every valid record of an archive in order, and a row with ``problem`` for
+    each stretch of bytes that belongs to none. Records and gaps inside a gzip
+    member have the place of the member."""
+    return _stretches(data, _unit, _START)
+
+
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Records and gaps of all archives below ``path``, gzip or plain.
 
