@@ -62,5 +62,13 @@ def test_two_pieces_replace_the_shortest():
     assert sorted(sorted(b) for b in bins) == [[0, 2, 3], [1]]
 
 
+def test_tables_sorted_by_length_fill_sequences(spark):
+    texts = ["the " * 10] * 300 + ["the " * 4] * 300
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").coalesce(4)
+    rows = pack_documents(docs, PATH, capacity=18).select("length", "sequence_id").collect()
+    together = len(best_two_fit([r.length for r in rows], 18))
+    assert len({r.sequence_id for r in rows}) <= 1.1 * together
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), PATH).count() == 0

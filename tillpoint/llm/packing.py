@@ -138,12 +138,14 @@ def pack_documents(
     Every document ends in ``end_id``; a NULL text has only that. Documents of
     more than ``capacity`` tokens are cut into pieces of that length, the last
     one shorter. Ids may be NULL or repeated, and other columns are not read.
-    Sequences never mix rows of two tasks, so a table in many tiny partitions
-    should be coalesced first.
+    Sequences never mix rows of two tasks. Documents are dealt and ordered by a
+    hash, so that every task meets all lengths however the table is sorted, and
+    a task that is run again packs the same sequences.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # one file of a few MB
     rows = small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = rows.withColumn("spread", F.xxhash64("id", "text")).repartition("spread").sortWithinPartitions("spread").select("id", "text")
     ending = np.array([end_id], "<u4").tobytes()
     width = 4 * capacity
 
