@@ -17,9 +17,14 @@ from tillpoint.llm.quality_rules import judged_documents
 from tillpoint.llm.site_quality import classify_quality, train_text_model
 from tillpoint.llm.storage import shared_path
 from tillpoint.llm.toxicity import Network, toxicity, train_network
+from tillpoint.llm.url_rules import judge_urls
 from tillpoint.llm.warc import PAGE_URN, read_archives, write_archives
 
 
+#: Rules for the URLs of pages: host, beginning of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -102,3 +107,9 @@ def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     weights = train_text_model(docs, labels.where(~held_out(F.col("doc_id"))))
     return classify_quality(docs, weights).withColumnRenamed("id", "doc_id")
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, root, "pages"), rules).withColumnRenamed("id", "page_id")
