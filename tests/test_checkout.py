@@ -6,10 +6,12 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 import serial
-from tillpoint.operators.sales import checkout, settle_carts
+from tillpoint.operators.sales import checkout
+from tillpoint.operators.settlement import short_requests
 from tillpoint.sources.schemas import CART_REQUESTS, PRODUCTS, SALE_HEADERS
 from tillpoint.sources.tables import read_table
 
@@ -71,11 +73,11 @@ def _contended_demand(spark, root):
     return demand.withColumn("_stock", (F.col("_stock") / 8).cast("int"))
 
 
-def test_settling_equals_serial_on_contended_demand(spark, sf):
-    demand = _contended_demand(spark, sf)
-    got = {r.seq: r.accepted for r in settle_carts(demand).collect()}
-    assert got == serial.settle_carts(demand.toPandas())
-
-
-def test_settling_equals_serial_on_odd_tables(spark, odd):
-    test_settling_equals_serial_on_contended_demand(spark, odd)
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+@pytest.mark.parametrize("block_rows", [40, 100_000])
+def test_settling_equals_serial_on_contended_demand(spark, request, folder, block_rows):
+    demand = _contended_demand(spark, request.getfixturevalue(folder))
+    units = demand.withColumnsRenamed({"qty": "units", "_stock": "stock"})
+    short = {r.seq for r in short_requests(units, block_rows=block_rows).collect()}
+    expected = serial.settle_carts(demand.toPandas())
+    assert short == {seq for seq, fits in expected.items() if not fits} and 0 < len(short) < len(expected)

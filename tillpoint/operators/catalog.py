@@ -11,6 +11,7 @@ where claims can chain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -309,17 +310,17 @@ def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
 # ---------------------------------------------------------------------------
 
 
-def deactivate_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
-    """Soft-delete products. Reasons: not_found (unknown or NULL id),
+def deactivate_products(products: DataFrame, requests: DataFrame, order: Sequence[str] = ("seq",)) -> ChangeBatch:
+    """Soft-delete products, requests applying in ``order``. Reasons: not_found (unknown or NULL id),
     already_inactive (inactive or NULL flag at that point, which covers a
     second request for the same product)."""
     r = distinct_requests(requests.where(F.col("kind") == "delete_product"))
     p = products.select(F.col("id").alias("_pid"), F.col("is_active").alias("_active"))
     r = r.join(p, F.col("target_id") == F.col("_pid"), "left")
-    first = r.where(F.col("_pid").isNotNull()).groupBy(F.col("target_id").alias("_ft")).agg(F.min("seq").alias("_first"))
+    first = r.where(F.col("_pid").isNotNull()).groupBy(F.col("target_id").alias("_ft")).agg(F.min(F.struct(*order)).alias("_first"))
     r = r.join(first, F.col("target_id") == F.col("_ft"), "left")
     reason = F.when(F.col("_pid").isNull(), "not_found").when(
-        ~is_true(F.col("_active")) | (F.col("seq") != F.col("_first")), "already_inactive"
+        ~is_true(F.col("_active")) | (F.struct(*order) != F.col("_first")), "already_inactive"
     )
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     result = r.select("seq", F.col("target_id").alias("product_id"), "accepted", "reason")

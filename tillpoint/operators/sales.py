@@ -1,40 +1,28 @@
 """Checkout and refunds as bulk jobs.
 
 Checkout accepts whole carts in request order: every product active and in
-stock after the carts accepted before it. Carts couple products (a cart
-rejected for one product frees stock of another), so a per-product fold is
-not enough. Carts are decided in rounds instead: for each undecided cart and
-product the stock left is bounded below (all earlier undecided carts
-succeed) and above (they all fail). A cart that fits the lower bound
-everywhere is accepted, one that exceeds an upper bound is rejected. The
-earliest undecided cart always has equal bounds, so every round settles at
-least one cart and the result equals serial processing. Without contention a
-single round settles everything; carts still contending after a few rounds
-are replayed serially within groups linked by shared products.
+stock after the carts accepted before it. Refunds put the units of whole sales
+back. Each job first decides on its requests, then derives from the decisions
+every table that it writes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import is_true, normal_email, stable_id, trim_space
-from tillpoint.functions.fold import ordered_fold
-from tillpoint.functions.graph import connected_groups
-from tillpoint.functions.ordering import keyed_running_sum, order_cuts
+from tillpoint.functions.ordering import keyed_running_sum
+from tillpoint.functions.storage import stored
+from tillpoint.operators.settlement import short_requests, with_balances
 from tillpoint.operators.stock import apply_balances, upsert_reorder_alerts
 from tillpoint.operators.validation import cart_errors, distinct_requests, refund_errors
-from tillpoint.session import checkpoint_dir
 from tillpoint.sources.schemas import SALE_HEADERS, SALE_ITEMS, STOCK_LEDGER
 
-# Bounding rounds at the least before the remaining contended carts are replayed; more
-# follow while each shrinks the undecided set by a tenth.
-ROUNDS = 2
 ANY_STOCK = 1 << 40
 INVOICE_PATTERN = r"^INV-([0-9]{6})-([0-9]+)$"
 
@@ -75,130 +63,14 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
         J.whole_value(J.field(it, "productId")).try_cast("bigint").alias("product_id"),
         qty.alias("quantity"),
         price.try_cast("decimal(10,2)").alias("unit_price"),
-        F.when(total.isNull(), (qty * price.try_cast("decimal(10,2)")).try_cast("decimal(10,2)")).otherwise(
+        F.when(total.isNull(), F.try_multiply(qty.cast("decimal(13,0)"), price.try_cast("decimal(20,10)")).try_cast("decimal(10,2)")).otherwise(
             total.try_cast("decimal(10,2)")).alias("total_price"),
     )
 
 
-def _round(state: DataFrame, cuts: list[float]) -> DataFrame:
-    """One settling round over ``seq, product_id, qty, _stock, _status``
-    (status 'A' accepted, 'U' undecided). Returns the state with newly settled
-    carts marked 'A' or 'R' (rejected rows are dropped from the state)."""
-    s = state.withColumn("_qa", F.when(F.col("_status") == "A", F.col("qty")).otherwise(F.lit(0)).cast("bigint"))
-    s = s.withColumn("_qu", F.when(F.col("_status") == "U", F.col("qty")).otherwise(F.lit(0)).cast("bigint"))
-    s = keyed_running_sum(s, "product_id", "seq", ["_qa", "_qu"], ["_ca", "_cu"], cuts=cuts)
-    high = F.col("_stock") - (F.col("_ca") - F.col("_qa"))
-    low = high - (F.col("_cu") - F.col("_qu"))
-    s = s.withColumn("_fits", F.col("qty") <= low).withColumn("_fails", F.col("qty") > high)
-    verdict = s.where(F.col("_status") == "U").groupBy(F.col("seq").alias("_vs")).agg(
-        F.bool_and("_fits").alias("_all_fit"), F.bool_or("_fails").alias("_any_fail")
-    )
-    v = s.join(verdict, F.col("seq") == F.col("_vs"), "left")
-    status = (
-        F.when(F.col("_status") == "A", "A")
-        .when(F.col("_any_fail"), "R")
-        .when(F.col("_all_fit"), "A")
-        .otherwise("U")
-    )
-    return v.select("seq", "product_id", "qty", "_stock", status.alias("_status"))
-
-
-def _cart_fold_step():
-    """Serial settling of one connected group of carts, sorted by (group,
-    seq): accepted carts take their units, undecided ones are accepted only if
-    every product still has enough. A cart's rows may span two batches, so
-    each cart is decided when its last row has been seen."""
-    state = {"group": None, "left": {}, "seq": None, "rows": []}
-    decided: list[tuple[int, bool]] = []
-
-    def settle() -> None:
-        rows = state["rows"]
-        if not rows:
-            return
-        left = state["left"]
-        status = rows[0][3]
-        fits = all(left.setdefault(p, stock) >= q for p, q, stock, _ in rows)
-        if status == "A" or fits:
-            for p, q, _, _ in rows:
-                left[p] -= q
-            decided.append((state["seq"], True))
-        else:
-            decided.append((state["seq"], False))
-        state["rows"] = []
-
-    def emit() -> pd.DataFrame:
-        out = pd.DataFrame(decided, columns=["seq", "accepted"])
-        decided.clear()
-        return out
-
-    def step(b: pd.DataFrame) -> pd.DataFrame:
-        for g, seq, p, q, stock, status in zip(
-            b["_group"].to_numpy(), b["seq"].to_numpy(), b["product_id"].to_numpy(), b["qty"].to_numpy(),
-            b["_stock"].to_numpy(), b["_status"].to_numpy(),
-        ):
-            if seq != state["seq"]:
-                settle()
-                state["seq"] = seq
-            if g != state["group"]:
-                state["group"] = g
-                state["left"] = {}
-            state["rows"].append((int(p), int(q), int(stock), status))
-        return emit()
-
-    def finish() -> pd.DataFrame:
-        settle()
-        return emit()
-
-    step.finish = finish
-    return step
-
-
-def _fold_carts(rows: DataFrame) -> DataFrame:
-    return ordered_fold(rows, "_group", ["seq", "product_id"], _cart_fold_step, "seq bigint, accepted boolean")
-
-
-def settle_carts(demand: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``seq, accepted`` for carts given as ``seq, product_id, qty, _stock``
-    (quantity summed per cart and product, opening stock of the product).
-
-    Bounding rounds settle every cart whose fate does not hang on earlier
-    undecided carts; they continue while they keep shrinking the undecided set by at least
-    a tenth (``rounds`` at the least). Each round's state is checkpointed to
-    the shared checkpoint folder, so a lost executor never replays earlier
-    rounds. Rejected carts leave the state; accepted rows stay only while
-    their product still has undecided carts. What is left is split
-    into groups of carts linked by shared products, each group replayed
-    serially and all groups in parallel.
-    """
-    checkpoint_dir(demand.sparkSession)
-    every = demand.select("seq").distinct()
-    state = demand.withColumn("_status", F.lit("U")).checkpoint(eager=True)
-    left = state.count()
-    cuts = order_cuts(state, "seq")
-    accepted = demand.select("seq").limit(0)
-    for n in count():
-        nxt = _round(state, cuts)
-        accepted = accepted.unionByName(nxt.where(F.col("_status") == "A").select("seq").distinct()).checkpoint(eager=True)
-        open_products = nxt.where(F.col("_status") == "U").select(F.col("product_id").alias("_up")).distinct()
-        state = nxt.where(F.col("_status") != "R").join(
-            open_products, F.col("product_id") == F.col("_up"), "left_semi"
-        ).checkpoint(eager=True)
-        rows = state.count()
-        if rows == 0:
-            break
-        if n + 1 >= rounds and rows > 0.9 * left:
-            groups = connected_groups(state.select(F.col("seq").alias("item"), F.col("product_id").alias("value")))
-            rest = state.join(groups.select(F.col("item").alias("seq"), F.col("group").alias("_group")), "seq")
-            accepted = accepted.unionByName(_fold_carts(rest).where(F.col("accepted")).select("seq"))
-            break
-        left = rows
-    acc = accepted.distinct().withColumn("accepted", F.lit(True))
-    return every.join(acc, "seq", "left").select("seq", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
-
-
-def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame) -> DataFrame:
+def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """``seq, invoice_number`` for accepted carts (``seq, ts``): per month of
-    ``ts``, the month's highest stored suffix plus the cart's rank by seq
+    ``ts``, the month's highest stored suffix plus the cart's rank by ``order``
     among the month's accepted carts, zero-padded to at least five digits."""
     stored = sales.select(
         F.regexp_extract("invoice_number", INVOICE_PATTERN, 1).alias("_m"),
@@ -206,7 +78,7 @@ def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame) -> DataFrame:
     ).where(F.col("_m") != "")
     base = stored.groupBy("_m").agg(F.max(F.col("_n").cast("decimal(38,0)")).alias("_base"))
     a = accepted.withColumn("_m", F.date_format("ts", "yyyyMM")).withColumn("_one", F.lit(1).cast("bigint"))
-    ranked = keyed_running_sum(a, "_m", "seq", "_one", "_rank")
+    ranked = keyed_running_sum(a, "_m", list(order), "_one", "_rank")
     j = ranked.join(base, "_m", "left")
     n = (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_rank")).cast("decimal(38,0)")
     return j.select("seq", F.concat(F.lit("INV-"), F.col("_m"), F.lit("-"), F.format_string("%05d", n.cast("bigint")))
@@ -218,87 +90,109 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(t != "", t)
 
 
-def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: DataFrame | None = None) -> CheckoutBatch:
-    """Apply checkout requests in seq order. Reasons, first failing:
-    malformed, invalid, unknown_product, insufficient_stock. ``rejects`` keeps
-    the rejected carts as received, with every field that fails a rule."""
-    checkpoint_dir(carts.sparkSession)
-    parsed = parse_carts(carts).checkpoint(eager=True)
-    lines = cart_lines(parsed).checkpoint(eager=True)
-    active = products.where(is_true(F.col("is_active"))).select(F.col("id").alias("_pid"), F.col("current_stock").alias("_stock"))
-    lj = lines.join(active, F.col("product_id") == F.col("_pid"), "left")
-    unknown = lj.where(F.col("_pid").isNull()).select("seq").distinct().withColumn("_unknown", F.lit(True))
-    known = lj.join(unknown, "seq", "left_anti")
-    demand = known.groupBy("seq", "product_id").agg(F.sum("quantity").cast("bigint").alias("qty"), F.first("_stock").alias("_stock"))
-    settled = settle_carts(demand)
-    heads = parsed.select("seq", "ts", "actor_id", "ip", "body", "_v", "_reason").join(unknown, "seq", "left").join(settled, "seq", "left")
-    reason = F.coalesce(
-        F.col("_reason"),
-        F.when(F.col("_unknown"), F.lit("unknown_product")),
-        F.when(~F.col("accepted"), F.lit("insufficient_stock")),
-    )
-    heads = heads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).checkpoint(eager=True)
-    acc = heads.where(F.col("accepted"))
-    numbers = assign_invoice_numbers(acc.select("seq", "ts"), sales).checkpoint(eager=True)
-    acc = acc.join(numbers, "seq")
-    result = heads.join(numbers, "seq", "left").select("seq", "accepted", "reason", "invoice_number")
+def cart_demand(parsed: DataFrame, lines: DataFrame, products: DataFrame, order: Sequence[str] = ("seq",),
+                closed: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """``seq`` of carts with a product that is not for sale, and what the others
+    ask for per product. ``closed`` tells of a line and its product whether that
+    is withdrawn by then."""
+    active = products.where(is_true(F.col("is_active"))).select(
+        F.col("id").alias("_pid"), F.col("current_stock").alias("stock"), *([F.col("_closes")] if closed is not None else []))
+    found = lines.join(active, F.col("product_id") == F.col("_pid"), "left").withColumn(
+        "_missing", F.col("_pid").isNull() | (closed if closed is not None else F.lit(False)))
+    unknown = found.where("_missing").select("seq").distinct().withColumn("_unknown", F.lit(True))
+    demand = found.join(unknown, "seq", "left_anti").groupBy(*order, "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("units"), F.first("stock").alias("stock"))
+    return unknown, demand
+
+
+def judged_carts(parsed: DataFrame, unknown: DataFrame, short: DataFrame) -> DataFrame:
+    """Carts with ``reason``, the first that applies, and ``accepted``."""
+    reason = F.coalesce("_reason", F.when(F.col("_unknown"), "unknown_product"), F.when(F.col("_short"), "insufficient_stock"))
+    return parsed.join(unknown, "seq", "left").join(short.select("seq", F.lit(True).alias("_short")), "seq", "left").withColumn(
+        "reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_unknown", "_short")
+
+
+def decide_carts(products: DataFrame, carts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every distinct cart with its decision, and the lines of all well-formed ones."""
+    parsed = stored(parse_carts(carts), "carts")
+    lines = stored(cart_lines(parsed), "lines")
+    unknown, demand = cart_demand(parsed, lines, products)
+    return stored(judged_carts(parsed, unknown, short_requests(demand)), "decided"), lines
+
+
+def rejected_carts(judged: DataFrame) -> DataFrame:
+    """Rejected carts as received, with every field that fails a rule."""
+    failed = F.when(F.col("reason") == "malformed", F.array(F.lit("body"))).when(
+        F.col("reason") == "invalid", F.array_sort(F.array_distinct(F.transform(cart_errors(F.col("_v")), lambda e: e["field"])))
+    ).otherwise(F.array().cast("array<string>"))
+    return judged.where("not accepted").select("seq", "reason", failed.alias("failed_fields"), "body", "actor_id", "ip", "ts")
+
 
+def sale_rows(numbered: DataFrame) -> DataFrame:
+    """Sale headers of accepted carts with their ``invoice_number``."""
     v = F.col("_v")
-    new_sales = acc.select(
+    money = lambda key: J.numeric_value(J.field(v, key)).try_cast("decimal(10,2)")
+    zero = F.lit(0).cast("decimal(10,2)")
+    return numbered.select(
         stable_id("sale", F.col("seq")).alias("id"),
         "invoice_number",
         _blank_to_null(J.text_of(J.field(v, "customerName"))).alias("customer_name"),
         normal_email(J.text_of(J.field(v, "customerEmail"))).alias("customer_email"),
         _blank_to_null(J.text_of(J.field(v, "customerPhone"))).alias("customer_phone"),
-        J.numeric_value(J.field(v, "subtotal")).try_cast("decimal(10,2)").alias("subtotal"),
-        F.coalesce(J.numeric_value(J.field(v, "tax")).try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("tax"),
-        F.coalesce(J.numeric_value(J.field(v, "discount")).try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("discount"),
-        J.numeric_value(J.field(v, "totalAmount")).try_cast("decimal(10,2)").alias("total_amount"),
+        money("subtotal").alias("subtotal"), F.coalesce(money("tax"), zero).alias("tax"),
+        F.coalesce(money("discount"), zero).alias("discount"), money("totalAmount").alias("total_amount"),
         J.as_string(J.field(v, "paymentMethod")).alias("payment_method"),
         F.lit("completed").alias("payment_status"),
         F.col("actor_id").alias("created_by"),
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     ).select(*SALE_HEADERS.fieldNames())
-    sold = lines.join(acc.select("seq", "ts", "actor_id", "invoice_number"), "seq")
-    new_items = sold.select(
-        stable_id("line", F.col("seq"), F.col("line")).alias("id"),
-        stable_id("sale", F.col("seq")).alias("sale_id"),
+
+
+def line_rows(sold: DataFrame) -> DataFrame:
+    """Sale lines of accepted carts."""
+    return sold.select(
+        stable_id("line", F.col("seq"), F.col("line")).alias("id"), stable_id("sale", F.col("seq")).alias("sale_id"),
         "product_id", F.col("quantity").cast("int").alias("quantity"), "unit_price", "total_price", F.col("ts").alias("created_at"),
     ).select(*SALE_ITEMS.fieldNames())
-    opening = products.select(F.col("id").alias("_op"), F.col("current_stock").alias("_open"))
-    moves = sold.withColumn("_q", F.col("quantity").cast("bigint"))
-    moves = keyed_running_sum(moves, "product_id", ["seq", "line"], "_q", "_sold").join(
-        opening, F.col("product_id") == F.col("_op")
-    )
-    applied = moves.select(
-        stable_id("sale-move", F.col("seq"), F.col("line")).alias("id"),
-        "product_id", F.lit("outward").alias("transaction_type"), F.col("quantity").cast("int").alias("quantity"),
-        (F.col("_open") - F.col("_sold") + F.col("_q")).cast("int").alias("previous_stock"),
-        (F.col("_open") - F.col("_sold")).cast("int").alias("new_stock"),
-        F.lit("sale").alias("reference_type"),
+
+
+def sale_entries(sold: DataFrame, *order: str) -> DataFrame:
+    """Outward ledger entries of sale lines, without balances."""
+    return sold.select(
+        *order, stable_id("sale-move", F.col("seq"), F.col("line")).alias("id"), "product_id", F.lit("outward").alias("transaction_type"),
+        F.col("quantity").cast("int").alias("quantity"), F.lit("sale").alias("reference_type"),
         stable_id("sale", F.col("seq")).cast("string").alias("reference_id"),
-        F.concat(F.lit("Sale: "), F.col("invoice_number")).alias("notes"),
-        F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"), F.struct("seq", "line").alias("applied"),
-    )
+        F.concat(F.lit("Sale: "), F.col("invoice_number")).alias("notes"), F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"))
+
+
+def sale_audit(numbered: DataFrame) -> DataFrame:
+    """CREATE_SALE audit rows of accepted carts."""
+    total = J.numeric_value(J.field(F.col("_v"), "totalAmount")).try_cast("decimal(10,2)").alias("total_amount")
+    none = F.lit(None).cast("string")
+    return numbered.select(
+        stable_id("audit-sale", F.col("seq")).alias("id"),
+        F.col("actor_id").alias("user_id"), F.lit("CREATE_SALE").alias("action"), F.lit("sale").alias("entity_type"),
+        stable_id("sale", F.col("seq")).cast("string").alias("entity_id"), none.alias("old_values"),
+        F.to_json(F.struct("invoice_number", total, F.size(J.items(F.col("_v"))).cast("long").alias("items"))).alias("new_values"),
+        F.col("ip").alias("ip_address"), none.alias("user_agent"), F.col("ts").alias("created_at"))
+
+
+def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: DataFrame | None = None) -> CheckoutBatch:
+    """Apply checkout requests in seq order. Reasons, first failing:
+    malformed, invalid, unknown_product, insufficient_stock. ``rejects`` keeps
+    the rejected carts as received, with every field that fails a rule."""
+    judged, lines = decide_carts(products, carts)
+    accepted = judged.where("accepted")
+    numbers = stored(assign_invoice_numbers(accepted.select("seq", "ts"), sales), "invoices")
+    result = judged.join(numbers, "seq", "left").select("seq", "accepted", "reason", "invoice_number")
+    numbered = accepted.join(numbers, "seq")
+    sold = lines.join(numbered.select("seq", "ts", "actor_id", "invoice_number"), "seq")
+    applied = with_balances(sale_entries(sold, "seq", "line"), products, ["seq", "line"]).withColumn("applied", F.struct("seq", "line"))
     ledger = applied.select(*STOCK_LEDGER.fieldNames())
     new_products = apply_balances(products, ledger)
     new_alerts = None if alerts is None else upsert_reorder_alerts(alerts, applied, new_products)
-    counts = lines.groupBy(F.col("seq").alias("_cs")).agg(F.count(F.lit(1)).alias("_lines"))
-    audit = new_sales.join(acc.select(F.col("seq"), stable_id("sale", F.col("seq")).alias("_sid"), "actor_id", "ip"),
-                           F.col("id") == F.col("_sid")).join(counts, F.col("seq") == F.col("_cs"), "left").select(
-        stable_id("audit-sale", F.col("seq")).alias("id"),
-        F.col("actor_id").alias("user_id"), F.lit("CREATE_SALE").alias("action"), F.lit("sale").alias("entity_type"),
-        F.col("_sid").cast("string").alias("entity_id"), F.lit(None).cast("string").alias("old_values"),
-        F.to_json(F.struct("invoice_number", "total_amount", F.col("_lines").alias("items"))).alias("new_values"),
-        F.col("ip").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
-        "created_at",
-    )
-    failed = F.when(F.col("reason") == "malformed", F.array(F.lit("body"))).when(
-        F.col("reason") == "invalid", F.array_sort(F.array_distinct(F.transform(cart_errors(v), lambda e: e["field"])))
-    ).otherwise(F.array().cast("array<string>"))
-    rejects = heads.where(~F.col("accepted")).select("seq", "reason", failed.alias("failed_fields"), "body", "actor_id", "ip", "ts")
-    return CheckoutBatch(result, new_sales, new_items, ledger, new_products, new_alerts, audit, rejects)
+    return CheckoutBatch(result, sale_rows(numbered), line_rows(sold), ledger, new_products, new_alerts, sale_audit(numbered), rejected_carts(judged))
 
 
 @dataclass
@@ -311,62 +205,73 @@ class RefundBatch:
     rejects: DataFrame
 
 
-def refund_sales(requests: DataFrame, sales: DataFrame, items: DataFrame, products: DataFrame) -> RefundBatch:
-    """Apply refund requests in seq order. Reasons, first that applies:
-    malformed, invalid, not_found, already_refunded. The first acceptable
-    request of a sale not already refunded wins; each line's units return to
-    stock (inactive products included)."""
+def judged_refunds(requests: DataFrame, sales: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Distinct refund requests with ``reason``, ``accepted`` and the parsed
+    body: the first acceptable request of a sale not already refunded wins."""
     r = distinct_requests(requests.where(F.col("kind") == "refund_sale")).withColumn("_v", J.parse(F.col("body")))
     s = sales.select(F.col("id").alias("_sid"), F.col("payment_status").alias("_status"))
-    j = r.join(s, F.col("target_id") == F.col("_sid"), "left")
     reason0 = (
         F.when(F.col("body").isNotNull() & ~J.is_object(F.col("_v")), "malformed")
         .when(F.col("body").isNotNull() & (F.size(refund_errors(F.col("_v"))) > 0), "invalid")
         .when(F.col("_sid").isNull(), "not_found")
         .when(F.col("_status").eqNullSafe("refunded"), "already_refunded")
     )
-    j = j.withColumn("_reason0", reason0)
-    first = j.where(F.col("_reason0").isNull()).groupBy(F.col("target_id").alias("_ft")).agg(F.min("seq").alias("_first"))
-    j = j.join(first, F.col("target_id") == F.col("_ft"), "left")
-    reason = F.coalesce(F.col("_reason0"), F.when(F.col("seq") != F.col("_first"), F.lit("already_refunded")))
-    j = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = j.where(F.col("accepted")).select("seq", "ts", "actor_id", "ip", F.col("target_id").alias("sale_id"), "_v")
+    j = r.join(s, F.col("target_id") == F.col("_sid"), "left").withColumn("_reason0", reason0)
+    first = j.where("_reason0 is null").groupBy(F.col("target_id").alias("_ft")).agg(F.min(F.struct(*order)).alias("_first"))
+    reason = F.coalesce("_reason0", F.when(F.struct(*order) != F.col("_first"), "already_refunded"))
+    return j.join(first, F.col("target_id") == F.col("_ft"), "left").withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def _refund_note() -> Column:
+    return F.coalesce(_blank_to_null(J.as_string(J.field(F.col("_v"), "reason"))), F.lit("Sale refunded"))
+
+
+def refunded_lines(accepted: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of refunded sales whose product is known, each with its request."""
     known = products.select(F.col("id").alias("_kp"))
-    lines = items.join(acc.select(F.col("sale_id").alias("_as")), F.col("sale_id") == F.col("_as"), "left_semi").join(
-        known, F.col("product_id") == F.col("_kp"), "inner"
-    )
-    units = lines.groupBy(F.col("sale_id").alias("_us")).agg(F.sum("quantity").cast("bigint").alias("_units"))
-    result = j.join(units, F.col("target_id") == F.col("_us"), "left").select(
-        "seq", F.col("target_id").alias("sale_id"), "accepted", "reason",
-        F.when(F.col("accepted"), F.coalesce(F.col("_units"), F.lit(0).cast("bigint"))).alias("restored_units"),
-    )
-    updated = sales.join(acc.select(F.col("sale_id").alias("_rs"), F.col("ts").alias("_rts")), F.col("id") == F.col("_rs"), "left")
-    new_sales = updated.select(*[
-        F.when(F.col("_rs").isNotNull(), F.lit("refunded")).otherwise(F.col(c)).alias(c) if c == "payment_status"
-        else F.when(F.col("_rs").isNotNull(), F.col("_rts")).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.col(c)
-        for c in sales.columns
-    ])
-    reason_text = F.coalesce(_blank_to_null(J.as_string(J.field(F.col("_v"), "reason"))), F.lit("Sale refunded"))
-    back = lines.join(acc, "sale_id").withColumn("_q", F.col("quantity").cast("bigint"))
-    opening = products.select(F.col("id").alias("_op"), F.col("current_stock").alias("_open"))
-    back = keyed_running_sum(back, "product_id", ["seq", "id"], "_q", "_back").join(opening, F.col("product_id") == F.col("_op"))
-    ledger = back.select(
-        stable_id("refund-move", F.col("seq"), F.col("id")).alias("id"),
-        "product_id", F.lit("inward").alias("transaction_type"), "quantity",
-        (F.col("_open") + F.col("_back") - F.col("_q")).cast("int").alias("previous_stock"),
-        (F.col("_open") + F.col("_back")).cast("int").alias("new_stock"),
-        F.lit("refund").alias("reference_type"), F.col("sale_id").cast("string").alias("reference_id"),
-        reason_text.alias("notes"), F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"),
-    ).select(*STOCK_LEDGER.fieldNames())
-    new_products = apply_balances(products, ledger)
-    audit = acc.select(
+    return items.select("id", "sale_id", "product_id", "quantity").join(accepted, F.col("sale_id") == F.col("target_id")).join(
+        known, F.col("product_id") == F.col("_kp"), "left_semi")
+
+
+def refund_entries(lines: DataFrame, *order: str) -> DataFrame:
+    """Inward ledger entries of refunded lines, without balances."""
+    return lines.select(
+        *order, F.col("id").alias("line"), stable_id("refund-move", F.col("seq"), F.col("id")).alias("id"), "product_id",
+        F.lit("inward").alias("transaction_type"), "quantity", F.lit("refund").alias("reference_type"),
+        F.col("sale_id").cast("string").alias("reference_id"), _refund_note().alias("notes"),
+        F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"))
+
+
+def refunded_headers(sales: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Sale headers with refunded sales marked at the time of their request."""
+    done = accepted.select(F.col("target_id").alias("_rs"), F.col("ts").alias("_rts"))
+    changed = {"payment_status": F.when(F.col("_rs").isNotNull(), "refunded").otherwise(F.col("payment_status")),
+               "updated_at": F.when(F.col("_rs").isNotNull(), F.col("_rts")).otherwise(F.col("updated_at"))}
+    return sales.join(done, F.col("id") == F.col("_rs"), "left").select(*[changed.get(c, F.col(c)).alias(c) for c in sales.columns])
+
+
+def refund_audit(accepted: DataFrame) -> DataFrame:
+    """REFUND_SALE audit rows of accepted requests."""
+    none = F.lit(None).cast("string")
+    return accepted.select(
         stable_id("audit-refund", F.col("seq")).alias("id"), F.col("actor_id").alias("user_id"),
         F.lit("REFUND_SALE").alias("action"), F.lit("sale").alias("entity_type"),
-        F.col("sale_id").cast("string").alias("entity_id"), F.lit(None).cast("string").alias("old_values"),
-        F.to_json(F.struct(reason_text.alias("reason"))).alias("new_values"),
-        F.col("ip").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
-        F.col("ts").alias("created_at"),
-    )
-    rejects = j.where(~F.col("accepted")).select("seq", "reason")
-    return RefundBatch(result, new_sales, ledger, new_products, audit, rejects)
+        F.col("target_id").cast("string").alias("entity_id"), none.alias("old_values"),
+        F.to_json(F.struct(_refund_note().alias("reason"))).alias("new_values"),
+        F.col("ip").alias("ip_address"), none.alias("user_agent"), F.col("ts").alias("created_at"))
+
+
+def refund_sales(requests: DataFrame, sales: DataFrame, items: DataFrame, products: DataFrame) -> RefundBatch:
+    """Apply refund requests in seq order. Reasons, first that applies:
+    malformed, invalid, not_found, already_refunded. Each line's units return
+    to stock, inactive products included."""
+    judged = judged_refunds(requests, sales)
+    accepted = judged.where("accepted")
+    lines = refunded_lines(accepted, items, products)
+    units = lines.groupBy(F.col("sale_id").alias("_us")).agg(F.sum("quantity").cast("bigint").alias("_units"))
+    result = judged.join(units, F.col("target_id") == F.col("_us"), "left").select(
+        "seq", F.col("target_id").alias("sale_id"), "accepted", "reason",
+        F.when(F.col("accepted"), F.coalesce(F.col("_units"), F.lit(0).cast("bigint"))).alias("restored_units"))
+    ledger = with_balances(refund_entries(lines, "seq"), products, ["seq", "line"]).select(*STOCK_LEDGER.fieldNames())
+    return RefundBatch(result, refunded_headers(sales, accepted), ledger, apply_balances(products, ledger), refund_audit(accepted),
+                       judged.where("not accepted").select("seq", "reason"))

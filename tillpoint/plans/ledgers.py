@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.columns import stable_id
 from tillpoint.operators import catalog as K
 from tillpoint.operators import events as E
+from tillpoint.operators import requests as R
 from tillpoint.operators import sales as C
 from tillpoint.operators import stock as S
 from tillpoint.session import output_dir
@@ -34,8 +35,8 @@ def stock_move_ledger(spark: SparkSession, root: str) -> DataFrame:
     ledger, products, result = _written(spark, "stock_moves", {"stock_ledger": b.ledger, "products": b.products, "result": b.result})
     keys = result.where("accepted").select("seq", stable_id("move", F.col("seq")).alias("id"))
     return ledger.join(keys, "id").join(_final_stock(products, "bigint"), "product_id").select(
-        "seq", "product_id", "transaction_type", "quantity", F.col("previous_stock").cast("bigint").alias("previous_stock"),
-        F.col("new_stock").cast("bigint").alias("new_stock"), "reference_type", "reference_id", "notes", "created_by", "created_at", "final_stock")
+        "seq", "product_id", "transaction_type", "quantity", "previous_stock",
+        "new_stock", "reference_type", "reference_id", "notes", "created_by", "created_at", "final_stock")
 
 
 def refund_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -46,22 +47,21 @@ def refund_ledger(spark: SparkSession, root: str) -> DataFrame:
     lines = items.select(F.col("id").alias("sale_item_id"), "sale_id").join(result.where("accepted").select("seq", "sale_id"), "sale_id")
     keys = lines.withColumn("id", stable_id("refund-move", F.col("seq"), F.col("sale_item_id")))
     return ledger.join(keys, "id").join(_final_stock(products, "bigint"), "product_id").select(
-        "sale_item_id", "seq", "sale_id", "product_id", "transaction_type", "quantity", F.col("previous_stock").cast("bigint").alias("previous_stock"),
-        F.col("new_stock").cast("bigint").alias("new_stock"), "reference_type", "reference_id", "notes", "created_by", "created_at", "final_stock")
+        "sale_item_id", "seq", "sale_id", "product_id", "transaction_type", "quantity", "previous_stock",
+        "new_stock", "reference_type", "reference_id", "notes", "created_by", "created_at", "final_stock")
 
 
 def stock_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Final balance, rejections and reorder alert of every product that moved."""
-    return S.stock_monitor_summary(read_table(spark, root, "products"), read_table(spark, root, "stock_requests"), read_table(spark, root, "reorder_alerts"))
-
-
-def _checkout(spark: SparkSession, root: str) -> C.CheckoutBatch:
-    return C.checkout(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"), read_table(spark, root, "sale_headers"))
+    b = S.apply_stock_moves(read_table(spark, root, "products"), read_table(spark, root, "stock_requests"), read_table(spark, root, "reorder_alerts"))
+    _, _, _, b.alerts = _written(spark, "stock_monitor", {
+        "stock_ledger": b.ledger, "rejects": b.rejects, "products": b.products, "reorder_alerts": b.alerts})
+    return S.monitored_products(b)
 
 
 def checkout_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Sale lines of accepted carts with their ledger rows and the product's final stock."""
-    b = _checkout(spark, root)
+    b = C.checkout(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"), read_table(spark, root, "sale_headers"))
     items, ledger, products = _written(spark, "checkout", {"sale_items": b.items, "stock_ledger": b.ledger, "products": b.products})
     lines = C.cart_lines(C.parse_carts(read_table(spark, root, "cart_requests"))).select(
         "seq", F.col("line").cast("int").alias("line"), stable_id("line", F.col("seq"), F.col("line")).alias("item"),
@@ -69,12 +69,21 @@ def checkout_ledger(spark: SparkSession, root: str) -> DataFrame:
     sold = lines.join(items.select(F.col("id").alias("item"), "unit_price", "total_price"), "item")
     return ledger.join(sold, "id").join(_final_stock(products, "int"), "product_id").select(
         "seq", "line", F.substring("notes", len("Sale: ") + 1, 100).alias("invoice_number"), "product_id", "quantity", "unit_price",
-        "total_price", "transaction_type", "previous_stock", "new_stock", "reference_type", "notes", "created_by", "created_at", "final_stock")
+        "total_price", "transaction_type", F.col("previous_stock").cast("int").alias("previous_stock"),
+        F.col("new_stock").cast("int").alias("new_stock"), "reference_type", "notes", "created_by", "created_at", "final_stock")
 
 
 def checkout_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected cart as received, with all fields that fail a rule."""
-    return _written(spark, "quarantine", {"rejects": _checkout(spark, root).rejects})[0]
+    judged, _ = C.decide_carts(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"))
+    return _written(spark, "quarantine", {"rejects": C.rejected_carts(judged)})[0]
+
+
+def apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
+    """What all pending requests together did to the stock of each product."""
+    names = ("cart_requests", "stock_requests", "admin_requests", "products", "sale_headers", "sale_items", "reorder_alerts")
+    update = R.apply_all_requests(*(read_table(spark, root, name) for name in names))
+    return _written(spark, "update", {**update.tables, "summary": update.summary})[-1]
 
 
 def create_products_rows(spark: SparkSession, root: str) -> DataFrame:
