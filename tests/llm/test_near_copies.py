@@ -42,11 +42,11 @@ def varied(seed: int, count: int = 60) -> list[str]:
     return [*texts, *(passage + " " + " ".join(t.split()[: 3 * i]) for i, t in enumerate(texts[:20])), texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("blocks", [(512, 1_000_000, 32), (3, 500, 2)])
+@pytest.mark.parametrize("blocks", [(512, 1_000_000, 20_000), (3, 500, 2)])
 def test_equals_all_pairs(spark, monkeypatch, blocks):
     monkeypatch.setattr(nc, "BLOCK_TEXTS", blocks[0])
     monkeypatch.setattr(nc, "BLOCK_NGRAMS", blocks[1])
-    monkeypatch.setattr(nc, "PAIRED_TEXTS", blocks[2])
+    monkeypatch.setattr(nc, "PACKED_TEXTS", blocks[2])
     docs = documents(spark, [*ODD_TEXTS, *varied(4)])
     assert sorted(str((r.id, r.class_id, r.n_links)) for r in nc.near_copies(docs).collect()) == all_pairs(docs.collect())
 
@@ -68,3 +68,17 @@ def test_one_of_each_class_stays(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nc.near_copies(empty).count() == nc.keep_one_of_near_copies(empty).count() == 0
+
+
+def test_large_class_with_odd_texts(spark, monkeypatch):
+    """Most texts of the class differ from each other in a word or two; some are at its edge."""
+    monkeypatch.setattr(nc, "BLOCK_TEXTS", 16)
+    r, base = random.Random(3), [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for _ in range(r.choice([1, 1, 1, 2, 3, 5, 6])):
+            words[r.randrange(200)] = f"x{r.randrange(40)}"
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    assert sorted(str((r.id, r.class_id, r.n_links)) for r in nc.near_copies(docs).collect()) == all_pairs(docs.collect())

@@ -6,7 +6,9 @@ groups that this leaves apart, so that a large group of copies costs links to
 one text instead of all pairs. Candidates are compared a few MinHash values at
 a time and dropped as soon as it is improbable that they reach the threshold.
 What remains connected is verified exactly, n-gram by n-gram, in blocks of
-bounded size.
+bounded size. In a class of many blocks, texts that hardly differ from its most
+linked one are near copies of each other by the triangle inequality, so that
+only the others are compared with all.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ BANDS, BAND_SIZE = 30, 5
 STEP, TOLERANCE = 15, 1e-6
 #: Texts and n-grams in a block that is compared at once.
 BLOCK_TEXTS, BLOCK_NGRAMS = 512, 1_000_000
-#: Buckets of up to so many texts are compared as rows of pairs, larger ones in blocks without such rows.
-PAIRED_TEXTS = 32
+#: Signatures that one call compares, bucket by bucket.
+PACKED_TEXTS = 20_000
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (2, BANDS * BAND_SIZE), dtype=np.uint32)
 
@@ -127,53 +129,74 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _between_sides(table: pa.Table) -> np.ndarray:
-    """Pairs that the block ``table`` stands for: all within one block of texts,
-    or only those between two."""
-    side, other = table["block"].to_numpy(), table["other"].to_numpy()
-    if (side == other).all():
-        return ~np.eye(table.num_rows, dtype=bool)
-    return side[:, None] != side[None, :]
-
-
-def _labels(linked: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The smallest row that each row is connected to."""
+def _labels(one: np.ndarray, two: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The smallest of ``rows`` that each is connected to by the links ``one`` - ``two``."""
     label = rows.copy()
     while True:
-        least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(1))
+        least = label.copy()
+        np.minimum.at(least, one, label[two])
+        np.minimum.at(least, two, label[one])
         if (least == label).all():
             return label
         label = least
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: str) -> DataFrame:
-    """``rows`` of each group dealt over ``blocks`` blocks, repeated for every
-    pair of blocks ``(low, high)``."""
-    return (
-        rows.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy(group, "low", "high")
-    )
-
-
-def _likely_in_blocks(entries: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Edges that connect the texts of each bucket that pruning leaves linked."""
+def _meetings(rows: DataFrame) -> DataFrame:
+    """``rows`` repeated so that each ``open`` one meets all others of its group
+    in one block. Open rows are dealt over ``open_blocks`` blocks and all rows
+    over ``blocks``; every pair of these is a block ``(low, high)``, in which a row
+    stands for the open ones (``outer``), for all (``inner``) or for both."""
+    deal = lambda blocks: F.pmod(F.xxhash64("row"), F.col(blocks).cast("long"))
+    upto = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks).cast("long") - 1)
+    place = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
+    outer = F.when(F.col("open"), F.transform(upto("blocks"), lambda b: place(deal("open_blocks"), b)))
+    inner = F.transform(upto("open_blocks"), lambda b: place(b, deal("blocks")))
+    met = rows.withColumn("at", F.explode(F.when(F.col("open"), F.array_union(outer, inner)).otherwise(inner)))
+    return met.withColumns({
+        "outer": F.col("open") & (F.col("at.low") == deal("open_blocks")), "inner": F.col("at.high") == deal("blocks"),
+        "low": F.col("at.low"), "high": F.col("at.high")}).drop("at", "blocks", "open_blocks")
+
+
+def _likely_across(split: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Edges between texts of ``split(bucket, row, part, largest, n, n_open)`` that
+    share a bucket but no part, and that pruning leaves linked."""
     bounds = least_matches()
 
     def compared(table: pa.Table) -> pa.Table:
-        signed, rows = _signature_array(table["signature"]), table["row"].to_numpy()
-        one, two = np.nonzero(np.triu(_between_sides(table)))
-        linked = np.zeros((len(rows), len(rows)), bool)
-        for lo in range(0, len(one), 1 << 18):
-            i, j = one[lo: lo + (1 << 18)], two[lo: lo + (1 << 18)]
-            alive = _surviving(signed, signed, i, j, bounds)
-            linked[i[alive], j[alive]] = linked[j[alive], i[alive]] = True
-        label = _labels(linked, rows)
+        signed, (rows, place) = _signature_array(table["signature"]), np.unique(table["row"].to_numpy(), return_inverse=True)
+        part, outer, inner = (table[c].to_numpy() for c in ("part", "outer", "inner"))
+        unit = table["unit"].to_numpy()
+        order = np.argsort(unit, kind="stable")
+        edges = np.flatnonzero(np.diff(unit[order], prepend=unit[order[0]] - 1, append=unit[order[-1]] + 1))
+        found: list[np.ndarray] = []
+        waiting: list[np.ndarray] = []
+
+        def prune() -> None:
+            if waiting:
+                one, two = np.concatenate(waiting, axis=1)
+                alive = _surviving(signed, signed, one, two, bounds)
+                found.append(place[np.stack([one[alive], two[alive]])])
+                waiting.clear()
+
+        for lo, hi in zip(edges, edges[1:], strict=False):
+            here = order[lo:hi]
+            left, right = here[outer[here]], here[inner[here]]
+            pairs = np.stack([np.repeat(left, len(right)), np.tile(right, len(left))])
+            waiting.append(pairs[:, part[pairs[0]] != part[pairs[1]]])
+            if sum(p.shape[1] for p in waiting) > 1 << 18:
+                prune()
+        prune()
+        one, two = np.concatenate(found, axis=1)
+        label = _labels(one, two, rows)
         return pa.table({"a": label[label != rows], "b": rows[label != rows]})
 
-    sized = entries.withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS)).join(signatures.select("row", "signature"), "row")
-    return _in_blocks(sized.select("bucket", "row", "signature", "blocks"), "bucket", "blocks").applyInArrow(compared, "a bigint, b bigint")
+    packs = 1 + split.count() // PACKED_TEXTS
+    sized = split.select(
+        "bucket", "row", "part", (F.col("part") != F.col("largest")).alias("open"),
+        F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"), F.ceil(F.col("n_open") / BLOCK_TEXTS).alias("open_blocks"))
+    met = _meetings(sized).withColumn("unit", F.xxhash64("bucket", "low", "high")).select("unit", "row", "part", "outer", "inner")
+    return met.join(signatures.select("row", "signature"), "row").groupBy(F.pmod("unit", F.lit(packs)).alias("pack")).applyInArrow(
+        compared, "a bigint, b bigint")
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -187,24 +210,39 @@ def _candidates(texts: DataFrame) -> DataFrame:
     # Texts that share a bucket but no group yet: those outside the bucket's largest group meet all others in it.
     grouped = shared.join(groups, shared["row"] == groups["node"], "left").select("bucket", "row", F.coalesce("component", "row").alias("part"))
     parts = grouped.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-        F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n")).where("parts > 1")
-    split = written(grouped.join(parts.select("bucket", "largest", "n"), "bucket"), "split")
-    paired, wide = split.where(F.col("n") <= PAIRED_TEXTS), split.where(F.col("n") > PAIRED_TEXTS)
-    few = paired.where("part <> largest").select("bucket", F.col("row").alias("one"), F.col("part").alias("part_of_one"))
-    across = few.join(paired, "bucket").where("part <> part_of_one and (part = largest or one < row)").select(
-        F.least("one", "row").alias("a"), F.greatest("one", "row").alias("b")).distinct()
-    return likely.union(_likely(across, texts)).union(_likely_in_blocks(wide, texts))
+        F.max_by("part", F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("n_open")).where("parts > 1")
+    split = written(grouped.join(parts.select("bucket", "largest", "n", "n_open"), "bucket"), "split")
+    return likely.union(_likely_across(split, texts))
 
 
-def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
-    """Exact links among the texts of a block, or between those of two."""
+def _gram_sets(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of each text of ``table`` and the row of each, sorted by n-gram."""
     column = table["text"].combine_chunks()
     data, edges = buffers(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
     grams, rows = ngrams(read_words(data, edges), size)
     order = np.lexsort((rows, grams))
     grams, rows = grams[order], rows[order]
     new = np.append(True, (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1]))
-    grams, rows, n = grams[new], rows[new], table.num_rows
+    return grams[new], rows[new]
+
+
+def _marked(table: pa.Table, threshold: float, size: int) -> pa.Table:
+    """Rows of a block with ``open``, false for texts so close to the pivot that
+    any two of them are near copies."""
+    grams, rows = _gram_sets(table, size)
+    counts = np.bincount(rows, minlength=table.num_rows)
+    pivot = int(np.flatnonzero(table["pivot"].to_numpy())[0])
+    common = np.bincount(rows[np.isin(grams, grams[rows == pivot])], minlength=table.num_rows)
+    apart = counts + counts[pivot] - 2 * common
+    close = (1 + threshold) * apart <= (1 - threshold) * counts + 1e-9
+    return table.select(["component", "row", "copies", "text", "blocks"]).append_column("open", pa.array(~close)).filter(table["home"])
+
+
+def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
+    """Exact links between the outer and the inner texts of a block."""
+    grams, rows = _gram_sets(table, size)
+    n = table.num_rows
     counts = np.bincount(rows, minlength=n)
     begins = np.append(True, grams[1:] != grams[:-1])
     shared = np.bincount(np.cumsum(begins) - 1)[np.cumsum(begins) - 1] > 1
@@ -216,27 +254,52 @@ def _linked(table: pa.Table, threshold: float, size: int) -> pa.Table:
         held[rows[i:j], column_of[i:j] - lo] = 1
         common += held @ held.T
     linked = common.astype(np.float64) * (1 + threshold) >= threshold * (counts[:, None] + counts[None, :]) - 1e-6
-    linked &= _between_sides(table)
+    is_open, outer, inner = (table[c].to_numpy() for c in ("open", "outer", "inner"))
+    linked &= outer[:, None] & inner[None, :] & ~np.eye(n, dtype=bool)
     rows, copies = table["row"].to_numpy(), table["copies"].to_numpy()
-    label = _labels(linked, rows)
-    some = linked.any(1)
-    return pa.table({"row": rows[some], "links": (linked @ copies)[some], "label": label[some]})
+    # Open texts count their links as outer ones; the others only have links to open texts here.
+    links = linked @ copies + np.where(is_open, 0, copies @ linked)
+    label = _labels(*np.nonzero(linked), rows)
+    some = linked.any(1) | linked.any(0)
+    return pa.table({"row": rows[some], "links": links[some], "label": label[some]})
 
 
 def _verified(texts: DataFrame, rows: DataFrame, threshold: float, size: int, bits: int) -> DataFrame:
     """``row, links, label`` of texts with exact links. ``rows`` are all texts
     with their keys; only those of candidates are moved."""
-    groups = written(connected_components(written(_candidates(texts), "candidates")), "groups")
+    candidates = written(_candidates(texts), "candidates")
+    groups = written(connected_components(candidates), "groups")
     members = groups.join(texts.select("row", "text_key", "copies", "n_grams"), F.col("node") == F.col("row"))
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).alias("blocks"))
+    ends = candidates.select(F.col("a").alias("row")).union(candidates.select("b")).groupBy("row").agg(F.count(F.lit(1)).alias("degree"))
+    sizes = members.join(ends, "row").groupBy("component").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).alias("blocks"),
+        F.max_by("row", F.struct("degree", -F.col("row"))).alias("center"))
     members = written(members.join(sizes, "component").select(
-        "row", "text_key", F.xxhash64("text_key").alias("key"), "copies", "component", "blocks"), "members")
-    found = with_membership(rows, "key", build_filter(members, "key", bits), "wanted", bits).where("wanted").groupBy("text_key").agg(
-        F.first("text").alias("text"))
-    placed = members.join(found, "text_key").select("component", "row", "copies", "text", "blocks")
-    return _in_blocks(placed, "component", "blocks").applyInArrow(
+        "row", "text_key", F.xxhash64("text_key").alias("key"), "copies", "component", "blocks", (F.col("row") == F.col("center")).alias("pivot")), "members")
+
+    def placed(wanted: DataFrame) -> DataFrame:
+        found = with_membership(rows, "key", build_filter(wanted, "key", bits), "wanted", bits).where("wanted").groupBy("text_key").agg(
+            F.first("text").alias("text"))
+        return wanted.join(found, "text_key").select("component", "row", "copies", "text", "blocks", "pivot")
+
+    link = lambda met: met.groupBy("component", "low", "high").applyInArrow(
         lambda table: _linked(table, threshold, size), "row bigint, links bigint, label bigint")
+    met = _meetings(placed(members.where("blocks = 1")).drop("pivot").withColumns({"open": F.lit(True), "open_blocks": F.lit(1)}))
+    wide = members.where("blocks > 1")
+    if wide.isEmpty():
+        return link(met)
+    home = F.pmod(F.xxhash64("row"), F.col("blocks").cast("long"))
+    everywhere = F.when(F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).otherwise(F.array(home))
+    dealt = placed(wide).withColumn("block", F.explode(everywhere)).withColumn("home", F.col("block") == home)
+    marked = written(dealt.groupBy("component", "block").applyInArrow(
+        lambda table: _marked(table, threshold, size), "component bigint, row bigint, copies bigint, text string, blocks bigint, open boolean"), "marked")
+    close = marked.groupBy("component").agg(
+        F.count_if("open").alias("n_open"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(~F.col("open"), F.col("copies"))).alias("close_copies"), F.min(F.when(~F.col("open"), F.col("row"))).alias("close_row"))
+    known = marked.join(close, "component")
+    among = known.where("not open").select("row", (F.col("close_copies") - F.col("copies")).alias("links"), F.col("close_row").alias("label"))
+    rest = known.where("n_open > 0").withColumn("open_blocks", F.ceil(F.col("blocks") * F.col("n_open") / F.col("n")))
+    return link(met.unionByName(_meetings(rest.select("component", "row", "copies", "text", "blocks", "open", "open_blocks")))).union(among)
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD,
