@@ -133,7 +133,7 @@ def test_user_status_parity(spark):
     assert {r.seq: r.reason for r in b.rejects.collect()} == {6: "self", 7: "not_found"}
     actions = {r.entity_id: r.action for r in b.audit.collect() if r.entity_id != "3"}
     audit = sorted((r.entity_id, r.action) for r in b.audit.collect())
-    assert audit == [("1", "DISABLE_USER"), ("1", "ENABLE_USER"), ("2", "DELETE_USER"), ("2", "ENABLE_USER"), ("3", "DISABLE_USER")]
+    assert audit == [("1", "DISABLE_USER"), ("1", "ENABLE_USER"), ("2", "DELETE_USER"), ("2", "ENABLE_USER"), ("3", "DISABLE_USER"), ("77", "DELETE_USER")]
     assert actions
 
 
@@ -168,3 +168,34 @@ def test_lockout_state_and_audit(spark):
     state = {r.id: (r.failed_attempts, r.locked_until) for r in E.lockout_state(replay, staff).collect()}
     assert state == {1: (5, T0 + timedelta(minutes=18)), 2: (0, None)}
     assert sorted(r.action for r in E.login_audit_records(replay).collect()) == ["LOGIN_FAILED"] * 3
+
+
+def test_largest_quantities_are_applied(spark):
+    """Made-up moves whose sums exceed an int, on a product with two alerts."""
+    largest = 2**31 - 1
+    products = frame(spark, "products", [dict(id=7, sku="A", name="a", unit_price=1, current_stock=5, minimum_stock=largest, is_active=True)])
+    move = lambda seq, kind, units: dict(seq=seq, ts=T0, received_at=T0, actor_id=1, ip="10.0.0.1", product_id=7, transaction_type=kind, quantity=units)
+    moves = frame(spark, "stock_requests", [move(1, "inward", largest), move(2, "inward", largest), move(3, "outward", largest), move(4, "outward", largest), move(5, "outward", 6)])
+    alert = lambda i, stock: dict(id=i, product_id=7, current_stock=stock, minimum_stock=1, status="acknowledged")
+    batch = S.apply_stock_moves(products, moves, frame(spark, "reorder_alerts", [alert(1, 8), alert(2, 9)]))
+    got = {r.seq: (r.reason, r.previous_stock, r.new_stock) for r in batch.result.collect()}
+    assert got == {1: (None, 5, None), 2: (None, None, None), 3: (None, None, None), 4: (None, None, 5), 5: ("insufficient_stock", None, None)}
+    assert [r.new_stock for r in batch.ledger.orderBy("id").collect()].count(2 * largest + 5) == 1
+    assert batch.products.first().current_stock == 5
+    assert [tuple(r) for r in S.monitored_products(batch).collect()] == [(7, 5, 4, 1, "pending", 5)]
+
+
+def test_products_with_numbers_too_large_are_rejected(spark):
+    products = frame(spark, "products", [dict(id=7, sku="A", name="a", unit_price=1, current_stock=2, is_active=True)])
+    body = {"name": "b", "sku": "B", "unit_price": 1}
+    requests = [{"current_stock": 3_000_000_000}, {"minimum_stock": 2**40}, {"unit_price": 1e9}, {"cost_price": 123456789.5}, {"current_stock": 2**31 - 1}]
+    made = K.create_products(products, frame(spark, "admin_requests", [admin(i, "create_product", None, body | odd) for i, odd in enumerate(requests)]))
+    assert {r.seq: (r.reason, r.current_stock) for r in made.result.collect()} == {**{i: ("invalid", None) for i in range(4)}, 4: (None, 2**31 - 1)}
+
+
+def test_missing_line_total_is_rounded_once(spark):
+    products = frame(spark, "products", [dict(id=7, sku="A", name="a", unit_price=1, current_stock=9, is_active=True)])
+    body = {"paymentMethod": "cash", "subtotal": 1, "tax": 0, "totalAmount": 1, "items": [{"productId": 7, "quantity": 3, "unitPrice": 1.005}]}
+    carts = frame(spark, "cart_requests", [dict(seq=1, ts=T0, received_at=T0, actor_id=1, ip="10.0.0.1", body=json.dumps(body))])
+    line = C.checkout(products, carts, frame(spark, "sale_headers", [])).items.first()
+    assert (str(line.unit_price), str(line.total_price)) == ("1.01", "3.02")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from decimal import Decimal
 
@@ -12,7 +13,8 @@ import serial
 from rows import frame
 from tillpoint.operators.quality import clean_customer_fields
 from tillpoint.sources.requests import cart_ingest
-from tillpoint.sources.tables import conform_table, read_table
+from tillpoint.sources.schemas import SCHEMAS
+from tillpoint.sources.tables import conform_table, read_table, schema_version
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
@@ -36,12 +38,23 @@ def test_cart_ingest_matches_python_parse(spark, sf, odd, which):
 
 def test_conform_older_catalogue(spark):
     old = spark.createDataFrame([("7", "SKU-7", "Lamp", "12.50", "oops", 3, "legacy")],
-                                "id string, sku string, name string, price string, cost string, stock int, barcode string")
+                                "id string, SKU string, name string, unit_price string, cost_price string, current_stock int, barcode string")
     c = conform_table(old, "products")
     row = c.first()
     assert c.columns[:3] == ["id", "sku", "name"] and "barcode" not in c.columns
-    assert (row.id, row.unit_price, row.cost_price, row.current_stock, row.minimum_stock, row.is_active) == (
-        7, Decimal("12.50"), None, 3, 10, True)
+    assert (row.id, row.unit_price, row.cost_price, row.current_stock, row.minimum_stock, row.is_active, row.failed) == (
+        7, Decimal("12.50"), None, 3, 10, True, ["cost_price"])
+    assert json.loads(row.stored)["cost_price"] == "oops"
+
+
+def test_versions_are_told_by_their_columns():
+    columns = SCHEMAS["products"].fieldNames()
+    without = lambda *names: [c for c in columns if c not in names]
+    assert schema_version("products", columns) == "present"
+    assert schema_version("products", without("maximum_stock")) == "rebuilt"
+    assert schema_version("products", without("maximum_stock", "created_by")) == "initial"
+    assert schema_version("products", without("sku")) == schema_version("products", [*columns, "barcode"]) == "unknown"
+    assert schema_version("staff", [*SCHEMAS["staff"].fieldNames(), "password_hash"]) == "present"
 
 
 def test_cleaning_is_idempotent(spark):

@@ -10,9 +10,9 @@ from __future__ import annotations
 import inspect
 import sys
 
-from tillpoint.plans import access, changes, exports, listing, quality, reports
+from tillpoint.plans import access, changes, exports, ledgers, listing, quality, reports, streams
 
-MODULES = (reports, listing, quality, access, changes, exports)
+MODULES = (reports, listing, quality, access, changes, ledgers, exports, streams)
 
 
 def jobs() -> dict:

@@ -1,11 +1,9 @@
 """Global ranks and running totals without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one task.
-Instead the rows are cut into ordered buckets on the leading sort key (cut
-points from ``approxQuantile``, fixed as literals), ranked or summed inside
-each bucket in parallel, and shifted by an offset computed from the bucket
-totals, a table with one row per bucket. The cuts affect balance, not
-results, because a bucket is a monotone function of the leading key.
+Instead the rows are cut into ordered ranges, ranked or summed inside each one
+in parallel, and shifted by the totals of earlier ranges, a table with one row
+per range. Where the ranges are cut affects balance, not results.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.storage import stored
+
 BUCKET = "_order_bucket"
 MAX_BUCKETS = 4096
 
@@ -59,14 +59,6 @@ def with_order_buckets(df: DataFrame, key: str, descending: bool, kind: str = "n
     return out.drop("_order_key", "_order_raw")
 
 
-def _offsets(bucketed: DataFrame, value: Column | None) -> DataFrame:
-    agg = F.count(F.lit(1)) if value is None else F.sum(value)
-    totals = bucketed.groupBy(BUCKET).agg(agg.alias("_total"))
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0) if value is None else F.lit(0).cast(totals.schema["_total"].dataType)
-    return totals.select(BUCKET, F.coalesce(F.sum("_total").over(before), zero).alias("_offset"))
-
-
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so the several
     passes of a bucketed ranking (cut points, bucket totals, the ranking
@@ -77,25 +69,19 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_position(df: DataFrame, key: str, descending: bool, order: list[Column], kind: str = "number",
-                    name: str = "position", nulls_first: bool = False) -> DataFrame:
-    """Add a 1-based rank ``name`` over ``order`` (whose first term sorts on ``key``)."""
-    df = materialized(df)
-    b = with_order_buckets(df, key, descending, kind, nulls_first=nulls_first)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))
-    offs = _offsets(b, None)
-    return (
-        local.join(F.broadcast(offs), BUCKET, "left")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop(BUCKET, "_local", "_offset")
-    )
-
-
-def paged(df: DataFrame, key: str, descending: bool, order: list[Column], page_size: int,
-          kind: str = "timestamp", nulls_first: bool = False) -> DataFrame:
-    """Add ``position`` and ``page`` = ceil(position / page_size)."""
-    ranked = global_position(df, key, descending, order, kind, nulls_first=nulls_first)
-    return ranked.withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("bigint"))
+def with_position(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``position``, the 1-based rank by ``order``.
+
+    Rows are cut into ranges of the whole order, ranked in parallel, and moved
+    up by the sizes of earlier ranges. With a unique last term, rows that are
+    equal in the others still spread over many tasks."""
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ranges.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    task, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range, at most as many as there are tasks.
+    before = sizes.select("_task", (F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")).alias("_before"))
+    return placed.join(F.broadcast(before), task == F.col("_task")).withColumn("position", F.col("_before") + row + 1).drop("_place", "_task", "_before")
 
 
 def keyed_running_sum(df: DataFrame, key: str, order: str | list[str], value: str | list[str],

@@ -3,25 +3,22 @@ and deactivate products, acknowledge reorder alerts.
 
 Each job takes the current tables and a request table and returns the
 decision per request plus the new rows, updated snapshots, audit rows and
-rejects. Requests are decided in ``seq`` order; rules that couple requests
-(first claim of a SKU wins) are settled set-wise where one key is involved,
-and by a serial replay within groups of requests sharing a SKU or product
-where claims can chain.
+rejects. Requests are decided in ``seq`` order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import is_true, stable_id, trim_space
-from tillpoint.functions.graph import group_fold
 from tillpoint.functions.ordering import materialized
+from tillpoint.operators.claims import refused_claims
 from tillpoint.operators.validation import distinct_requests, new_product_errors
 from tillpoint.sources.schemas import AUDIT_TRAIL, PRODUCTS, REORDER_ALERTS, STOCK_LEDGER
 
@@ -69,13 +66,24 @@ def _row_json(df: DataFrame, cols: list[str], prefix: str = "") -> Column:
     return F.to_json(F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
+def _too_large(v: Column) -> Column:
+    """A number of the body exceeds what its column can store."""
+    def exceeds(value: Column, kind: str) -> Column:
+        return value.isNotNull() & value.try_cast(kind).isNull()
+
+    prices = [exceeds(J.numeric_value(J.field(v, f)), "decimal(10,2)") for f in ("unit_price", "cost_price")]
+    counts = [exceeds(J.whole_value(J.field(v, f)), "int") for f in ("current_stock", "minimum_stock", "maximum_stock")]
+    return reduce(Column.__or__, prices + counts)
+
+
 # ---------------------------------------------------------------------------
 # Create
 # ---------------------------------------------------------------------------
 
 
 def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
-    """Reasons, first that applies: malformed, invalid, duplicate_sku (a SKU
+    """Reasons, first that applies: malformed, invalid (numbers too large to
+    store included), duplicate_sku (a SKU
     stored on any product, or claimed by an earlier accepted request).
     Defaults: stock 0, minimum 10; a zero cost is stored as NULL. A maximum
     stock is set by later edits only."""
@@ -87,7 +95,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
     r = r.join(stored, F.col("_sku") == F.col("_stored"), "left")
     reason0 = (
         F.when(~F.col("_obj"), "malformed")
-        .when(F.size(new_product_errors(v)) > 0, "invalid")
+        .when((F.size(new_product_errors(v)) > 0) | _too_large(v), "invalid")
         .when(F.col("_stored").isNotNull(), "duplicate_sku")
     )
     r = r.withColumn("_reason0", reason0)
@@ -135,7 +143,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.lit("inward").alias("transaction_type"), F.col("current_stock").alias("quantity"),
         F.lit(0).alias("previous_stock"), F.col("current_stock").alias("new_stock"),
         F.lit("initial_stock").alias("reference_type"), F.lit(None).cast("string").alias("reference_id"),
-        F.lit("Initial stock on product creation").alias("notes"), F.col("actor_id").alias("created_by"),
+        F.lit("Opening stock of a new product").alias("notes"), F.col("actor_id").alias("created_by"),
         F.col("ts").alias("created_at"),
     ).select(*STOCK_LEDGER.fieldNames())
     audit = audit_records(new_rows, "CREATE_PRODUCT", "product", F.col("id"), None, _row_json(new_rows, PRODUCTS.fieldNames()))
@@ -184,39 +192,6 @@ def _patch_invalid(v: Column) -> Column:
     )
 
 
-def _sku_step():
-    """Serial SKU claims within a group: product rows (kind 'p') seed the
-    holders; patches (kind 'r') in seq order claim a SKU unless another
-    product holds it at that point."""
-    state = {"group": None, "holder": {}, "sku_of": {}}
-
-    def step(b: pd.DataFrame) -> pd.DataFrame:
-        seqs, acc = [], []
-        for g, kind, seq, pid, sku in zip(b["_group"].to_numpy(), b["_kind"].to_numpy(), b["seq"].to_numpy(),
-                                          b["_pid"].to_numpy(), b["_sku"].to_numpy()):
-            if g != state["group"]:
-                state.update(group=g, holder={}, sku_of={})
-            holder, sku_of = state["holder"], state["sku_of"]
-            if kind == "p":
-                if sku is not None:
-                    holder.setdefault(sku, set()).add(pid)
-                sku_of[pid] = sku
-                continue
-            others = holder.get(sku, set()) - {pid}
-            ok = not others
-            if ok:
-                old = sku_of.get(pid)
-                if old is not None and old in holder:
-                    holder[old].discard(pid)
-                holder.setdefault(sku, set()).add(pid)
-                sku_of[pid] = sku
-            seqs.append(seq)
-            acc.append(ok)
-        return pd.DataFrame({"seq": pd.array(seqs, dtype="int64"), "_sku_ok": pd.array(acc, dtype="bool")})
-
-    return step
-
-
 def _edited_rows(products: DataFrame, accepted: DataFrame) -> DataFrame:
     """Accepted edits with the product's row before and after each, as JSON:
     every field has the value of the latest edit that supplied it."""
@@ -258,30 +233,14 @@ def patch_products(products: DataFrame, requests: DataFrame) -> ChangeBatch:
         F.when(~F.col("_obj"), "malformed")
         .when(F.col("_pid0").isNull(), "not_found")
         .when(~supplied, "empty")
-        .when(_patch_invalid(v), "invalid")
+        .when(_patch_invalid(v) | _too_large(v), "invalid")
     )
     r = r.withColumn("_reason0", reason0).withColumn("_sku", J.text_of(J.field(v, "sku")))
     r = materialized(r)
     claims = r.where(F.col("_reason0").isNull() & F.col("_has_sku"))
-    claim_items = claims.select(
-        F.concat(F.lit("r"), F.col("seq").cast("string")).alias("_item"), F.lit("r").alias("_kind"), "seq",
-        F.col("target_id").alias("_pid"), "_sku",
-        F.array(F.concat(F.lit("s:"), F.col("_sku")), F.concat(F.lit("p:"), F.col("target_id").cast("string"))).alias("_keys"),
-    )
-    wanted = claims.select(F.col("_sku").alias("_w")).distinct()
-    targets = claims.select(F.col("target_id").alias("_t")).distinct()
-    involved = products.join(wanted, products.sku == F.col("_w"), "left_semi").unionByName(
-        products.join(targets, products.id == F.col("_t"), "left_semi")
-    ).select("id", "sku").distinct()
-    product_items = involved.select(
-        F.concat(F.lit("p"), F.col("id").cast("string")).alias("_item"), F.lit("p").alias("_kind"),
-        F.lit(-1).cast("bigint").alias("seq"), F.col("id").alias("_pid"), F.col("sku").alias("_sku"),
-        F.array(F.concat(F.lit("s:"), F.col("sku")), F.concat(F.lit("p:"), F.col("id").cast("string"))).alias("_keys"),
-    )
-    items = claim_items.unionByName(product_items).withColumn("_keys", F.array_compact("_keys"))
-    decided = group_fold(items, "_item", "_keys", ["seq"], _sku_step, "seq bigint, _sku_ok boolean")
-    r = r.join(decided, "seq", "left")
-    reason = F.coalesce(F.col("_reason0"), F.when(F.col("_sku_ok") == F.lit(False), F.lit("duplicate_sku")))
+    wanted = claims.select("seq", F.col("target_id").alias("owner"), F.col("_sku").alias("sku"))
+    r = r.join(refused_claims(wanted, products.select(F.col("id").alias("owner"), "sku"), ["sku"]), "seq", "left")
+    reason = F.coalesce(F.col("_reason0"), F.when(F.col("claim").isNotNull(), F.lit("duplicate_sku")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     acc = r.where(F.col("accepted"))
     for f in PATCH_FIELDS:

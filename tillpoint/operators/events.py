@@ -60,8 +60,7 @@ def decide_access(requests: DataFrame, staff: DataFrame, grants: DataFrame) -> D
     no_resource, no_action. Authentication routes are public.
 
     Requests without a user never meet the staff join: they are labelled on
-    their own side, so NULL keys cannot pile up in one join partition. The
-    permission table is fixed and small and is broadcast.
+    their own side, so NULL keys cannot pile up in one join partition.
     """
     g = grant_table(grants)
     roles = grants.select(F.col("role").alias("_role")).distinct().withColumn("_role_known", F.lit(True))
@@ -75,8 +74,8 @@ def decide_access(requests: DataFrame, staff: DataFrame, grants: DataFrame) -> D
                      F.col("locked_until").alias("_locked_until"))
     j = (
         known.join(u, F.col("user_id") == F.col("_uid"), "left")
-        .join(F.broadcast(roles), F.col("_urole") == F.col("_role"), "left")
-        .join(F.broadcast(g), (F.col("_urole") == F.col("_grole")) & (F.col("resource") == F.col("_gresource")), "left")
+        .join(roles, F.col("_urole") == F.col("_role"), "left")
+        .join(g, (F.col("_urole") == F.col("_grole")) & (F.col("resource") == F.col("_gresource")), "left")
     )
     reason = (
         F.when(F.col("_uid").isNull(), "unknown_user")
@@ -305,13 +304,13 @@ def accepted_refund_targets(requests: DataFrame) -> DataFrame:
     r = requests.where(F.col("kind") == "refund_sale").select("target_id", "body")
     v = J.parse(F.col("body"))
     ok = F.col("body").isNull() | (J.is_object(v) & (F.size(refund_errors(v)) == 0))
-    return r.where(ok & F.col("target_id").isNotNull()).select(F.col("target_id").alias("_sale")).distinct()
+    return r.where(ok & F.col("target_id").isNotNull()).select(F.col("target_id").alias("_sale"))
 
 
 def live_sales_totals(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Per date with a completed sale: orders and revenue of completed sales
     that no accepted refund names; a refund counts against the sale's own day."""
-    refunded = accepted_refund_targets(requests).withColumn("_refunded", F.lit(True))
+    refunded = accepted_refund_targets(requests).distinct().withColumn("_refunded", F.lit(True))
     s = sales.where(completed(F.col("payment_status"))).select("id", "created_at", "total_amount")
     j = s.join(refunded, s.id == refunded._sale, "left")
     keep = F.col("_refunded").isNull()

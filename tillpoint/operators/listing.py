@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import contains_ci, is_true
-from tillpoint.functions.ordering import paged
+from tillpoint.functions.ordering import with_position
 
 
 def _newest_pages(df: DataFrame, page_size: int) -> DataFrame:
     """Rank newest first (ties by id) and add ``position`` and ``page``."""
-    newest_first = [F.col("created_at").desc(), F.col("id").asc()]
-    return paged(df, "created_at", True, newest_first, page_size, kind="timestamp")
+    ranked = with_position(df, F.col("created_at").desc(), F.col("id").asc())
+    return ranked.withColumn("page", F.ceil(F.col("position") / page_size).cast("bigint"))
 
 
 def _names(staff: DataFrame, alias: str, key: str = "_uid") -> DataFrame:

@@ -168,13 +168,13 @@ def sale_entries(sold: DataFrame, *order: str) -> DataFrame:
 
 def sale_audit(numbered: DataFrame) -> DataFrame:
     """CREATE_SALE audit rows of accepted carts."""
-    total = J.numeric_value(J.field(F.col("_v"), "totalAmount")).try_cast("decimal(10,2)").alias("total_amount")
+    total = J.numeric_value(J.field(F.col("_v"), "totalAmount")).try_cast("decimal(10,2)").alias("totalAmount")
     none = F.lit(None).cast("string")
     return numbered.select(
         stable_id("audit-sale", F.col("seq")).alias("id"),
         F.col("actor_id").alias("user_id"), F.lit("CREATE_SALE").alias("action"), F.lit("sale").alias("entity_type"),
         stable_id("sale", F.col("seq")).cast("string").alias("entity_id"), none.alias("old_values"),
-        F.to_json(F.struct("invoice_number", total, F.size(J.items(F.col("_v"))).cast("long").alias("items"))).alias("new_values"),
+        F.to_json(F.struct(F.col("invoice_number").alias("invoiceNumber"), total, F.size(J.items(F.col("_v"))).alias("itemCount"))).alias("new_values"),
         F.col("ip").alias("ip_address"), none.alias("user_agent"), F.col("ts").alias("created_at"))
 
 
@@ -257,7 +257,7 @@ def refund_audit(accepted: DataFrame) -> DataFrame:
         stable_id("audit-refund", F.col("seq")).alias("id"), F.col("actor_id").alias("user_id"),
         F.lit("REFUND_SALE").alias("action"), F.lit("sale").alias("entity_type"),
         F.col("target_id").cast("string").alias("entity_id"), none.alias("old_values"),
-        F.to_json(F.struct(_refund_note().alias("reason"))).alias("new_values"),
+        F.to_json(F.struct(trim_space(J.text_of(J.field(F.col("_v"), "reason"))).alias("reason")), {"ignoreNullFields": "false"}).alias("new_values"),
         F.col("ip").alias("ip_address"), none.alias("user_agent"), F.col("ts").alias("created_at"))
 
 

@@ -2,22 +2,19 @@
 toggle accounts) and column protection with AES-GCM.
 
 Uniqueness of e-mail addresses and usernames couples requests: a request
-that loses its claim frees the other value it asked for. Such requests are
-grouped by the values they touch and each group is replayed serially, all
-groups in parallel; most groups hold a single request.
+that loses its claim frees the other value it asked for.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import email_ok, stable_id, trim_space
-from tillpoint.functions.graph import group_fold
 from tillpoint.functions.ordering import materialized
 from tillpoint.operators.catalog import ChangeBatch, audit_records
+from tillpoint.operators.claims import refused_claims
 from tillpoint.operators.validation import distinct_requests, new_user_errors
 from tillpoint.sources.schemas import ROLES, STAFF
 
@@ -29,87 +26,6 @@ def _requests(requests: DataFrame, *kinds: str) -> DataFrame:
     return r.withColumn("_v", J.parse(F.col("body"))).withColumn("_obj", J.is_object(F.col("_v")))
 
 
-def _claim_step():
-    """Serial claims within a group: staff rows (kind 's') seed the held
-    values; requests (kind 'r') in seq order are accepted when none of their
-    values is held by another account, and then take them over."""
-    state = {"group": None, "holder": {}, "values_of": {}, "role": {}}
-
-    def step(b: pd.DataFrame) -> pd.DataFrame:
-        seqs, reasons = [], []
-        for g, kind, seq, uid, email, name, role, demote in zip(
-            b["_group"].to_numpy(), b["_kind"].to_numpy(), b["seq"].to_numpy(), b["_uid"].to_numpy(),
-            b["_email"].to_numpy(), b["_username"].to_numpy(), b["_role"].to_numpy(), b["_self_role"].to_numpy(),
-        ):
-            if g != state["group"]:
-                state.update(group=g, holder={}, values_of={}, role={})
-            holder, values_of, roles = state["holder"], state["values_of"], state["role"]
-            keys = [k for k in (("e", email), ("u", name)) if k[1] is not None]
-            if kind == "s":
-                for k in keys:
-                    holder.setdefault(k, set()).add(uid)
-                values_of[uid] = dict(keys)
-                roles[uid] = role
-                continue
-            if not pd.isna(demote) and demote and roles.get(uid) == "admin" and role is not None and role != "admin":
-                seqs.append(seq)
-                reasons.append("self_demotion")
-                continue
-            if any(holder.get(k, set()) - {uid} for k in keys):
-                seqs.append(seq)
-                reasons.append("duplicate")
-                continue
-            current = values_of.setdefault(uid, {})
-            for k in keys:
-                old = current.get(k[0])
-                if old is not None:
-                    holder.get((k[0], old), set()).discard(uid)
-                holder.setdefault(k, set()).add(uid)
-                current[k[0]] = k[1]
-            if role is not None:
-                roles[uid] = role
-            seqs.append(seq)
-            reasons.append(None)
-        return pd.DataFrame({"seq": pd.array(seqs, dtype="int64"), "_claim": pd.array(reasons, dtype="object")})
-
-    return step
-
-
-_CLAIM_SCHEMA = "seq bigint, _claim string"
-
-
-def _claim_items(reqs: DataFrame, staff: DataFrame | None) -> DataFrame:
-    """Items for the claim replay: requests with their new values and, when
-    ``staff`` is given, the staff rows holding any value a request touches."""
-    r_items = reqs.select(
-        F.concat(F.lit("r"), F.col("seq").cast("string")).alias("_item"), F.lit("r").alias("_kind"), "seq",
-        F.col("_uid"), F.col("_email"), F.col("_username"), F.col("_role"), F.col("_self_role"),
-    )
-    items = r_items
-    if staff is not None:
-        s = staff.select(F.col("id").alias("_uid"), F.lower(F.col("email")).alias("_email"),
-                         F.col("username").alias("_username"), F.col("role").alias("_role"))
-        touched = reqs.select(F.explode(F.array(
-            F.concat(F.lit("e:"), F.col("_email")), F.concat(F.lit("u:"), F.col("_username")),
-            F.concat(F.lit("i:"), F.col("_uid").cast("string")),
-        )).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        keyed = s.select("*", F.explode(F.array(
-            F.concat(F.lit("e:"), F.col("_email")), F.concat(F.lit("u:"), F.col("_username")),
-            F.concat(F.lit("i:"), F.col("_uid").cast("string")),
-        )).alias("_k"))
-        involved = keyed.join(touched, "_k", "left_semi").drop("_k").distinct()
-        items = items.unionByName(involved.select(
-            F.concat(F.lit("s"), F.col("_uid").cast("string")).alias("_item"), F.lit("s").alias("_kind"),
-            F.lit(-1).cast("bigint").alias("seq"), "_uid", "_email", "_username", "_role",
-            F.lit(None).cast("boolean").alias("_self_role"),
-        ))
-    keys = F.array_compact(F.array(
-        F.concat(F.lit("e:"), F.col("_email")), F.concat(F.lit("u:"), F.col("_username")),
-        F.concat(F.lit("i:"), F.col("_uid").cast("string")),
-    ))
-    return items.withColumn("_keys", keys)
-
-
 def register_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
     """Register accounts. E-mail is trimmed and lower-cased, username trimmed.
     Reasons, first that applies: malformed, invalid, duplicate (e-mail or
@@ -129,13 +45,10 @@ def register_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
         .when(F.col("_te").isNotNull() | F.col("_tu").isNotNull(), "duplicate")
     )
     r = materialized(r.withColumn("_reason0", reason0))
-    cand = r.where(F.col("_reason0").isNull()).select(
-        "seq", stable_id("staff", F.col("seq")).alias("_uid"), "_email", "_username",
-        F.lit(None).cast("string").alias("_role"), F.lit(None).cast("boolean").alias("_self_role"),
-    )
-    decided = group_fold(_claim_items(cand, None), "_item", "_keys", ["seq"], _claim_step, _CLAIM_SCHEMA)
-    r = r.join(decided, "seq", "left")
-    r = r.withColumn("reason", F.coalesce(F.col("_reason0"), F.col("_claim"))).withColumn("accepted", F.col("reason").isNull())
+    wanted = r.where(F.col("_reason0").isNull()).select(
+        "seq", stable_id("staff", F.col("seq")).alias("owner"), F.col("_email").alias("email"), F.col("_username").alias("username"))
+    r = r.join(refused_claims(wanted, wanted.drop("seq").limit(0), ["email", "username"]), "seq", "left")
+    r = r.withColumn("reason", F.coalesce(F.col("_reason0"), F.col("claim"))).withColumn("accepted", F.col("reason").isNull())
     result = r.select(
         "seq", "accepted", "reason",
         F.when(F.col("accepted"), F.col("_email")).alias("email"),
@@ -191,10 +104,11 @@ def patch_users(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
     r = materialized(r.withColumn("_reason0", reason0).withColumn(
         "_self_role", ~profile & (F.col("actor_id") == F.col("_uid")) & F.col("_role").isNotNull()
     ))
-    cand = r.where(F.col("_reason0").isNull()).select("seq", "_uid", "_email", "_username", "_role", "_self_role")
-    decided = group_fold(_claim_items(cand, staff), "_item", "_keys", ["seq"], _claim_step, _CLAIM_SCHEMA)
-    r = r.join(decided, "seq", "left")
-    r = r.withColumn("reason", F.coalesce(F.col("_reason0"), F.col("_claim"))).withColumn("accepted", F.col("reason").isNull())
+    wanted = r.where(F.col("_reason0").isNull()).select(
+        "seq", F.col("_uid").alias("owner"), *(F.col(f"_{f}").alias(f) for f in USER_FIELDS), F.coalesce("_self_role", F.lit(False)).alias("own_role"))
+    held = staff.select(F.col("id").alias("owner"), F.lower("email").alias("email"), "username", "role")
+    r = r.join(refused_claims(wanted, held, ["email", "username"], guarded=True), "seq", "left")
+    r = r.withColumn("reason", F.coalesce(F.col("_reason0"), F.col("claim"))).withColumn("accepted", F.col("reason").isNull())
     acc = r.where(F.col("accepted"))
     last = acc.groupBy(F.col("_uid").alias("_lu")).agg(
         F.count(F.lit(1)).alias("edits"), F.max("ts").alias("_ts"),
@@ -251,15 +165,15 @@ def set_user_status(staff: DataFrame, requests: DataFrame) -> ChangeBatch:
     ])
     # The flag each accepted request leaves: toggles since the last earlier delete decide it.
     w = Window.partitionBy("target_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    s = acc.withColumn("_del_upto", F.max(F.when(~toggle, F.col("seq"))).over(w))
+    s = r.where("accepted").withColumn("_del_upto", F.max(F.when(~toggle, F.col("seq"))).over(w))
     s = s.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("target_id", "_del_upto").orderBy("seq")
                                                   .rowsBetween(Window.unboundedPreceding, 0)))
     flag = F.when(~toggle, F.lit(False)).when(F.col("_del_upto").isNotNull(), (F.col("_n") - 1) % 2 == 1).otherwise(
         F.when(F.col("_orig").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("_orig") != (F.col("_n") % 2 == 1))
     )
     action = F.when(~toggle, "DELETE_USER").when(flag, "ENABLE_USER").otherwise("DISABLE_USER")
-    audit = audit_records(s, action, "user", F.col("target_id"), None, F.to_json(F.struct(flag.alias("is_active"))),
-                       kind="user-status")
+    left = F.when(toggle, F.to_json(F.struct(flag.alias("is_active")), {"ignoreNullFields": "false"}))
+    audit = audit_records(s, action, "user", F.col("target_id"), None, left, kind="user-status")
     rejects = r.where(~F.col("accepted")).select("seq", "reason")
     return ChangeBatch(result, {"staff": updated}, audit, rejects)
 

@@ -4,8 +4,9 @@ the ledger rows and the new product stock, and returns them as read back."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import stable_id
@@ -13,6 +14,7 @@ from tillpoint.operators import catalog as K
 from tillpoint.operators import events as E
 from tillpoint.operators import requests as R
 from tillpoint.operators import sales as C
+from tillpoint.operators import staff as U
 from tillpoint.operators import stock as S
 from tillpoint.session import output_dir
 from tillpoint.sources.sinks import write_outputs
@@ -99,6 +101,38 @@ def create_products_rows(spark: SparkSession, root: str) -> DataFrame:
     return keys.join(added, "id").join(first, F.col("id") == F.col("ledger_product_id"), "left").select("seq", *added.columns, *first.columns)
 
 
+def audit_rows_of_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows of every bulk change to sales, products and accounts, each
+    run alone, with the values before and after as lists of fields."""
+    carts, changes, products, sales, items, staff = (
+        read_table(spark, root, t) for t in ("cart_requests", "admin_requests", "products", "sale_headers", "sale_items", "staff"))
+    batches = {
+        "sale": (carts, C.checkout(products, carts, sales)), "refund": (changes, C.refund_sales(changes, sales, items, products)),
+        "CREATE_PRODUCT": (changes, K.create_products(products, changes)),
+        "UPDATE_PRODUCT": (changes, K.patch_products(products, changes)), "DELETE_PRODUCT": (changes, K.deactivate_products(products, changes)),
+        "REGISTER": (changes, U.register_users(staff, changes)), "user-patch": (changes, U.patch_users(staff, changes)),
+        "user-status": (changes, U.set_user_status(staff, changes))}
+    written = _written(spark, "audit", {label: batch[1].audit for label, batch in batches.items()})
+    rows = []
+    for (label, batch), audit in zip(batches.items(), written, strict=True):
+        # An audit row's id is made of its request's number.
+        named = batch[0].select("seq", stable_id(f"audit-{label}", F.col("seq")).alias("id")).distinct()
+        rows.append(audit.join(named, "id"))
+    new = F.col("action").isin("CREATE_SALE", "CREATE_PRODUCT", "REGISTER")
+    unstated, money = ("id", "created_at", "updated_at"), ("totalAmount", "unit_price", "cost_price")
+
+    def fields(values: str) -> Column:
+        listed = F.map_entries(F.from_json(values, "map<string, string>"))
+        stated = F.filter(listed, lambda e: (F.col("entity_type") != "product") | ~e["key"].isin(*unstated))
+        # Reading JSON drops the last zeros of money.
+        text = lambda e: F.when(e["key"].isin(*money), e["value"].cast("decimal(10,2)").cast("string")).otherwise(e["value"])
+        return F.array_sort(F.transform(stated, lambda e: F.struct(e["key"].alias("field"), text(e).alias("value")))).alias(values)
+
+    return reduce(DataFrame.unionByName, rows).select(
+        "seq", "action", F.when(F.col("action") != "REGISTER", F.col("user_id")).alias("user_id"), "entity_type",
+        F.when(~new, F.col("entity_id")).alias("entity_id"), fields("old_values"), fields("new_values"), "ip_address", "created_at")
+
+
 def login_lockout_state(spark: SparkSession, root: str) -> DataFrame:
     """The staff table as the logged login attempts leave it."""
     staff = read_table(spark, root, "staff")

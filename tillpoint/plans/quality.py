@@ -3,8 +3,11 @@ results beside them where SQL states them exactly (DuckDB dialect)."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillpoint.operators import history as H
 from tillpoint.operators import quality as Q
 from tillpoint.operators import validation as V
 from tillpoint.sources.tables import read_table
@@ -51,6 +54,26 @@ def clean_customer_fields(spark: SparkSession, root: str) -> DataFrame:
     return Q.clean_customer_fields(_t(spark, root, "sale_headers"))
 
 
+def customer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Who the shop's customers are, found from the contacts of their sales."""
+    return H.customer_directory(_t(spark, root, "sale_headers"))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far past demand forecasts were from what was then sold."""
+    return H.forecast_backtest(_t(spark, root, "products"), _t(spark, root, "sale_headers"), _t(spark, root, "sale_items"), date(2023, 3, 27), date(2024, 10, 28))
+
+
+def price_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines that were not sold at the catalogue's price of the time."""
+    return H.price_overrides(*[_t(spark, root, n) for n in ("sale_items", "sale_headers", "products", "audit_trail")])
+
+
+def stock_statement_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stock statement of each product category."""
+    return H.stock_statement(_t(spark, root, "stock_ledger"), _t(spark, root, "products"), date(2023, 1, 1), date(2024, 11, 1))
+
+
 def cart_validation_errors(spark: SparkSession, root: str) -> DataFrame:
     return V.cart_validation_errors(_t(spark, root, "cart_requests"))
 

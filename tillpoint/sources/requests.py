@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillpoint.functions import json as J
 from tillpoint.operators.validation import distinct_requests
@@ -60,14 +61,15 @@ def cart_ingest(carts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_commands(spark, kind: str, path: str, stream: bool = False) -> DataFrame:
-    """Read a request table (``cart``, ``stock`` or ``admin``) from Parquet or
-    JSON lines with its declared schema, as a batch or as a file stream.
-    Unparsable JSON lines become NULL rows rather than failing the read."""
+    """Read a request table (``cart``, ``stock`` or ``admin``) from Parquet or,
+    if ``path`` ends with json or jsonl, from JSON lines with its declared schema,
+    as a batch or as a file stream. JSON rows have a column ``unparsed``: the
+    text of a line that can't be read, whose other columns are NULL."""
     from tillpoint.sources.schemas import SCHEMAS
 
     schema = SCHEMAS[f"{kind}_requests"]
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(schema)
-    if path.rstrip("/").endswith(".json") or path.rstrip("/").endswith(".jsonl"):
-        return reader.option("mode", "PERMISSIVE").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
-    return reader.parquet(path)
+    if path.rstrip("/").endswith(("json", "jsonl")):
+        return reader.schema(StructType([*schema.fields, StructField("unparsed", StringType())])).option("mode", "PERMISSIVE").option(
+            "columnNameOfCorruptRecord", "unparsed").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    return reader.schema(schema).parquet(path)

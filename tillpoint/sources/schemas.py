@@ -92,7 +92,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "role_grants": ROLE_GRANTS,
 }
 
-# Column defaults of the canonical schema, used when an older table lacks the column.
+# Versions in which tables were written before the present one: the columns that
+# each lacks, with the value that its rows had in effect (None: none).
+VERSIONS: dict[str, dict[str, dict[str, object]]] = {
+    "staff": {"initial": {"updated_at": None}},
+    "products": {"initial": {"created_by": None, "maximum_stock": None}, "rebuilt": {"maximum_stock": None}},
+    "sale_headers": {"initial": {"updated_at": None}},
+    "stock_ledger": {"initial": {"reference_id": None}},
+}
+
+# Columns that were stored once and are left out now: secrets and reset codes of accounts.
+RETIRED = {"staff": {"password_hash", "two_factor_secret", "reset_token", "reset_expires"}}
+
+# Values that a missing entry stands for.
 DEFAULTS: dict[str, dict[str, object]] = {
     "staff": {"two_factor_enabled": False, "failed_attempts": 0, "is_active": True},
     "products": {"current_stock": 0, "minimum_stock": 10, "is_active": True},
@@ -100,12 +112,6 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "reorder_alerts": {"status": "pending"},
 }
 
-# Columns that older schema versions used and the canonical one dropped or renamed.
-RENAMED: dict[str, dict[str, str]] = {
-    "staff": {"full_name": "username", "active": "is_active"},
-    "products": {"price": "unit_price", "cost": "cost_price", "stock": "current_stock"},
-}
-
 ROLES = ("admin", "inventory_manager", "sales_staff")
 PAYMENT_METHODS = ("cash", "card", "bank_transfer")
 MOVE_TYPES = ("inward", "outward")

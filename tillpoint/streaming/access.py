@@ -1,41 +1,31 @@
-"""Access decisions kept current from the access log stream.
+"""Access decisions kept current from the access log.
 
-Each micro-batch is labelled by the batch decision rules against the static
-staff and permission tables, so the job keeps no state and never drops a
-row, however late. Labels are deterministic: a copy of a ``seq`` yields the
-same row again and the latest row per ``seq`` is the answer. Denied requests
-are also written to their own sink.
+Each batch is labelled by the rules of the batch job against the staff and
+permission tables, so the stream keeps no state and takes any late row. A copy
+of a request gets the same label again. Denied requests have a table of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillpoint.operators.events import decide_access
+from tillpoint.operators.events import access_decisions
 from tillpoint.sources.schemas import ACCESS_LOG
-from tillpoint.streaming.sinks import latest_per_key, read_stream, write_batch
+from tillpoint.streaming.sinks import latest, read_batches, read_stream, run_available, write_batch
 
-OUTPUT = "seq bigint, allowed boolean, reason string"
+DECISIONS = "seq bigint, allowed boolean, reason string"
 
 
-def start(spark: SparkSession, source: str, staff: DataFrame, grants: DataFrame, out: str, denied: str,
-          checkpoint: str) -> StreamingQuery:
-    s = read_stream(spark, source, ACCESS_LOG)
-
+def start(spark: SparkSession, source: str, run: str, staff: DataFrame, grants: DataFrame) -> StreamingQuery:
+    """Take in the files now in ``source``; tables and progress are kept below ``run``."""
     def label(batch: DataFrame, batch_id: int) -> None:
-        decided = decide_access(batch, staff, grants).persist()
-        write_batch(decided, out, batch_id)
-        write_batch(decided.where(~F.col("allowed")), denied, batch_id)
-        decided.unpersist()
+        write_batch(access_decisions(batch, staff, grants), f"{run}/decisions", batch_id)
+        made = read_batches(spark, f"{run}/decisions", DECISIONS, batch_id + 1).where(f"batch = {batch_id}")
+        write_batch(made.where("not allowed").drop("batch"), f"{run}/denied", batch_id)
 
-    return (
-        s.writeStream.foreachBatch(label).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    return run_available(read_stream(spark, source, ACCESS_LOG), label, f"{run}/progress")
 
 
-def result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, StructType.fromDDL(OUTPUT), ["seq"])
+def result(spark: SparkSession, run: str) -> DataFrame:
+    return latest(read_batches(spark, f"{run}/decisions", DECISIONS), ["seq"])

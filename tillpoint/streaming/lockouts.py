@@ -1,131 +1,56 @@
-"""Account lockout state kept current from the access log stream.
+"""Account lockouts kept current from the login attempts in the access log.
 
-Attempts are grouped per account with ``applyInPandasWithState``. The state
-holds the account as it stood before the last day of attempts, plus that
-day's attempts. A late attempt is slotted into (ts, seq) order and the day
-is replayed from the stored base, so every attempt's label is re-emitted
-whenever an earlier arrival changes it; attempts older than the lateness
-horizon are folded into the base. The latest emitted label per ``seq`` is
-the answer; attempts that arrive after later ones were applied are also
-written to a separate sink.
+Attempts are applied by the replay of the batch job, from the state in which
+earlier batches left each account. An account that gets an attempt older than
+one already applied is replayed from the start of its log instead; such
+attempts are reported in a table of late ones.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tillpoint.functions.columns import is_true
-from tillpoint.operators.events import NAT, from_micros, lockout_transition, micros
+from tillpoint.functions.storage import stored
+from tillpoint.operators.events import login_replay
 from tillpoint.sources.schemas import ACCESS_LOG
-from tillpoint.streaming.sinks import latest_per_key, read_stream, write_batch
-
-LATENESS = "26 hours"
-HORIZON_MICROS = 26 * 3600 * 1_000_000
-OUTPUT = ("seq bigint, user_id bigint, outcome string, failed_attempts int, locked_until timestamp_ntz, "
-          "last_login timestamp_ntz, late boolean")
-STATE = "known boolean, active boolean, failed int, locked bigint, last bigint, buffer string"
-RESULT = "seq bigint, user_id bigint, outcome string, failed_attempts int, locked_until timestamp_ntz, last_login timestamp_ntz"
-
-
-def _opt(v) -> int | None:
-    return None if v is None or pd.isna(v) or v == NAT else int(v)
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    user = int(key[0])
-    if state.exists:
-        known, active, failed, locked, last, buf = state.get
-        buffer = json.loads(buf)
-    else:
-        first = rows.iloc[0]
-        known, active = bool(first["_known"]), bool(first["_active"])
-        failed = 0 if pd.isna(first["_failed"]) else int(first["_failed"])
-        locked = _opt(micros([first["_locked_until"]])[0])
-        last = _opt(micros([first["_last_login"]])[0])
-        buffer = []
-    seen = {b[1] for b in buffer}
-    applied_max = max(((b[0], b[1]) for b in buffer), default=None)
-    new = []
-    for ts, seq, kind in zip(micros(rows["ts"]), rows["seq"].to_numpy(), rows["kind"].to_numpy()):
-        if int(seq) in seen:
-            continue
-        seen.add(int(seq))
-        new.append([int(ts), int(seq), str(kind)])
-    if not new:
-        return
-    earliest = min((n[0], n[1]) for n in new)
-    late_seqs = {n[1] for n in new if applied_max is not None and (n[0], n[1]) < applied_max}
-    buffer = sorted(buffer + new, key=lambda b: (b[0], b[1]))
-    out_seq, out_outcome, out_failed, out_locked, out_last = [], [], [], [], []
-    f, lk, ll = (failed, locked, last)
-    for ts, seq, kind in buffer:
-        if known:
-            outcome, f, lk, ll = lockout_transition(f, lk, ll, ts, kind, active)
-        else:
-            outcome = "unknown_user"
-        if (ts, seq) >= earliest:
-            out_seq.append(seq)
-            out_outcome.append(outcome)
-            out_failed.append(f if known else None)
-            out_locked.append(lk if known else None)
-            out_last.append(ll if known else None)
-    horizon = buffer[-1][0] - HORIZON_MICROS
-    keep = []
-    for ts, seq, kind in buffer:
-        if ts < horizon and not keep:
-            if known:
-                _, failed, locked, last = lockout_transition(failed, locked, last, ts, kind, active)
-        else:
-            keep.append([ts, seq, kind])
-    state.update((known, active, failed, locked, last, json.dumps(keep)))
-    yield pd.DataFrame({
-        "seq": pd.array(out_seq, dtype="int64"), "user_id": user, "outcome": out_outcome,
-        "failed_attempts": pd.array(out_failed, dtype="Int32"),
-        "locked_until": from_micros(out_locked), "last_login": from_micros(out_last),
-        "late": [s in late_seqs for s in out_seq],
-    })
-
-
-def labelled_attempts(stream: DataFrame, staff: DataFrame) -> DataFrame:
-    a = stream.where(
-        (F.col("resource") == "auth") & (F.col("action") == "login")
-        & F.col("user_id").isNotNull() & F.col("login_outcome").isNotNull()
-    ).select("seq", "ts", "user_id", F.col("login_outcome").alias("kind"))
-    a = a.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark("_event", LATENESS)
-    a = a.dropDuplicatesWithinWatermark(["seq"])
-    u = staff.select(
-        F.col("id").alias("_uid"), F.col("failed_attempts").alias("_failed"), F.col("locked_until").alias("_locked_until"),
-        F.col("last_login").alias("_last_login"), is_true(F.col("is_active")).alias("_active"),
-    )
-    j = a.join(u, F.col("user_id") == F.col("_uid"), "left").withColumn("_known", F.col("_uid").isNotNull())
-    j = j.select("seq", "ts", "user_id", "kind", "_known", "_failed", "_locked_until", "_last_login",
-                 F.coalesce(F.col("_active"), F.lit(False)).alias("_active"))
-    return j.groupBy("user_id").applyInPandasWithState(_update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start(spark: SparkSession, source: str, staff: DataFrame, out: str, late: str, checkpoint: str) -> StreamingQuery:
-    labels = labelled_attempts(read_stream(spark, source, ACCESS_LOG), staff)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        write_batch(b.drop("late"), out, batch_id)
-        write_batch(b.where(F.col("late")).select("seq", "user_id"), late, batch_id)
-        b.unpersist()
-
-    return (
-        labels.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-
-
-def result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, StructType.fromDDL(RESULT), ["seq"])
+from tillpoint.streaming.sinks import latest, read_batches, read_stream, run_available, unseen, write_batch
+
+LOGIN = StructType([ACCESS_LOG[c] for c in ("seq", "ts", "user_id", "resource", "action", "login_outcome")])
+OUTCOME = ["seq", "user_id", "outcome", "failed_attempts", "locked_until", "last_login"]
+OUTCOMES = "seq bigint, user_id bigint, outcome string, failed_attempts int, locked_until timestamp_ntz, last_login timestamp_ntz"
+STATE = "id bigint, failed_attempts int, locked_until timestamp_ntz, last_login timestamp_ntz, upto struct<ts: timestamp_ntz, seq: bigint>"
+
+
+def start(spark: SparkSession, source: str, run: str, staff: DataFrame) -> StreamingQuery:
+    """Take in the files now in ``source``; tables and progress are kept below ``run``."""
+    accounts = staff.select("id", "failed_attempts", "locked_until", "last_login", "is_active")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        logins = batch.where("resource = 'auth' and action = 'login' and user_id is not null and login_outcome is not null")
+        write_batch(logins.select(*LOGIN.fieldNames()), f"{run}/log", batch_id)
+        log = read_batches(spark, f"{run}/log", LOGIN, batch_id + 1)
+        state = latest(read_batches(spark, f"{run}/accounts", STATE, batch_id), ["id"])
+        new = unseen(log, batch_id)
+        late = stored(new.join(state.select(F.col("id").alias("user_id"), "upto"), "user_id").where("struct(ts, seq) <= upto"), "late")
+        write_batch(late.select(*LOGIN.fieldNames()), f"{run}/late", batch_id)
+        again = late.select("user_id").distinct()
+        attempts = log.join(again, "user_id", "left_semi").unionByName(new.join(again, "user_id", "left_anti"))
+        kept = state.join(again, F.col("id") == F.col("user_id"), "left_anti").select(
+            F.col("id").alias("_id"), F.struct("failed_attempts", "locked_until", "last_login").alias("_now"))
+        now = accounts.join(kept, F.col("id") == F.col("_id"), "left").select(
+            "id", "is_active", *(F.when(F.col("_now").isNotNull(), F.col(f"_now.{c}")).otherwise(F.col(c)).alias(c)
+                                 for c in ("failed_attempts", "locked_until", "last_login")))
+        replay = stored(login_replay(attempts, now), "replay")
+        write_batch(replay.select(*OUTCOME), f"{run}/outcomes", batch_id)
+        last = replay.groupBy(F.col("user_id").alias("id")).agg(
+            F.max_by(F.struct("failed_attempts", "locked_until", "last_login"), F.struct("ts", "seq")).alias("s"), F.max(F.struct("ts", "seq")).alias("upto"))
+        write_batch(last.select("id", "s.*", "upto"), f"{run}/accounts", batch_id)
+
+    return run_available(read_stream(spark, source, ACCESS_LOG), apply, f"{run}/progress")
+
+
+def result(spark: SparkSession, run: str) -> DataFrame:
+    return latest(read_batches(spark, f"{run}/outcomes", OUTCOMES), ["seq"]).select(*OUTCOME)

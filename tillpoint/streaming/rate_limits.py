@@ -1,12 +1,10 @@
-"""Per-address request counts in fixed 15-minute windows, kept current from
-the access log stream.
-
-Windows are aligned on the wall clock like the batch job. The watermark
-trails the newest window by a day and a bit, so a row arriving up to a day
-after its time still counts, and a window's state is released once no such
-row can arrive. Copies of one ``seq`` are dropped within the same horizon.
-Each trigger emits the windows it changed; the latest emitted value per
-window is the answer.
+"""Requests per client address and 15-minute window, kept current from the
+access log.
+
+The log's rows are filed by day. A batch counts again only the windows that it
+touches, from the files of their days: however late a row comes, it is counted,
+and copies of one request count once. Days that can get no more rows may be
+deleted from the folder at any time.
 """
 
 from __future__ import annotations
@@ -14,34 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillpoint.functions.columns import minutes_floor
-from tillpoint.operators.events import GENERAL_CAP, WINDOW_MINUTES, with_cap
+from tillpoint.operators.events import GENERAL_CAP, WINDOW_MINUTES, rate_limit_breaches
 from tillpoint.sources.schemas import ACCESS_LOG
-from tillpoint.streaming.sinks import batch_writer, latest_per_key, read_stream
-
-# Rows may arrive up to a day after their time; the margin covers the window width.
-LATENESS = "26 hours"
-OUTPUT = "ip string, window_start timestamp_ntz, hits bigint, refused bigint, over_limit boolean"
+from tillpoint.streaming.sinks import latest, read_batches, read_stream, run_available, write_batch
 
+FILED = "seq bigint, ip string, ts timestamp_ntz, window_start timestamp_ntz, day date"
+COUNTS = "ip string, window_start timestamp_ntz, hits bigint, refused bigint, over_limit boolean"
 
-def window_counts(stream: DataFrame, cap: int = GENERAL_CAP, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    s = stream.select("seq", "ip", "ts").withColumn("window_start", minutes_floor(F.col("ts"), minutes))
-    s = s.withColumn("_event", F.col("window_start").cast("timestamp")).withWatermark("_event", LATENESS)
-    s = s.dropDuplicatesWithinWatermark(["seq"])
-    counts = s.groupBy("ip", "_event", "window_start").agg(F.count(F.lit(1)).alias("hits"))
-    return with_cap(counts, cap)
 
+def start(spark: SparkSession, source: str, run: str, cap: int = GENERAL_CAP) -> StreamingQuery:
+    """Take in the files now in ``source``; tables and progress are kept below ``run``."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        window = minutes_floor(F.col("ts"), WINDOW_MINUTES)
+        filed = batch.select("seq", "ip", "ts", window.alias("window_start"), F.to_date("ts").alias("day"))
+        write_batch(filed.repartition("day"), f"{run}/log", batch_id, by=["day"])
+        log = read_batches(spark, f"{run}/log", FILED, batch_id + 1)
+        touched = log.where(F.col("batch") == batch_id).select("day", "ip", "window_start").distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        rows = log.where(F.col("day").isin(days)).join(touched, ["day", "ip", "window_start"], "left_semi")
+        write_batch(rate_limit_breaches(rows, cap), f"{run}/windows", batch_id)
 
-def start(spark: SparkSession, source: str, out: str, checkpoint: str, cap: int = GENERAL_CAP) -> StreamingQuery:
-    """Run until the files now in ``source`` are consumed (``availableNow``)."""
-    counts = window_counts(read_stream(spark, source, ACCESS_LOG), cap)
-    return (
-        counts.writeStream.outputMode("update").foreachBatch(batch_writer(out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return run_available(read_stream(spark, source, ACCESS_LOG), count, f"{run}/progress")
 
 
-def result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, StructType.fromDDL(OUTPUT), ["ip", "window_start"])
+def result(spark: SparkSession, run: str) -> DataFrame:
+    return latest(read_batches(spark, f"{run}/windows", COUNTS), ["ip", "window_start"])

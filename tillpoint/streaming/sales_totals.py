@@ -1,118 +1,49 @@
-"""Daily completed-sale totals kept current from the sale and refund streams.
+"""Daily totals of completed sales kept current from sales and refunds.
 
-A refund may arrive before or long after its sale, so both streams are
-keyed by sale id in ``applyInPandasWithState``: the state remembers the
-sale's day and amount and whether an accepted refund named it, and each
-change emits the sale's change in contribution to its day. Refunds have no
-deadline, so this state never times out; it is one small row per sale.
-Per trigger, the day totals (one row per day, a table that grows with
-calendar time, not with sales) are the previous snapshot plus the batch's
-changes; the changed days are emitted and the snapshot is written for the
-next trigger. A replayed batch recomputes from the snapshot before it.
+Both streams are filed as they arrive. A batch touches the days of its sales
+and those of the sales that its refunds name, however old, and adds these up
+again; a refund that comes before its sale waits in its file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from tillpoint.functions import json as J
 from tillpoint.functions.columns import completed
-from tillpoint.operators.validation import refund_errors
+from tillpoint.operators.events import accepted_refund_targets
 from tillpoint.sources.schemas import ADMIN_REQUESTS, SALE_HEADERS
-from tillpoint.streaming.sinks import latest_per_key, previous_snapshot, read_stream, write_batch
-
-EVENTS = "sale_id bigint, kind string, sale_date date, amount decimal(10,2), is_completed boolean"
-OUTPUT = "sale_date date, d_orders bigint, d_revenue decimal(20,2), d_completed bigint"
-STATE = "has_sale boolean, sale_date date, amount decimal(10,2), is_completed boolean, refunded boolean"
-TOTALS = "sale_date date, orders bigint, revenue decimal(20,2), completed_sales bigint"
-
-
-def _contribution(has_sale, is_completed, refunded, amount):
-    if not has_sale or not is_completed:
-        return 0, Decimal(0), 0
-    if refunded:
-        return 0, Decimal(0), 1
-    return 1, Decimal(amount), 1
+from tillpoint.streaming.sinks import latest, read_batches, read_stream, run_available, write_batch
 
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        has_sale, day, amount, is_completed, refunded = state.get
-    else:
-        has_sale, day, amount, is_completed, refunded = False, None, None, False, False
-    before = _contribution(has_sale, is_completed, refunded, amount)
-    old_day = day
-    for kind, d, amt, comp in zip(rows["kind"], rows["sale_date"], rows["amount"], rows["is_completed"]):
-        if kind == "sale" and not has_sale:
-            has_sale, day, amount, is_completed = True, d, amt, bool(comp)
-        elif kind == "refund":
-            refunded = True
-    after = _contribution(has_sale, is_completed, refunded, amount)
-    state.update((has_sale, day, amount, is_completed, refunded))
-    out = []
-    if before != after:
-        if old_day is not None and before != (0, Decimal(0), 0):
-            out.append((old_day, -before[0], -before[1], -before[2]))
-        out.append((day, after[0], after[1], after[2]))
-    if out:
-        yield pd.DataFrame(out, columns=["sale_date", "d_orders", "d_revenue", "d_completed"])
+EVENTS = "sale_id bigint, refund boolean, day date, amount decimal(10,2)"
+TOTALS = "sale_date date, orders bigint, revenue decimal(20,2)"
 
 
 def sale_events(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    s = sales.select(
-        F.col("id").alias("sale_id"), F.lit("sale").alias("kind"), F.to_date("created_at").alias("sale_date"),
-        F.col("total_amount").alias("amount"), completed(F.col("payment_status")).alias("is_completed"),
-    )
-    v = J.parse(F.col("body"))
-    ok = F.col("body").isNull() | (J.is_object(v) & (F.size(refund_errors(v)) == 0))
-    r = requests.where((F.col("kind") == "refund_sale") & F.col("target_id").isNotNull() & ok).select(
-        F.col("target_id").alias("sale_id"), F.lit("refund").alias("kind"), F.lit(None).cast("date").alias("sale_date"),
-        F.lit(None).cast("decimal(10,2)").alias("amount"), F.lit(None).cast("boolean").alias("is_completed"),
-    )
-    return s.unionByName(r)
-
+    """Completed sales and the sales that acceptable refund requests name."""
+    sold = sales.where(completed(F.col("payment_status"))).select(
+        F.col("id").alias("sale_id"), F.lit(False).alias("refund"), F.to_date("created_at").alias("day"), F.col("total_amount").alias("amount"))
+    return sold.unionByName(accepted_refund_targets(requests).select(F.col("_sale").alias("sale_id"), F.lit(True).alias("refund")), allowMissingColumns=True)
+
+
+def start(spark: SparkSession, sales_source: str, refund_source: str, run: str) -> StreamingQuery:
+    """Take in the files now in both sources; tables and progress are kept below ``run``."""
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{run}/events", batch_id)
+        events = read_batches(spark, f"{run}/events", EVENTS, batch_id + 1)
+        sales = events.where("not refund").dropDuplicates(["sale_id"])
+        refunds = events.where("refund").groupBy("sale_id").agg(F.max("batch").alias("refunded"))
+        every = sales.join(refunds, "sale_id", "left")
+        touched = every.where((F.col("batch") == batch_id) | (F.col("refunded") == batch_id)).select(F.col("day").alias("_day")).distinct()
+        kept = F.col("refunded").isNull()
+        totals = every.join(touched, F.col("day").eqNullSafe(F.col("_day")), "left_semi").groupBy(F.col("day").alias("sale_date")).agg(
+            F.count_if(kept).alias("orders"), F.coalesce(F.sum(F.when(kept, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+        write_batch(totals, f"{run}/days", batch_id)
 
-def start(spark: SparkSession, sales_source: str, refund_source: str, out: str, checkpoint: str) -> StreamingQuery:
     events = sale_events(read_stream(spark, sales_source, SALE_HEADERS), read_stream(spark, refund_source, ADMIN_REQUESTS))
-    deltas = events.groupBy("sale_id").applyInPandasWithState(_update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-    totals_schema = StructType.fromDDL(TOTALS)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("sale_date").agg(
-            F.sum("d_orders").alias("_o"), F.sum("d_revenue").alias("_r"), F.sum("d_completed").alias("_c"))
-        prev = previous_snapshot(spark, f"{out}/snapshots", totals_schema, batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], totals_schema)
-        # Undated sales are a day of their own.
-        change = change.withColumnRenamed("sale_date", "_date")
-        j = prev.join(change, F.col("sale_date").eqNullSafe(F.col("_date")), "full_outer").withColumn(
-            "sale_date", F.coalesce("sale_date", "_date"))
-        snap = j.select(
-            "sale_date",
-            (F.coalesce(F.col("orders"), F.lit(0)) + F.coalesce(F.col("_o"), F.lit(0))).cast("bigint").alias("orders"),
-            (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("_r"), F.lit(0))).cast("decimal(20,2)").alias("revenue"),
-            (F.coalesce(F.col("completed_sales"), F.lit(0)) + F.coalesce(F.col("_c"), F.lit(0))).cast("bigint").alias("completed_sales"),
-            F.col("_o").isNotNull().alias("_changed"),
-        ).persist()
-        write_batch(snap.drop("_changed"), f"{out}/snapshots", batch_id)
-        write_batch(snap.where("_changed").drop("_changed"), f"{out}/days", batch_id)
-        snap.unpersist()
-
-    return (
-        deltas.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    return run_available(events, add_up, f"{run}/progress")
 
 
-def result(spark: SparkSession, out: str) -> DataFrame:
-    days = latest_per_key(spark, f"{out}/days", StructType.fromDDL(TOTALS), ["sale_date"])
-    return days.where(F.col("completed_sales") > 0).select("sale_date", "orders", "revenue")
+def result(spark: SparkSession, run: str) -> DataFrame:
+    return latest(read_batches(spark, f"{run}/days", TOTALS), ["sale_date"])

@@ -1,161 +1,70 @@
-"""Stock movement requests applied continuously per product.
+"""Stock, rejections and reorder alerts kept current from stock requests.
 
-Moves are grouped per product with ``applyInPandasWithState``. The state
-keeps the product as it stood before the last two days of arrivals
-(balance, counters, alert) and those moves; a move arriving out of ``seq``
-order is slotted in and the recent moves are replayed, so balances always follow the rules
-of the batch job. Each trigger emits the affected move decisions and the
-product's summary; the latest emitted row per move and per product is the
-answer. Ledger rows, rejects and the alert table are written per batch.
+Requests are applied by the batch job, from the stock and alerts that earlier
+batches left. A product that gets a request older than one already applied is
+done again from its first request on, and what was written for it before no
+longer stands.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from tillpoint.functions.columns import is_true
-from tillpoint.operators.events import micros
-from tillpoint.operators.validation import movement_errors
-from tillpoint.sources.schemas import STOCK_REQUESTS
-from tillpoint.streaming.sinks import latest_per_key, read_stream, write_batch
-
-# Moves are ordered by seq, not by their event time; the horizon for copies and for
-# folding settled moves into the base is their arrival time at the server.
-ARRIVAL_LATENESS = "2 days"
-HORIZON_MICROS = 2 * 24 * 3600 * 1_000_000
-OUTPUT = (
-    "kind string, seq bigint, product_id bigint, accepted boolean, reason string, previous_stock int, new_stock int, "
-    "final_stock int, accepted_moves bigint, rejected_stock bigint, alert_status string, alert_stock int"
-)
-STATE = "balance bigint, accepted bigint, rejected bigint, alert_status string, alert_stock int, minimum int, buffer string"
-SUMMARY = "product_id bigint, final_stock int, accepted bigint, rejected_stock bigint, alert_status string, alert_stock int"
-MOVES = "seq bigint, product_id bigint, accepted boolean, reason string, previous_stock int, new_stock int"
-
-
-def _apply(base: tuple, moves: list) -> tuple[list, tuple]:
-    """Replay ``moves`` ([seq, ts, delta]) from ``base``; returns the per-move
-    decisions and the resulting state."""
-    balance, accepted, rejected, status, stock, minimum = base
-    out = []
-    for seq, _ts, delta in moves:
-        if delta < 0 and balance + delta < 0:
-            rejected += 1
-            out.append((seq, False, "insufficient_stock", None, None))
-            continue
-        prev, balance = balance, balance + delta
-        accepted += 1
-        if delta < 0 and minimum is not None and balance <= minimum:
-            status, stock = "pending", balance
-        out.append((seq, True, None, prev, balance))
-    return out, (balance, accepted, rejected, status, stock, minimum)
-
-
-def _none(v):
-    return None if v is None or pd.isna(v) else v
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    pid = _none(key[0])
-    rejected_rows = rows[rows["_reason0"].notna()]
-    rows = rows[rows["_reason0"].isna()]
-    out = [
-        {"kind": "move", "seq": int(seq), "product_id": pid, "accepted": False, "reason": reason}
-        for seq, reason in zip(rejected_rows["seq"].to_numpy(), rejected_rows["_reason0"].to_numpy())
-    ]
-    if len(rows):
-        if state.exists:
-            balance, acc, rej, status, stock, minimum, buf = state.get
-            buffer = json.loads(buf)
-        else:
-            first = rows.iloc[0]
-            balance, acc, rej = int(first["_open"]), 0, 0
-            status, stock = _none(first["_astatus"]), _none(first["_astock"])
-            stock = None if stock is None else int(stock)
-            minimum = _none(first["_min"])
-            minimum = None if minimum is None else int(minimum)
-            buffer = []
-        seen = {b[0] for b in buffer}
-        new = []
-        for seq, ts, delta in zip(rows["seq"].to_numpy(), micros(rows["received_at"]), rows["_delta"].to_numpy()):
-            if int(seq) not in seen:
-                seen.add(int(seq))
-                new.append([int(seq), int(ts), int(delta)])
-        if new:
-            earliest = min(n[0] for n in new)
-            buffer = sorted(buffer + new)
-            base = (balance, acc, rej, status, stock, minimum)
-            decisions, (b2, a2, r2, s2, k2, _) = _apply(base, buffer)
-            for seq, ok, reason, prev, nxt in decisions:
-                if seq >= earliest:
-                    out.append({"kind": "move", "seq": seq, "product_id": pid, "accepted": ok, "reason": reason,
-                                "previous_stock": prev, "new_stock": nxt})
-            out.append({"kind": "product", "product_id": pid, "final_stock": b2, "accepted_moves": a2,
-                        "rejected_stock": r2, "alert_status": s2, "alert_stock": k2})
-            horizon = max(b[1] for b in buffer) - HORIZON_MICROS
-            cut = 0
-            while cut < len(buffer) and buffer[cut][1] < horizon:
-                cut += 1
-            _, (balance, acc, rej, status, stock, minimum) = _apply(base, buffer[:cut])
-            state.update((balance, acc, rej, status, stock, minimum, json.dumps(buffer[cut:])))
-    if out:
-        df = pd.DataFrame(out)
-        for c in ["seq", "product_id", "accepted", "reason", "previous_stock", "new_stock", "final_stock",
-                  "accepted_moves", "rejected_stock", "alert_status", "alert_stock"]:
-            if c not in df:
-                df[c] = None
-        for c in ["seq", "product_id", "accepted_moves", "rejected_stock"]:
-            df[c] = pd.array(df[c], dtype="Int64")
-        for c in ["previous_stock", "new_stock", "final_stock", "alert_stock"]:
-            df[c] = pd.array(df[c], dtype="Int32")
-        df["accepted"] = pd.array(df["accepted"], dtype="boolean")
-        yield df[["kind", "seq", "product_id", "accepted", "reason", "previous_stock", "new_stock", "final_stock",
-                  "accepted_moves", "rejected_stock", "alert_status", "alert_stock"]]
-
-
-def monitored_moves(stream: DataFrame, products: DataFrame, alerts: DataFrame) -> DataFrame:
-    s = stream.withColumn("_event", F.col("received_at").cast("timestamp")).withWatermark("_event", ARRIVAL_LATENESS)
-    s = s.dropDuplicatesWithinWatermark(["seq"])
-    p = products.select(F.col("id").alias("_pid"), F.col("current_stock").alias("_open"),
-                        F.col("minimum_stock").alias("_min"), is_true(F.col("is_active")).alias("_active"))
-    a = alerts.select(F.col("product_id").alias("_ap"), F.col("status").alias("_astatus"), F.col("current_stock").alias("_astock"))
-    j = s.join(p, F.col("product_id") == F.col("_pid"), "left").join(a, F.col("product_id") == F.col("_ap"), "left")
-    reason0 = F.when(F.size(movement_errors()) > 0, "invalid").when(~F.coalesce(F.col("_active"), F.lit(False)), "not_found")
-    j = j.select(
-        "seq", "received_at", "product_id", reason0.alias("_reason0"),
-        F.when(F.col("transaction_type") == "inward", F.col("quantity")).otherwise(-F.col("quantity")).cast("bigint").alias("_delta"),
-        "_open", "_min", "_astatus", "_astock",
-    )
-    return j.groupBy("product_id").applyInPandasWithState(_update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start(spark: SparkSession, source: str, products: DataFrame, alerts: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    decided = monitored_moves(read_stream(spark, source, STOCK_REQUESTS), products, alerts)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        moves = b.where(F.col("kind") == "move").select(*StructType.fromDDL(MOVES).fieldNames())
-        write_batch(moves, f"{out}/moves", batch_id)
-        write_batch(moves.where(~F.col("accepted")).select("seq", "reason"), f"{out}/rejects", batch_id)
-        summary = b.where(F.col("kind") == "product").select(
-            "product_id", "final_stock", F.col("accepted_moves").alias("accepted"), "rejected_stock", "alert_status", "alert_stock")
-        write_batch(summary, f"{out}/products", batch_id)
-        b.unpersist()
-
-    return (
-        decided.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-
-
-def result(spark: SparkSession, out: str) -> DataFrame:
-    s = latest_per_key(spark, f"{out}/products", StructType.fromDDL(SUMMARY), ["product_id"])
-    return s.where(F.col("accepted") > 0)
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tillpoint.functions.storage import stored
+from tillpoint.operators.stock import StockBatch, apply_stock_moves, monitored_products
+from tillpoint.sources.schemas import REORDER_ALERTS, STOCK_LEDGER, STOCK_REQUESTS
+from tillpoint.streaming.sinks import latest, read_batches, read_stream, run_available, standing, unseen, write_batch
+
+STOCK = "id bigint, current_stock bigint, upto bigint"
+DECIDED = "seq bigint, product_id bigint, accepted boolean, reason string, new_stock bigint"
+LEDGER = StructType([StructField(f.name, LongType() if f.name in ("previous_stock", "new_stock") else f.dataType) for f in STOCK_LEDGER.fields])
+RESTATED = "product_id bigint"
+
+
+def start(spark: SparkSession, source: str, run: str, products: DataFrame, alerts: DataFrame) -> StreamingQuery:
+    """Take in the files now in ``source``; tables and progress are kept below ``run``."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{run}/log", batch_id)
+        log = read_batches(spark, f"{run}/log", STOCK_REQUESTS, batch_id + 1)
+        new = unseen(log, batch_id)
+        stock = latest(read_batches(spark, f"{run}/stock", STOCK, batch_id), ["id"])
+        late = new.join(stock.select(F.col("id").alias("product_id"), "upto"), "product_id").where("seq <= upto")
+        again = stored(late.select("product_id").distinct(), "restated")
+        write_batch(again, f"{run}/restated", batch_id)
+        requests = log.join(again, "product_id", "left_semi").unionByName(new.join(again, "product_id", "left_anti")).drop("batch")
+
+        kept = stock.join(again, F.col("id") == F.col("product_id"), "left_anti").select(F.col("id").alias("_id"), F.col("current_stock").alias("_now"))
+        now = products.join(kept, F.col("id") == F.col("_id"), "left").withColumn("current_stock", F.coalesce("_now", "current_stock")).drop("_id", "_now")
+        touched = requests.select("product_id").distinct()
+        raised = _alerts(spark, run, alerts, batch_id).join(again, "product_id", "left_anti").union(alerts.join(again, "product_id", "left_semi").select(*REORDER_ALERTS.fieldNames()))
+        done = apply_stock_moves(now, requests, raised.join(touched, "product_id", "left_semi"))
+        write_batch(done.moves.select("seq", "product_id", "accepted", "reason", "new_stock"), f"{run}/decided", batch_id)
+        write_batch(done.ledger, f"{run}/ledger", batch_id)
+        write_batch(done.alerts, f"{run}/alerts", batch_id)
+        last = done.moves.where("accepted").groupBy(F.col("product_id").alias("id")).agg(F.max_by("new_stock", "seq").alias("current_stock"))
+        upto = requests.where("product_id is not null").groupBy(F.col("product_id").alias("id")).agg(F.max("seq").alias("upto"))
+        stored_stock = now.select("id", F.col("current_stock").cast("long").alias("_before"))
+        write_batch(upto.join(last, "id", "left").join(stored_stock, "id").select(
+            "id", F.coalesce("current_stock", "_before").alias("current_stock"), "upto"), f"{run}/stock", batch_id)
+
+    return run_available(read_stream(spark, source, STOCK_REQUESTS), apply, f"{run}/progress")
+
+
+def _alerts(spark: SparkSession, run: str, alerts: DataFrame, before: int | None = None) -> DataFrame:
+    """The alert table after the batches ``before`` one, or after all."""
+    written = standing(read_batches(spark, f"{run}/alerts", REORDER_ALERTS, before), read_batches(spark, f"{run}/restated", RESTATED, before), "product_id")
+    first = alerts.select(*REORDER_ALERTS.fieldNames(), F.lit(-1).cast("long").alias("batch"))
+    return latest(first.unionByName(written), ["id"]).select(*REORDER_ALERTS.fieldNames())
+
+
+def ledger(spark: SparkSession, run: str) -> DataFrame:
+    """Ledger rows of all accepted moves, as they stand now."""
+    return standing(read_batches(spark, f"{run}/ledger", LEDGER), read_batches(spark, f"{run}/restated", RESTATED), "product_id").drop("batch")
+
+
+def result(spark: SparkSession, run: str, alerts: DataFrame) -> DataFrame:
+    decided = latest(read_batches(spark, f"{run}/decided", DECIDED), ["seq"])
+    return monitored_products(StockBatch(None, None, None, _alerts(spark, run, alerts), None, decided))
