@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from llm.rows import ODD_TEXTS, SCHEMA, documents, made_up_texts
-from tillpoint.llm.license_scan import LOWER, PHRASES, UPPER, scan_licenses
+from tillpoint.llm.license_scan import LOWER, NOTICES, PHRASES, SHORT, UPPER, WORD, notice_words, scan_licenses
 
 FOLD = str.maketrans(UPPER, LOWER)
 
@@ -41,5 +42,52 @@ def test_own_long_phrase_counts_only_whole(spark):
     assert got[0] == (1, "own") and got[1] == (0, "") and got[2] == (2, "own")
 
 
+def plain_labels(text: str | None, max_shift: int = 2, min_share: float = 0.6) -> str:
+    """Labels found by holding every notice against every place of the text."""
+    words = re.findall(WORD, (text or "").translate(FOLD))
+    found = {label for phrase, label in PHRASES.items() for i in range(len(words)) if words[i: i + len(phrase.split())] == phrase.split()}
+    for label, wording in NOTICES:
+        notice = notice_words(wording)
+        runs = {i: notice[i: i + 3] for i in range(len(notice) - 2)}
+        hits = sorted((at - i, i, at) for i, run in runs.items() for at in range(len(words) - 2) if words[at: at + 3] == run)
+        spans: list[list] = []
+        for hit in hits:
+            if not spans or hit[0] - spans[-1][-1][0] > max_shift:
+                spans.append([])
+            spans[-1].append(hit)
+        for span in spans:
+            matched = {i for _, i, _ in span}
+            covered = {k for i in matched for k in (i, i + 1, i + 2)}
+            numbers = {i for i, run in runs.items() if re.search("[0-9]", "".join(run))}
+            length = max(at for *_, at in span) - min(at for *_, at in span)
+            if len(covered) >= (min_share if len(notice) >= SHORT else 1) * len(notice) and numbers <= matched and length <= 2 * len(runs) + max_shift:
+                found.add(label)
+    return ",".join(sorted(found))
+
+
+def test_labels_equal_plain_search(spark):
+    r = random.Random(2)
+    texts = [*ODD_TEXTS]
+    for _, wording in NOTICES * 3:
+        words = wording.split()
+        for _ in range(r.randint(0, 3)):
+            at = r.randrange(len(words))
+            words[at: at + r.randint(0, 2)] = r.choice([["added"], [], ["2", "0"]])
+        texts.append(f"{' '.join(made_up_texts(1, len(texts))[0].split()[:20])} {' '.join(words)} and more {r.choice(NOTICES)[1]}")
+    docs = documents(spark, texts)
+    got = sorted(str((r.id, r.labels)) for r in scan_licenses(docs).collect())
+    assert got == sorted(str((r.doc_id, plain_labels(r.text))) for r in docs.collect())
+
+
+def test_versions_are_told_apart(spark):
+    cases = {
+        "GNU General Public License version 2": "gpl,gpl-2.0", "GNU General Public License, version 3 or later": "gpl,gpl-3.0",
+        "Creative Commons Attribution 3.0": "cc-by-3.0", "Apache License, Version 1.1": "apache-1.1", "under the Apache License, Version 2.0": "apache-2.0",
+        "Apache License": "",
+    }
+    got = {r.id: r.labels for r in scan_licenses(documents(spark, list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -24,6 +24,14 @@ def test_ids_equal_the_tokenizer():
         assert np.frombuffer(ours.encode(text or ""), "<u4").tolist() == want, text
 
 
+def test_other_vocabularies_are_left_to_the_library():
+    library = Tokenizer.from_file(PATH)
+    library.normalizer = None
+    ours = TokenIds(library.to_str())
+    assert not ours.by_words
+    assert np.frombuffer(ours.encode("Some Words HERE"), "<u4").tolist() == library.encode("Some Words HERE", add_special_tokens=False).ids
+
+
 def test_pieces_restore_documents(spark):
     texts = [*ODD_TEXTS, *made_up_texts(40), " ".join(made_up_texts(9, 5))]
     docs = documents(spark, texts).coalesce(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ def test_bad_host_falls_and_sparse_host_does_not(spark, hosts):
     assert judged[401].kept and judged[300].kept and not judged[400].kept
 
 
+def test_verdicts_equal_plain_arithmetic(spark, hosts):
+    """The prior of each rule from all hosts, by the method of moments, and its mean with each host's rate."""
+    measures = measured(hosts, "text", [F.col("source").alias("host")]).where("host is not null").collect()
+    got = {r.host: r for r in host_verdicts(spark.createDataFrame(measures), "host").collect()}
+    sizes = Counter(r.host for r in measures)
+    for name, failed in {"few_words": lambda r: r.n_words < 20, "repeats": lambda r: 100 * r.n_repeat_words > 30 * r.n_words}.items():
+        bad, n = Counter(r.host for r in measures if failed(r)), len(measures)
+        mean = sum(bad.values()) / n
+        spread = sum(sizes[h] * (bad[h] / sizes[h] - mean) ** 2 for h in sizes) - (len(sizes) - 1) * mean * (1 - mean)
+        variance = spread / (n - sum(k * k for k in sizes.values()) / n)
+        weight = max(10.0, mean * (1 - mean) / variance - 1 if variance > 0 else 1e6)
+        for h in sizes:
+            assert got[h][f"{name}_rate"] == pytest.approx((bad[h] + mean * weight) / (sizes[h] + weight))
+
+
 def test_kept_rows_are_unchanged(spark, hosts):
     kept = keep_good_documents(hosts)
     assert kept.schema == hosts.schema

@@ -6,6 +6,7 @@ import gzip
 import os
 import random
 
+from tillpoint.llm import warc
 from tillpoint.llm.warc import payload_digest, read_archives, record_bytes, salvage, write_archives
 
 DATE = "2024-01-01T00:00:00Z"
@@ -82,3 +83,12 @@ def test_gaps_are_rows(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id int, url string, html string"), str(tmp_path / "w"))
     assert read_archives(spark, str(tmp_path / "w")).count() == 0
+
+
+def test_archives_are_cut_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_CHUNK", 2_000)
+    pages = spark.createDataFrame([(i, "http://a.net", random.Random(i).randbytes(700).hex()) for i in range(60)], "page_id int, url string, html string")
+    write_archives(pages.coalesce(1), str(tmp_path / "w"), file_bytes=8_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 16_000
+    assert read_archives(spark, str(tmp_path / "w")).where("problem is null").count() == 60

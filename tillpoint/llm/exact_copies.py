@@ -2,7 +2,7 @@
 
 Rows are first grouped by length, the rows left over by a hash of their
 beginning, and only what still collides is hashed in full. Repeated keys
-travel as a broadcast filter of fixed size, so texts are never shuffled to
+travel as a broadcast filter of bounded size, so texts are never shuffled to
 find out that they are alone. Everything runs as DataFrame operations.
 """
 
@@ -13,17 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.key_filter import build_filter, with_membership
+from tillpoint.llm.key_filter import build_filter, fitting_bits, with_membership
 from tillpoint.llm.storage import written
 
 #: Rows of a group of copies are spread over so many keys when they meet the group's verdict.
 SALTS = 16
 
 
-def _open_rows(rows: DataFrame, key: str, bits: int) -> DataFrame:
-    """``rows`` whose ``key`` another row may share, flagged in ``open``."""
-    repeated = rows.groupBy(key).count().where("count > 1")
-    return with_membership(rows, key, build_filter(repeated, key, bits), "open", bits)
+def _flagged(rows: DataFrame, counted: DataFrame, key: str, flag: str, bits: int | None) -> DataFrame:
+    """``rows`` with ``flag``, true where another row of ``counted`` may share their ``key``."""
+    repeated = written(counted.groupBy(key).count().where("count > 1").select(key), "repeated")
+    bits = bits or fitting_bits(repeated.count())
+    return with_membership(rows, key, build_filter(repeated, key, bits), flag, bits)
 
 
 def exact_copies(
@@ -33,7 +34,7 @@ def exact_copies(
     carry: Sequence[str] = (),
     every_digest: bool = False,
     prefix_chars: int = 64,
-    filter_bits: int = 24,
+    filter_bits: int | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``keep_id`` (id of the row that
     stays), ``group_size``, ``kept``, ``digest`` and ``doc``, a struct of the
@@ -53,10 +54,9 @@ def exact_copies(
         text.alias("text"),
         F.octet_length(text).cast("long").alias("length"),
     )
-    by_length = _open_rows(rows, "length", filter_bits).withColumnRenamed("open", "length_repeats")
+    by_length = _flagged(rows, rows, "length", "length_repeats", filter_bits)
     prefixed = by_length.withColumn("prefix", F.xxhash64("length", F.substring("text", 1, prefix_chars)))
-    repeated = prefixed.where("length_repeats").groupBy("prefix").count().where("count > 1")
-    marked = with_membership(prefixed, "prefix", build_filter(repeated, "prefix", filter_bits), "prefix_repeats", filter_bits)
+    marked = _flagged(prefixed, prefixed.where("length_repeats"), "prefix", "prefix_repeats", filter_bits)
     digest = F.sha2(F.col("text"), 256)
     settled = marked.where("not (length_repeats and prefix_repeats)").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),

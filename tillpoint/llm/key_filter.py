@@ -12,6 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: The largest filter is a table of 2 million rows.
+MOST_BITS = 27
+
+
+def fitting_bits(keys: int) -> int:
+    """Bits of a filter that says yes to about one in sixteen other keys, as far as its bounded size allows."""
+    return min(MOST_BITS, max(16, keys.bit_length() + 4))
+
+
 def _slot(key: Column, bits: int) -> Column:
     return F.pmod(key, F.lit(1 << bits))
 

@@ -1,7 +1,7 @@
 """Token ids of documents, and packing them into sequences of fixed length.
 
-A task tokenises its own rows and packs them as they come, some thousands of
-pieces at a time, so packing moves no data between machines. The packing is
+Documents are dealt over tasks by a hash. A task tokenises its rows and packs
+them as they come, some thousands of pieces at a time. The packing is
 best-two-fit: a sequence is filled greedily with the longest piece that fits;
 then its shortest piece gives way to two waiting pieces if they fill the gap
 more tightly.
@@ -32,6 +32,9 @@ _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level vocabularies write printed bytes as themselves and the others as characters from 256 on.
 _BYTE_LETTER = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 
+#: Text that another way of splitting or folding would give other ids.
+_PROBE = "It's MY_word, don't! 123 Ünïcode\u0301 été\n\t x+y=z 日本語 😀 A.B 'S \u00a0 end"
+
 PIECES = "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -65,10 +68,16 @@ class TokenIds:
 
         parts = _Remembered(part_ids, 2 * limit)
         self.words = _Remembered(lambda word: b"".join(map(parts.__getitem__, _PRETOKEN.findall(word))), limit)
+        # A vocabulary that splits texts in another way is left to the library as a whole.
+        self.by_words = True
+        self.by_words = self.encode(_PROBE) == self._whole(_PROBE)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if not self.by_words or _UNUSUAL.search(text):
+            return self._whole(text)
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
         return b"".join(map(self.words.__getitem__, text.lower().split()))

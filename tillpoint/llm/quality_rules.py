@@ -122,8 +122,10 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     measures = written(measured(docs, text_column, [F.col(id_column).alias("id"), F.col(host_column).alias("host")]), "measures")
     verdicts = written(host_verdicts(measures, "host", max_rate).select("host", "host_failed"), "hosts")
     failed = F.expr(BASE_FAILED)
+    # Documents without a host stay out of the join, where they would all meet in one task.
+    hosted = measures.where("host is not null").join(verdicts, "host", "left")
     return (
-        measures.join(verdicts, "host", "left")
+        hosted.unionByName(measures.where("host is null"), allowMissingColumns=True)
         .withColumn("base_failed", failed)
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))
@@ -137,9 +139,6 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     # Written, so that the planner knows its size and leaves the texts where they are if it is small.
     bad = written(host_verdicts(measures, "host", max_rate).where("host_failed").select(F.col("host").alias("bad_host")), "hosts")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    return (
-        measured(docs, text_column, [whole, F.col(host_column).alias("host")])
-        .where(f"not ({BASE_FAILED})")
-        .join(bad, F.col("host") == F.col("bad_host"), "left_anti")
-        .select("doc.*")
-    )
+    passed = lambda rows: measured(rows, text_column, [whole, F.col(host_column).alias("host")]).where(f"not ({BASE_FAILED})")
+    hosted = passed(docs.where(F.col(host_column).isNotNull())).join(bad, F.col("host") == F.col("bad_host"), "left_anti")
+    return hosted.union(passed(docs.where(F.col(host_column).isNull()))).select("doc.*")

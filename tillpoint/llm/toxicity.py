@@ -20,8 +20,8 @@ from tillpoint.llm.text import Words, buffers, read_words, slices, with_text_col
 
 WINDOW, STRIDE, STATES = 32, 16, 8
 TRIPLES = 1 << 18
-#: Texts at most in the training sample.
-TRAINING_TEXTS = 3000
+#: Texts at most in the training sample, and bytes at most of each.
+TRAINING_TEXTS, TRAINING_BYTES = 3000, 100_000
 #: Documents that a word's or letter triple's leaning is drawn to the average by.
 PRIOR_TEXTS = 10.0
 #: Weight decay, as if so many texts spoke for weights of zero.
@@ -237,8 +237,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, label: str,
 
 def train_network(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS, id_column: str = "doc_id",
                   text_column: str = "text", label_column: str = "toxic") -> Network:
-    """A network from at most ``limit`` labelled documents."""
-    rows = labelled_sample(docs, labels, limit, label_column, id_column).select(F.col(text_column).alias("text"), "label").collect()
+    """A network from at most ``limit`` labelled documents; texts of more than
+    ``TRAINING_BYTES`` aren't learned from."""
+    short = docs.where(F.coalesce(F.octet_length(text_column), F.lit(0)) <= TRAINING_BYTES)
+    rows = labelled_sample(short, labels, limit, label_column, id_column).select(F.col(text_column).alias("text"), "label").collect()
     rows.sort(key=lambda r: (r.text or "", r.label))
     return train([r.text for r in rows], [r.label for r in rows])
 

@@ -33,6 +33,8 @@ _BORROWED = 16
 _HEADER_END = b"\r\n\r\n"
 #: Members of less than 16 MB end in a zero byte, the top of their size.
 _SMALL = 1 << 24
+#: Bytes of archive that are handed on at a time.
+_CHUNK = 4 << 20
 
 CATALOGUE = (
     "archive string, start bigint, length bigint, problem string, record_type string, record_id string, refers_to string,"
@@ -62,8 +64,9 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-                   min_revisit_bytes: int = 0, date: str = "2024-01-01T00:00:00Z", records_per_file: int = 10_000) -> None:
-    """Write a record per row of ``pages`` into gzip archives below ``path``.
+                   min_revisit_bytes: int = 0, date: str = "2024-01-01T00:00:00Z", file_bytes: int = 256 << 20) -> None:
+    """Write a record per row of ``pages`` into gzip archives below ``path``, each
+    of about ``file_bytes`` at most.
 
     Of pages with equal content of at least ``min_revisit_bytes`` bytes, the one
     with the largest id holds it and the others revisit it. NULL content is
@@ -76,18 +79,26 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         F.when(~F.col("kept") & (F.octet_length("doc.html") >= min_revisit_bytes), F.col("keep_id")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                members = []
-                for x in batch.slice(lo, 256).to_pylist():
-                    raw = record_bytes(x["id"], x["url"], x["payload"], x["refers_to"], date)
-                    member = gzip.compress(raw, 2, mtime=0)
-                    members.append((member if len(raw) < _SMALL else member + gzip.compress(b"", mtime=0))[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+            for row in range(batch.num_rows):
+                x = batch.slice(row, 1).to_pylist()[0]
+                raw = record_bytes(x["id"], x["url"], x["payload"], x["refers_to"], date)
+                member = gzip.compress(raw, 2, mtime=0)
+                members.append((member if len(raw) < _SMALL else member + gzip.compress(b"", mtime=0))[:-1])
+                size += len(members[-1])
+                if size >= _CHUNK:
+                    yield joined(members)
+                    members, size = [], 0
+        if members:
+            yield joined(members)
+
+    def joined(members: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"\0".join(members)], pa.binary())], names=["members"])
 
     # The text writer ends each value with a separator of its own: here the zero byte that every member ends in.
-    (judged.mapInArrow(run, "member binary").select(F.col("member").cast("string"))
-     .write.option("lineSep", "\x00").option("maxRecordsPerFile", records_per_file).text(path))
+    (judged.mapInArrow(run, "members binary").select(F.col("members").cast("string"))
+     .write.option("lineSep", "\x00").option("maxRecordsPerFile", max(1, file_bytes // _CHUNK)).text(path))
 
 
 def _fields(head: bytes) -> dict[str, str]:
