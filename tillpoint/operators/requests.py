@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.ordering import order_cuts
 from tillpoint.functions.storage import stored
 from tillpoint.operators import sales as C
 from tillpoint.operators import stock as S
@@ -63,11 +64,12 @@ def apply_all_requests(carts: DataFrame, moves: DataFrame, changes: DataFrame, p
     brought = returned.groupBy(*ORDER, "product_id").agg((-F.sum(F.col("quantity").cast("long"))).alias("units")).join(stock, "product_id")
     move_demand = judged_moves.where("_reason is null").select(*ORDER, "product_id", S.units_out().alias("units"), F.col("_stock").alias("stock"))
     demand = cart_demand.unionByName(move_demand).unionByName(brought)
-    short = stored(short_requests(demand, ORDER), "short")
+    cuts = order_cuts(parsed.select("at").union(judged_moves.select("at")), "at")
+    short = stored(short_requests(demand, ORDER, cuts=cuts), "short")
 
     judged_carts = stored(C.judged_carts(parsed, unknown, short.where("source = 0")), "decided")
     sold_carts = judged_carts.where("accepted")
-    numbered = sold_carts.join(stored(C.assign_invoice_numbers(sold_carts.select(*ORDER, "ts"), sales, ORDER), "invoices"), "seq")
+    numbered = sold_carts.join(stored(C.assign_invoice_numbers(sold_carts.select(*ORDER, "ts"), sales, ORDER, cuts), "invoices"), "seq")
     sold = lines.join(numbered.select("seq", "ts", "actor_id", "invoice_number"), "seq")
     lacking = short.where("source = 1").select("seq", F.lit(True).alias("_short"))
     decided_moves = judged_moves.join(lacking, "seq", "left").withColumn("reason", F.coalesce("_reason", F.when(F.col("_short"), "insufficient_stock")))
@@ -75,7 +77,7 @@ def apply_all_requests(carts: DataFrame, moves: DataFrame, changes: DataFrame, p
     place = [*ORDER, "line"]
     entries = C.sale_entries(sold, *ORDER, "line").unionByName(C.refund_entries(returned, *ORDER)).unionByName(
         S.move_entries(decided_moves.where("reason is null").withColumn("line", F.lit(1)), *place))
-    applied = stored(with_balances(entries, products, place).withColumn("applied", F.struct(*place)), "applied")
+    applied = stored(with_balances(entries, products, place, cuts).withColumn("applied", F.struct(*place)), "applied")
     ledger = applied.select(*STOCK_LEDGER.fieldNames())
     removed = deactivate_products(S.apply_balances(products, ledger), changes, ORDER)
     done = refunds.where("accepted")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import json as J
 from tillpoint.functions.columns import is_true, normal_email, stable_id, trim_space
-from tillpoint.functions.ordering import keyed_running_sum
+from tillpoint.functions.ordering import keyed_running_sum, order_cuts
 from tillpoint.functions.storage import stored
 from tillpoint.operators.settlement import short_requests, with_balances
 from tillpoint.operators.stock import apply_balances, upsert_reorder_alerts
@@ -68,7 +68,7 @@ def cart_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame, order: Sequence[str] = ("seq",), cuts: list[float] | None = None) -> DataFrame:
     """``seq, invoice_number`` for accepted carts (``seq, ts``): per month of
     ``ts``, the month's highest stored suffix plus the cart's rank by ``order``
     among the month's accepted carts, zero-padded to at least five digits."""
@@ -78,7 +78,7 @@ def assign_invoice_numbers(accepted: DataFrame, sales: DataFrame, order: Sequenc
     ).where(F.col("_m") != "")
     base = stored.groupBy("_m").agg(F.max(F.col("_n").cast("decimal(38,0)")).alias("_base"))
     a = accepted.withColumn("_m", F.date_format("ts", "yyyyMM")).withColumn("_one", F.lit(1).cast("bigint"))
-    ranked = keyed_running_sum(a, "_m", list(order), "_one", "_rank")
+    ranked = keyed_running_sum(a, "_m", list(order), "_one", "_rank", cuts=cuts)
     j = ranked.join(base, "_m", "left")
     n = (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_rank")).cast("decimal(38,0)")
     return j.select("seq", F.concat(F.lit("INV-"), F.col("_m"), F.lit("-"), F.format_string("%05d", n.cast("bigint")))
@@ -112,12 +112,14 @@ def judged_carts(parsed: DataFrame, unknown: DataFrame, short: DataFrame) -> Dat
         "reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_unknown", "_short")
 
 
-def decide_carts(products: DataFrame, carts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every distinct cart with its decision, and the lines of all well-formed ones."""
+def decide_carts(products: DataFrame, carts: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Every distinct cart with its decision, the lines of all well-formed ones,
+    and where to cut their order for running sums."""
     parsed = stored(parse_carts(carts), "carts")
     lines = stored(cart_lines(parsed), "lines")
     unknown, demand = cart_demand(parsed, lines, products)
-    return stored(judged_carts(parsed, unknown, short_requests(demand)), "decided"), lines
+    cuts = order_cuts(parsed, "seq")
+    return stored(judged_carts(parsed, unknown, short_requests(demand, cuts=cuts)), "decided"), lines, cuts
 
 
 def rejected_carts(judged: DataFrame) -> DataFrame:
@@ -182,13 +184,13 @@ def checkout(products: DataFrame, carts: DataFrame, sales: DataFrame, alerts: Da
     """Apply checkout requests in seq order. Reasons, first failing:
     malformed, invalid, unknown_product, insufficient_stock. ``rejects`` keeps
     the rejected carts as received, with every field that fails a rule."""
-    judged, lines = decide_carts(products, carts)
+    judged, lines, cuts = decide_carts(products, carts)
     accepted = judged.where("accepted")
-    numbers = stored(assign_invoice_numbers(accepted.select("seq", "ts"), sales), "invoices")
+    numbers = stored(assign_invoice_numbers(accepted.select("seq", "ts"), sales, cuts=cuts), "invoices")
     result = judged.join(numbers, "seq", "left").select("seq", "accepted", "reason", "invoice_number")
     numbered = accepted.join(numbers, "seq")
     sold = lines.join(numbered.select("seq", "ts", "actor_id", "invoice_number"), "seq")
-    applied = with_balances(sale_entries(sold, "seq", "line"), products, ["seq", "line"]).withColumn("applied", F.struct("seq", "line"))
+    applied = with_balances(sale_entries(sold, "seq", "line"), products, ["seq", "line"], cuts).withColumn("applied", F.struct("seq", "line"))
     ledger = applied.select(*STOCK_LEDGER.fieldNames())
     new_products = apply_balances(products, ledger)
     new_alerts = None if alerts is None else upsert_reorder_alerts(alerts, applied, new_products)

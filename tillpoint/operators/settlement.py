@@ -74,17 +74,18 @@ def _decided_in_turn(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.select(*order, "product_id", "units", "most", "lines").mapInPandas(run, f"{keys}, fits boolean")
 
 
-def short_requests(demand: DataFrame, order: Sequence[str] = ("seq",), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def short_requests(demand: DataFrame, order: Sequence[str] = ("seq",), block_rows: int = BLOCK_ROWS, cuts: list[float] | None = None) -> DataFrame:
     """The columns ``order`` (whole numbers that name a request and give its
     place) of all requests that the stock doesn't suffice for.
 
     ``demand`` has one row per request and product: ``order``, ``product_id``,
     ``units`` taken (below zero: brought, which always succeeds) and ``stock``,
-    the product's units before the first request.
+    the product's units before the first request. ``cuts`` of the first order
+    column, if known, save looking for them.
     """
     state = stored(demand.select(*order, "product_id", F.col("units").cast("long"), F.col("stock").cast("long"),
                                  (F.col("units") <= 0).alias("accepted")), "demand")
-    cuts = order_cuts(state, order[0])
+    cuts = order_cuts(state, order[0]) if cuts is None else cuts
     short: list[DataFrame] = []
     while True:
         judged = stored(_judged(state, order, cuts), "judged")
@@ -103,12 +104,12 @@ def short_requests(demand: DataFrame, order: Sequence[str] = ("seq",), block_row
     return reduce(DataFrame.union, short).distinct()
 
 
-def with_balances(entries: DataFrame, products: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_balances(entries: DataFrame, products: DataFrame, order: Sequence[str], cuts: list[float] | None = None) -> DataFrame:
     """Ledger entries with ``previous_stock`` and ``new_stock``: each product
     starts at its stored stock, entries apply in ``order``."""
     change = F.when(F.col("transaction_type") == "inward", F.col("quantity")).otherwise(-F.col("quantity")).cast("long")
     stock = products.select(F.col("id").alias("_stocked"), F.col("current_stock").cast("long").alias("_opening"))
-    summed = keyed_running_sum(entries.withColumn("_change", change), "product_id", list(order), "_change", "_changes")
+    summed = keyed_running_sum(entries.withColumn("_change", change), "product_id", list(order), "_change", "_changes", cuts=cuts)
     after = F.col("_opening") + F.col("_changes")
     return summed.join(stock, F.col("product_id") == F.col("_stocked")).select(
         *entries.columns, (after - F.col("_change")).alias("previous_stock"), after.alias("new_stock"))

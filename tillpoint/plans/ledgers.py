@@ -77,7 +77,7 @@ def checkout_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def checkout_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected cart as received, with all fields that fail a rule."""
-    judged, _ = C.decide_carts(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"))
+    judged, *_ = C.decide_carts(read_table(spark, root, "products"), read_table(spark, root, "cart_requests"))
     return _written(spark, "quarantine", {"rejects": C.rejected_carts(judged)})[0]
 
 
