@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 import serial
+from tillpoint.operators.history import forecast_backtest
 from tillpoint.plans import quality
 
 
@@ -129,3 +130,27 @@ def test_stock_statement_carries_balances_on(spark, root):
     got = {(r.month, r.category): r for r in quality.stock_statement_month(spark, root).collect()}
     assert {k: [r.opening, r.received, r.issued, r.closing, r.closing_value] for k, r in got.items()} == expected
     assert all(r.unexplained == r.closing - r.opening - r.received + r.issued for r in got.values())
+
+
+def backtest_of(spark, products: list, sales: list, items: list):
+    return forecast_backtest(
+        spark.createDataFrame(products, "id long"), spark.createDataFrame(sales, "id long, created_at timestamp_ntz, payment_status string"),
+        spark.createDataFrame(items, "sale_id long, product_id long, quantity int"), date(2024, 1, 1), date(2024, 1, 29))
+
+
+def test_backtest_of_odd_rows(spark):
+    monday = datetime(2024, 1, 8)
+    sales = [(1, monday, "completed"), (2, monday + timedelta(8), "completed"), (3, monday, None), (4, None, "completed"), (5, datetime(2020, 1, 1), "completed")]
+    items = [(1, 7, 4), (1, 7, None), (2, 7, 1), (2, None, 9), (3, 7, 9), (4, 7, 9), (5, 7, 9), (None, 7, 9), (2, 8, None), (2, 99, 5)]
+    got = [tuple(r) for r in backtest_of(spark, [(7,), (7,), (8,), (None,)], sales, items).collect()]
+    # Product 7 sold 4 and 1 in the second and third of five weeks: forecasts 0, 0, 4, 3 (2.5 rounded up), 3.
+    seven = [("Week +1", 10, 5, 13, 8), ("Week +2", 10, 5, 15, 10), ("Week +3", 10, 1, 11, 6), ("Week +4", 10, 0, 10, 5)]
+    seven = [(7, *r, r[3] / r[2] if r[2] else None) for r in seven]
+    none = [(i, f"Week +{w}", 0, 0, 0, 0, None) for i in (8, None) for w in range(1, 5)]
+    assert sorted(got, key=str) == sorted([*seven, *seven, *none], key=str)
+
+
+def test_backtest_shuffles_weeks_before_it_multiplies_them(spark):
+    plan = backtest_of(spark, [(7,)], [(1, datetime(2024, 1, 8), "completed")], [(1, 7, 4)])._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert dealt and not any("origin#" in keys or "ahead#" in keys for keys in dealt)

forecast_backtest: shuffle weekly units before they are multiplied

Symptom: the backtest shuffled about twice as many bytes as its tables hold, most of them copies of the same weekly units.
Evidence: on 0.03 GB of tables 56 MB were shuffled; 35 MB of that were weeks of sales repeated for each of up to 16 forecast dates, and 10 MB their results, once per product and week ahead.
Fix: weekly units are dealt out by product once; repeating them, summing them and the join with the catalogue then happen where they are, with one row per product in the join.
Effect: at 1 GB of input CPU 327 -> 319 s, shuffle 0.83 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 411 -> 204 MB; at 6 GB of input CPU 1289 -> 508 s, shuffle 6.76 -> 0.93 GB, spill 2.11 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 276 -> 228 s, shuffle 0.71 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 310 -> 206 MB.

@@ -44,29 +44,31 @@ def forecast_backtest(products: DataFrame, sales: DataFrame, items: DataFrame, f
     and compared with the units sold in each of the ``horizon`` weeks after it.
 
     Weeks with sales are few, so each is sent to the origins that it speaks for;
-    origins of a product that meet no sale have a forecast of zero and no error."""
+    origins of a product that meet no sale have a forecast of zero and no error.
+    The weeks of a product are brought together before they are multiplied, over
+    all shuffle partitions: their size then is no measure of the work to come."""
     dated = sales.where(completed(F.col("payment_status"))).select(F.col("id").alias("sale_id"), F.trunc(F.to_date("created_at"), "week").alias("sold_in"))
     weekly = items.where("product_id is not null").join(dated.where("sold_in is not null"), "sale_id").groupBy("product_id", "sold_in").agg(
-        F.sum(F.col("quantity").cast("long")).alias("units"))
+        F.sum(F.col("quantity").cast("long")).alias("units")).repartition(
+        int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product_id")
     # An origin lies from ``horizon`` - 1 weeks before a week of sales to ``past_weeks`` weeks after it.
     origins = weekly.withColumn("k", F.explode(F.sequence(F.lit(1 - horizon), F.lit(past_weeks)))).withColumn(
         "origin", F.date_add("sold_in", F.col("k") * 7)).where((F.col("origin") >= F.lit(first)) & (F.col("origin") <= F.lit(last)))
-    at = lambda k: F.coalesce(F.sum(F.when(F.col("k") == k, F.col("units"))), F.lit(0).cast("long"))
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+    at = lambda k: zero(F.sum(F.when(F.col("k") == k, F.col("units"))))
     before = F.col("k") > 0
+    weeks = range(1, horizon + 1)
     per_origin = origins.groupBy("product_id", "origin").agg(
         signed_ratio_half_up(F.sum(F.when(before, F.col("units"))), F.count_if(before), 0).alias("mean"), at(1).alias("naive"),
-        F.array(*(at(1 - w) for w in range(1, horizon + 1))).alias("weeks"))
-    compared = per_origin.select(
-        "product_id", F.coalesce(F.col("mean").cast("long"), F.lit(0).cast("long")).alias("projected"), "naive", F.posexplode("weeks").alias("ahead", "sold"))
-    sums = compared.groupBy("product_id", "ahead").agg(
-        F.sum("projected").alias("projected"), F.sum("sold").alias("sold"), F.sum(F.abs(F.col("projected") - F.col("sold"))).alias("absolute_error"),
-        F.sum(F.abs(F.col("naive") - F.col("sold"))).alias("naive_error"))
-    rows = products.select(F.col("id").alias("product_id"), F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("ahead"))
-    zero = lambda c: F.coalesce(c, F.lit(0).cast("long"))
-    return rows.join(sums, ["product_id", "ahead"], "left").select(
-        "product_id", F.concat(F.lit("Week +"), F.col("ahead") + 1).alias("week"),
-        *(zero(c).alias(c) for c in ("projected", "sold", "absolute_error", "naive_error")),
-        F.when(zero("sold") != 0, F.col("absolute_error") / F.col("sold")).alias("error_rate"))
+        *(at(1 - w).alias(f"sold_{w}") for w in weeks)).withColumn("mean", zero(F.col("mean").cast("long")))
+    off = lambda forecast, w: F.sum(F.abs(F.col(forecast) - F.col(f"sold_{w}")))
+    sums = per_origin.groupBy("product_id").agg(F.sum("mean").alias("projected"), *(c for w in weeks for c in (
+        F.sum(f"sold_{w}").alias(f"sold_{w}"), off("mean", w).alias(f"absolute_{w}"), off("naive", w).alias(f"naive_{w}"))))
+    by_week = F.inline(F.array(*(F.struct(
+        F.lit(f"Week +{w}").alias("week"), zero(F.col("projected")).alias("projected"), zero(F.col(f"sold_{w}")).alias("sold"),
+        zero(F.col(f"absolute_{w}")).alias("absolute_error"), zero(F.col(f"naive_{w}")).alias("naive_error")) for w in weeks)))
+    return products.select(F.col("id").alias("product_id")).join(sums, "product_id", "left").select("product_id", by_week).withColumn(
+        "error_rate", F.when(F.col("sold") != 0, F.col("absolute_error") / F.col("sold")))
 
 
 def _logged_price(values: str) -> Column:
