@@ -31,5 +31,21 @@ def test_full_filter_changes_nothing(spark):
     assert rows(filter_bits=6) == rows()
 
 
+def test_only_copies_are_shuffled(spark):
+    texts = ["the same beginning " * 5 + f"{i:03}" for i in range(100)]
+
+    def judged(texts: list[str]) -> tuple[list, str]:
+        found = exact_copies(documents(spark, texts).where("doc_id is not null").dropDuplicates(["doc_id"]), carry=["text"])
+        rows = found.collect()
+        return rows, found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+    rows, plan = judged(texts)
+    assert len(rows) == 100 and all(r.kept and r.group_size == 1 and r.keep_id == r.id for r in rows)
+    assert "hashpartitioning(digest" not in plan
+    rows, plan = judged([*texts, texts[7]])
+    assert [(r.id, r.keep_id, r.group_size) for r in rows if not r.kept] == [(7, 100, 2)] and len(rows) == 101
+    assert {r.doc.text for r in rows} == set(texts)
+
+
 def test_empty_table(spark):
     assert exact_copies(spark.createDataFrame([], SCHEMA)).count() == 0

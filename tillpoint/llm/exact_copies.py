@@ -1,9 +1,10 @@
 """Exact duplicate texts by progressive refinement.
 
 Rows are first grouped by length, the rows left over by a hash of their
-beginning, and only what still collides is hashed in full. Repeated keys
-travel as a broadcast filter of bounded size, so texts are never shuffled to
-find out that they are alone. Everything runs as DataFrame operations.
+beginning, and only what still collides is hashed in full. Repeated keys,
+those hashes included, travel as a broadcast filter of bounded size, so texts
+are not shuffled to find out that they are alone. Everything runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -58,19 +59,20 @@ def exact_copies(
     prefixed = by_length.withColumn("prefix", F.xxhash64("length", F.substring("text", 1, prefix_chars)))
     marked = _flagged(prefixed, prefixed.where("length_repeats"), "prefix", "prefix_repeats", filter_bits)
     digest = F.sha2(F.col("text"), 256)
-    settled = marked.where("not (length_repeats and prefix_repeats)").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
-        (digest if every_digest else F.lit(None).cast("string")).alias("digest"), "doc",
-    )
+    alone = lambda rows, digest: rows.select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest.alias("digest"), "doc")
+    settled = alone(marked.where("not (length_repeats and prefix_repeats)"), digest if every_digest else F.lit(None).cast("string"))
     # Written, so that row numbers stay as they are when a lost task reads its files again.
     hashed = written(marked.where("length_repeats and prefix_repeats").select(
         F.monotonically_increasing_id().alias("row"), "id", "doc", digest.alias("digest")), "copies")
-    hashed = hashed.withColumn("salt", F.pmod("row", F.lit(SALTS)))
+    hashed = hashed.withColumn("mark", F.xxhash64("digest"))
+    hashed = _flagged(hashed, hashed, "mark", "digest_repeats", filter_bits)
+    copies = hashed.where("digest_repeats").withColumn("salt", F.pmod("row", F.lit(SALTS)))
     groups = (
-        hashed.groupBy("digest")
+        copies.groupBy("digest")
         .agg(F.max(F.struct("id", "row")).alias("best"), F.count(F.lit(1)).alias("group_size"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     )
-    judged = hashed.join(groups, ["digest", "salt"]).select(
+    judged = copies.join(groups, ["digest", "salt"]).select(
         "id", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "digest", "doc")
-    return settled.unionByName(judged)
+    return settled.unionByName(alone(hashed.where("not digest_repeats"), F.col("digest"))).unionByName(judged)
